@@ -79,16 +79,16 @@ def missing_close(col: str = "close_px") -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def delivery_order(close_col: str = "close_px") -> Column:
+def delivery_order(close_col: str = "close_px", tie_cols: Sequence[str] = ()) -> Column:
     """Sort key of competing deliveries of one bar: earliest landing, then lowest extract id,
-    then highest close with missing closes last."""
-    close = F.col(close_col)
-    return F.struct(
-        F.col("landed_at"),
-        F.col("extract_id"),
-        missing_close(close_col).cast("int").alias("close_missing"),
-        (-close).alias("neg_close"),
-    )
+    then highest close with missing closes last. Copies that still tie are told apart by
+    ``tie_cols`` the same way (present before missing, then highest), so the pick is
+    deterministic."""
+    fields = [F.col("landed_at"), F.col("extract_id")]
+    for i, c in enumerate([close_col, *tie_cols]):
+        fields.append(missing_close(c).cast("int").alias(f"m{i}"))
+        fields.append(F.when(~missing_close(c), -F.col(c)).alias(f"v{i}"))
+    return F.struct(*fields)
 
 
 def first_delivered(
@@ -97,6 +97,7 @@ def first_delivered(
     columns: Sequence[str],
     close_col: str = "close_px",
     count_as: str | None = None,
+    tie_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Keep, per key, the first delivered row (see ``delivery_order``), with ``columns``.
     ``count_as`` names an optional column with the number of rows that shared the key.
@@ -106,7 +107,7 @@ def first_delivered(
     key.
     """
     payload = F.struct(*[F.col(c) for c in columns])
-    aggs = [F.min_by(payload, delivery_order(close_col)).alias("_first")]
+    aggs = [F.min_by(payload, delivery_order(close_col, tie_cols)).alias("_first")]
     extra = []
     if count_as is not None:
         aggs.append(F.count(F.lit(1)).alias(count_as))
@@ -126,6 +127,7 @@ def dedupe_first_bars(bars: DataFrame) -> DataFrame:
         parsed,
         ["ric", "bar_date"],
         ["open_px", "high_px", "low_px", "close_px", "extract_id", "landed_at"],
+        tie_cols=("open_px", "high_px", "low_px"),
     )
 
 

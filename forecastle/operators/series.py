@@ -66,7 +66,12 @@ def business_bars(
     if allowed is not None:
         df = keep_symbols(df, allowed, col="item_id")
     return first_delivered(
-        df, ["item_id", "bar_date"], list(BUSINESS_COLUMNS), close_col="close", count_as=count_as
+        df,
+        ["item_id", "bar_date"],
+        list(BUSINESS_COLUMNS),
+        close_col="close",
+        count_as=count_as,
+        tie_cols=("open", "high", "low"),
     )
 
 
