@@ -293,3 +293,116 @@ INFERENCE_HISTORY = f"""WITH {FILLED_BUSINESS_CTE}, {DAILY_CTE.strip()}
 SELECT 'business' AS recipe, item_id, ds, close_f AS value FROM bfill WHERE ds < DATE '2026-12-01'
 UNION ALL
 SELECT 'daily', item_id, timestamp, target FROM panel"""
+
+# ---- forecasts on step folds -----------------------------------------------------------------
+
+_TRAIN = f"""{DAILY_CTE},
+lagged AS (SELECT item_id, timestamp, target - lag(target) OVER (PARTITION BY item_id ORDER BY timestamp) AS d FROM panel),
+tr AS (SELECT f.*, f.r - f.fold * 30 AS q, l.d FROM folds f JOIN lagged l USING (item_id, timestamp) WHERE f.role = 'train'),
+o AS (SELECT fold, item_id, count(*) AS n, max(timestamp) AS last_ts,
+             sum(target * CASE WHEN q = count_t THEN pow(0.5, q - 1) ELSE 0.5 * pow(0.5, q - 1) END) AS level,
+             coalesce(regr_slope(target, t), 0) AS slope,
+             sqrt(avg(d * d)) AS sigma
+      FROM (SELECT *, count(*) OVER (PARTITION BY fold, item_id) AS count_t FROM tr) x
+      GROUP BY fold, item_id),
+lastv AS (SELECT fold, item_id, target AS last_v FROM tr WHERE q = 1),
+steps AS (SELECT o.*, lastv.last_v, CAST(s AS INTEGER) AS step, o.last_ts + CAST(s AS INTEGER) AS ts
+          FROM o JOIN lastv USING (fold, item_id), range(1, 31) g(s)),
+act AS (SELECT fold, item_id, timestamp, target FROM folds WHERE role = 'test' AND is_horizon),
+pairs AS (SELECT a.fold, a.item_id, a.timestamp, a.target, s.last_v AS mean
+          FROM act a LEFT JOIN steps s ON a.fold = s.fold AND a.item_id = s.item_id AND a.timestamp = s.ts),
+per_item AS (SELECT fold, item_id,
+                    -avg(abs(target - mean) / abs(target)) FILTER (WHERE target IS NOT NULL AND target <> 0 AND mean IS NOT NULL) AS score,
+                    count(*) FILTER (WHERE target IS NOT NULL AND target <> 0 AND mean IS NOT NULL) AS scored,
+                    count(*) FILTER (WHERE NOT (target IS NOT NULL AND target <> 0 AND mean IS NOT NULL)) AS excluded
+             FROM pairs GROUP BY fold, item_id)"""
+
+FORECAST_NAIVE = f"""WITH {_TRAIN}
+SELECT CAST(fold AS INTEGER) AS fold, item_id, step, ts AS timestamp, last_v AS mean FROM steps"""
+
+FORECAST_SEASONAL_NAIVE = f"""WITH {_TRAIN},
+sv AS (SELECT fold, item_id, q, target FROM tr WHERE q <= 7)
+SELECT CAST(s.fold AS INTEGER) AS fold, s.item_id, s.step, s.ts AS timestamp,
+       CASE WHEN s.n < 7 THEN s.last_v ELSE sv.target END AS mean
+FROM steps s LEFT JOIN sv ON s.fold = sv.fold AND s.item_id = sv.item_id
+  AND sv.q = 7 * (floor((s.step - 1) / 7) + 1) - s.step + 1"""
+
+FORECAST_SES = f"""WITH {_TRAIN}
+SELECT CAST(fold AS INTEGER) AS fold, item_id, step, ts AS timestamp, level AS mean FROM steps"""
+
+FORECAST_THETA = f"""WITH {_TRAIN}
+SELECT CAST(fold AS INTEGER) AS fold, item_id, step, ts AS timestamp,
+       level + slope / 2 * (step - 1 + (1 - pow(0.5, n)) / 0.5) AS mean FROM steps"""
+
+FORECAST_QUANTILE_BANDS = f"""WITH {_TRAIN}
+SELECT CAST(fold AS INTEGER) AS fold, item_id, step, ts AS timestamp, last_v AS mean,
+       last_v - 1.2815515655446004 * sigma * sqrt(step) AS q10,
+       last_v - 0.8416212335729143 * sigma * sqrt(step) AS q20,
+       last_v - 0.5244005127080407 * sigma * sqrt(step) AS q30,
+       last_v - 0.2533471031357997 * sigma * sqrt(step) AS q40,
+       last_v + 0.0 * sigma * sqrt(step) AS q50,
+       last_v + 0.2533471031357997 * sigma * sqrt(step) AS q60,
+       last_v + 0.5244005127080407 * sigma * sqrt(step) AS q70,
+       last_v + 0.8416212335729143 * sigma * sqrt(step) AS q80,
+       last_v + 1.2815515655446004 * sigma * sqrt(step) AS q90
+FROM steps"""
+
+JOIN_ACTUALS_FORECASTS = f"""WITH {_TRAIN}
+SELECT CAST(fold AS INTEGER) AS fold, item_id, timestamp, target, mean FROM pairs"""
+
+NAIVE_BACKTEST_MAPE_BY_ITEM = f"""WITH {_TRAIN}
+SELECT CAST(fold AS INTEGER) AS fold, item_id, score, scored, excluded FROM per_item"""
+
+SCORE_MAPE = f"""WITH {_TRAIN}
+SELECT CAST(fold AS INTEGER) AS fold, avg(score) AS score, count(*) FILTER (WHERE scored > 0) AS items,
+       sum(excluded) AS excluded
+FROM per_item GROUP BY fold"""
+
+NAIVE_FORECAST_NEXT_30 = f"""WITH {DAILY_CTE},
+o AS (SELECT item_id, timestamp AS last_ts, target AS last_v FROM panel WHERE r = 1)
+SELECT item_id, CAST(s AS INTEGER) AS step, last_ts + CAST(s AS INTEGER) AS timestamp, last_v AS mean
+FROM o, range(1, 31) g(s)"""
+
+FAMILY_BACKTEST_VIEW = f"""WITH {_TRAIN}
+SELECT CAST(fold AS INTEGER) AS fold, item_id AS item, timestamp, target, mean FROM pairs
+WHERE item_id IN (SELECT ric FROM symbols WHERE family = 'PO-RBDX')"""
+
+NAIVE_LEADERBOARD = f"""WITH {DAILY_CTE},
+tr AS (SELECT *, r - fold * 30 AS q, count(*) OVER (PARTITION BY fold, item_id) AS n FROM folds WHERE role = 'train'),
+test_pairs AS (
+  SELECT f.fold, f.item_id, f.target, f.r - f.fold * 30 AS back, l.last_v, sv.season
+  FROM folds f
+  JOIN (SELECT fold, item_id, any_value(n) AS n, max(CASE WHEN q = 1 THEN target END) AS last_v,
+               list(target ORDER BY q DESC) FILTER (WHERE q <= 7) AS season
+        FROM tr GROUP BY fold, item_id) l USING (fold, item_id)
+  LEFT JOIN (SELECT fold, item_id, list(target ORDER BY q DESC) AS season FROM tr WHERE q <= 7 GROUP BY fold, item_id) sv
+    USING (fold, item_id)
+  WHERE f.role = 'test' AND f.is_horizon),
+val_fit AS (SELECT fold, item_id, q - 30 AS q, target, n - 30 AS n FROM tr WHERE n > 30 AND q > 30),
+val_pairs AS (
+  SELECT t.fold, t.item_id, t.target, 31 - t.q AS step, v.last_v, v.season, v.n
+  FROM tr t JOIN (SELECT fold, item_id, any_value(n) AS n, max(CASE WHEN q = 1 THEN target END) AS last_v,
+                         list(target ORDER BY q DESC) FILTER (WHERE q <= 7) AS season
+                  FROM val_fit GROUP BY fold, item_id) v USING (fold, item_id)
+  WHERE t.n > 30 AND t.q <= 30),
+tp AS (SELECT fold, item_id, target, 1 - back AS step, last_v, season, NULL::BIGINT AS n FROM test_pairs),
+tp2 AS (SELECT tp.fold, tp.item_id, tp.target, tp.step, tp.last_v, tp.season, l.n FROM tp
+        JOIN (SELECT fold, item_id, count(*) AS n FROM tr GROUP BY fold, item_id) l USING (fold, item_id)),
+scored AS (
+  SELECT 'test' AS part, fold, item_id, target, step, last_v AS naive,
+         CASE WHEN n < 7 THEN last_v ELSE season[CAST(7 - (7 * (floor((step - 1) / 7) + 1) - step) AS BIGINT)] END AS snaive
+  FROM tp2
+  UNION ALL
+  SELECT 'val', fold, item_id, target, step, last_v,
+         CASE WHEN n < 7 THEN last_v ELSE season[CAST(7 - (7 * (floor((step - 1) / 7) + 1) - step) AS BIGINT)] END
+  FROM val_pairs),
+long AS (SELECT part, fold, item_id, target, 'Naive' AS model, naive AS mean FROM scored
+         UNION ALL SELECT part, fold, item_id, target, 'SeasonalNaive', snaive FROM scored),
+per_item AS (SELECT part, fold, model, item_id,
+                    -avg(abs(target - mean) / abs(target)) FILTER (WHERE target IS NOT NULL AND target <> 0 AND mean IS NOT NULL) AS score
+             FROM long GROUP BY part, fold, model, item_id),
+per_fold AS (SELECT part, fold, model, avg(score) AS score FROM per_item GROUP BY part, fold, model)
+SELECT CAST(coalesce(v.fold, t.fold) AS INTEGER) AS fold, coalesce(v.model, t.model) AS model,
+       v.score AS score_val, t.score AS score_test
+FROM (SELECT * FROM per_fold WHERE part = 'val') v
+FULL OUTER JOIN (SELECT * FROM per_fold WHERE part = 'test') t ON v.fold = t.fold AND v.model = t.model"""
