@@ -110,6 +110,3 @@ def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.symbol_coverage(tables.price_bars(spark, root), tables.symbols(spark, root))
 
 
-def parsed_bar_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Every bar with its parsed date (helper view for ad-hoc checks)."""
-    return tables.price_bars(spark, root).withColumn("bar_date", parse_bar_date("zdate"))
