@@ -173,3 +173,25 @@ def inference_history(
         F.lit("daily").alias("recipe"), "item_id", F.col("timestamp").alias("ds"), F.col("target").alias("value")
     )
     return business.unionByName(daily)
+
+
+def prepare_business_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Business-day recipe end to end; returns the written fold tables."""
+    from forecastle.plans.recipes import prepare_business
+    from forecastle.session import new_work_dir
+
+    out = prepare_business(
+        tables.price_bars(spark, root), tables.symbols(spark, root), new_work_dir(spark, "prepare_business_folds")
+    )
+    return out.folds
+
+
+def prepare_daily_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Daily recipe end to end; returns the written fold tables."""
+    from forecastle.plans.recipes import prepare_daily
+    from forecastle.session import new_work_dir
+
+    out = prepare_daily(
+        tables.price_bars(spark, root), tables.symbols(spark, root), new_work_dir(spark, "prepare_daily_folds")
+    )
+    return out.folds

@@ -406,3 +406,33 @@ SELECT CAST(coalesce(v.fold, t.fold) AS INTEGER) AS fold, coalesce(v.model, t.mo
        v.score AS score_val, t.score AS score_test
 FROM (SELECT * FROM per_fold WHERE part = 'val') v
 FULL OUTER JOIN (SELECT * FROM per_fold WHERE part = 'test') t ON v.fold = t.fold AND v.model = t.model"""
+
+# ---- preparation recipes ---------------------------------------------------------------------
+
+_ALLOWED_BUSINESS = FILLED_BUSINESS_CTE.replace(
+    "WHERE bar_date IS NOT NULL AND rn = 1)",
+    "WHERE bar_date IS NOT NULL AND rn = 1 AND bar_date >= DATE '2014-07-02'"
+    " AND item_id IN (SELECT ric FROM symbols WHERE on_allow_list))",
+)
+
+
+def _scaled(c: str, lo: str, hi: str) -> str:
+    return f"({c} - {lo}) / CASE WHEN {hi} - {lo} = 0 THEN 1.0 ELSE {hi} - {lo} END"
+
+
+PREPARE_BUSINESS_FOLDS = f"""WITH {_ALLOWED_BUSINESS},
+ext AS (SELECT item_id, min(open_f) AS o0, max(open_f) AS o1, min(high_f) AS h0, max(high_f) AS h1,
+               min(low_f) AS l0, max(low_f) AS l1, min(close_f) AS c0, max(close_f) AS c1 FROM bfill GROUP BY item_id),
+sc AS (SELECT b.item_id, b.ds, {_scaled('open_f', 'o0', 'o1')} AS open, {_scaled('high_f', 'h0', 'h1')} AS high,
+              {_scaled('low_f', 'l0', 'l1')} AS low, {_scaled('close_f', 'c0', 'c1')} AS y
+       FROM bfill b JOIN ext USING (item_id))
+SELECT CAST(k AS INTEGER) AS fold, 'train' AS role, item_id, ds, open, high, low, y FROM sc, range(1, 6) g(k)
+WHERE ds < DATE '2026-12-01' - CAST(30 * k AS INTEGER)
+UNION ALL
+SELECT CAST(k AS INTEGER), 'test', item_id, ds, open, high, low, y FROM sc, range(1, 6) g(k)
+WHERE ds >= DATE '2026-12-01' - CAST(30 * k AS INTEGER) AND ds < DATE '2026-12-01' - CAST(30 * (k - 1) AS INTEGER)"""
+
+PREPARE_DAILY_FOLDS = f"""WITH {DAILY_CTE},
+ext AS (SELECT item_id, min(target) AS lo, max(target) AS hi FROM panel GROUP BY item_id)
+SELECT CAST(fold AS INTEGER) AS fold, role, item_id, timestamp, {_scaled('target', 'lo', 'hi')} AS target, is_horizon
+FROM folds JOIN ext USING (item_id)"""
