@@ -36,8 +36,9 @@ def stream_stage_extracts(
     checkpoint, so a stop at any point followed by a restart neither loses nor repeats rows,
     and identical input rows stay separate rows.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    options = {"pathGlobFilter": file_glob, "recursiveFileLookup": "true"}
+    schema = spark.read.options(**options).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     bars = reader.parquet(source_dir)

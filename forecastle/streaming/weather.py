@@ -49,8 +49,9 @@ def ingest_weather(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process the response files under ``source_dir`` that landed since the last run."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    options = {"pathGlobFilter": file_glob, "recursiveFileLookup": "true"}
+    schema = spark.read.options(**options).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     responses = reader.parquet(source_dir)
