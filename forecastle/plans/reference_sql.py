@@ -23,13 +23,18 @@ def canon(c: str) -> str:
     return f"(CASE WHEN {c} IN {FX} THEN substr({c}, 1, length({c}) - 1) ELSE {c} END)"
 
 
+def isnan(c: str) -> str:
+    """NaN test by text: DuckDB may fold ``isnan`` to false from Parquet column statistics."""
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 def nn(c: str) -> str:
-    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+    return f"(CASE WHEN {isnan(c)} THEN NULL ELSE {c} END)"
 
 
 FIRST_ORDER = ", ".join(
     ["landed_at", "extract_id"]
-    + [f"({c} IS NULL OR isnan({c})), {c} DESC" for c in ("close_px", "open_px", "high_px", "low_px")]
+    + [f"({c} IS NULL OR {isnan(c)}), {c} DESC" for c in ("close_px", "open_px", "high_px", "low_px")]
 )
 
 BUSINESS_BARS_CTE = f"""
@@ -142,7 +147,7 @@ FROM price_bars WHERE zdate IS NOT NULL GROUP BY zdate"""
 PROJECT_CLOSE_SERIES = f"""
 SELECT item_id, timestamp, target FROM (
   SELECT ric AS item_id, {parsed('zdate')} AS timestamp,
-         CAST(CASE WHEN isnan(CAST(close_px AS FLOAT)) THEN NULL ELSE CAST(close_px AS FLOAT) END AS DOUBLE) AS target
+         CAST(CASE WHEN CAST(CAST(close_px AS FLOAT) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE CAST(close_px AS FLOAT) END AS DOUBLE) AS target
   FROM price_bars) t
 WHERE timestamp BETWEEN DATE '2011-01-17' AND DATE '2026-12-31'"""
 
@@ -193,7 +198,7 @@ FROM d WHERE bar_date IS NOT NULL GROUP BY ric, bar_date HAVING count(*) >= 2"""
 
 SYMBOLS_WITH_MISSING_PRICES = """
 SELECT ric, count(*) AS rows_missing FROM price_bars
-WHERE ric IS NOT NULL AND (open_px IS NULL OR isnan(open_px) OR high_px IS NULL OR isnan(high_px) OR low_px IS NULL OR isnan(low_px))
+WHERE ric IS NOT NULL AND (open_px IS NULL OR (CAST(open_px AS VARCHAR) IN ('nan', '-nan')) OR high_px IS NULL OR (CAST(high_px AS VARCHAR) IN ('nan', '-nan')) OR low_px IS NULL OR (CAST(low_px AS VARCHAR) IN ('nan', '-nan')))
 GROUP BY ric"""
 
 PROFILE_PRICE_BARS = """
@@ -215,7 +220,7 @@ BAR_QUALITY_BY_SYMBOL = f"""
 WITH d AS (SELECT *, {parsed('zdate')} AS bd FROM price_bars)
 SELECT ric, count(*) AS rows, count(*) FILTER (WHERE bd IS NULL) AS bad_dates, min(bd) AS first_date, max(bd) AS last_date,
        count(*) FILTER (WHERE isodow(bd) >= 6) AS weekend_rows,
-       count(*) FILTER (WHERE close_px IS NULL OR isnan(close_px)) AS missing_close,
+       count(*) FILTER (WHERE close_px IS NULL OR (CAST(close_px AS VARCHAR) IN ('nan', '-nan'))) AS missing_close,
        count(*) FILTER (WHERE close_px <= 0) AS nonpositive_close,
        count(DISTINCT extract_id) AS extracts
 FROM d GROUP BY ric"""
@@ -436,3 +441,188 @@ PREPARE_DAILY_FOLDS = f"""WITH {DAILY_CTE},
 ext AS (SELECT item_id, min(target) AS lo, max(target) AS hi FROM panel GROUP BY item_id)
 SELECT CAST(fold AS INTEGER) AS fold, role, item_id, timestamp, {_scaled('target', 'lo', 'hi')} AS target, is_horizon
 FROM folds JOIN ext USING (item_id)"""
+
+# ---- leaderboards, selection and registry ----------------------------------------------------
+
+_RANKED = """
+lb AS (SELECT DISTINCT * FROM leaderboard_rows),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY train_run_id, fold ORDER BY
+      (score_val IS NULL OR (CAST(score_val AS VARCHAR) IN ('nan', '-nan'))), score_val DESC,
+      (score_test IS NULL OR (CAST(score_test AS VARCHAR) IN ('nan', '-nan'))), score_test DESC, model) AS INTEGER) AS rank
+  FROM lb)"""
+
+RANK_LEADERBOARD = f"WITH {_RANKED} SELECT train_run_id, fold, model, score_val, score_test, rank FROM ranked"
+
+TOP_MODEL_PER_FOLD = f"""WITH {_RANKED}
+SELECT train_run_id, fold, model, score_val, score_test FROM ranked WHERE rank = 1"""
+
+GATE_ANY_MODEL = f"""WITH {_RANKED}
+SELECT train_run_id,
+       max(CASE WHEN rank = 1 THEN model END) AS leader,
+       max(CASE WHEN rank = 1 THEN score_val END) AS leader_score_val,
+       bool_or(coalesce(NOT (CAST(score_val AS VARCHAR) IN ('nan', '-nan')) AND score_val > -0.13, false)) AS passed,
+       CASE WHEN bool_or(coalesce(NOT (CAST(score_val AS VARCHAR) IN ('nan', '-nan')) AND score_val > -0.13, false))
+            THEN 'PendingManualApproval' ELSE 'Rejected' END AS status
+FROM ranked WHERE fold = 1 GROUP BY train_run_id"""
+
+
+def _text(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {isnan(c)} THEN 'NaN' ELSE CAST({c} AS VARCHAR) END"
+
+
+DESCRIBE_LEADER = f"""WITH {_RANKED}
+SELECT train_run_id, model AS leader,
+       'model,' || model || ',score_test,' || {_text('score_test')} || ',score_val,' || {_text('score_val')} AS description,
+       split_part('model,' || model || ',score_test,' || {_text('score_test')} || ',score_val,' || {_text('score_val')}, ',', 2) AS model_read
+FROM ranked WHERE fold = 1 AND rank = 1"""
+
+
+def _decisions(threshold: str, board: str = "lb") -> str:
+    return f"""
+passing AS (SELECT * FROM ranked WHERE NOT (CAST(score_val AS VARCHAR) IN ('nan', '-nan')) AND score_val > {threshold}),
+report AS (SELECT train_run_id, model, count(*) AS folds_passed, avg(score_val) AS mean_score,
+                  stddev_pop(score_val) AS std_score, min(fold * 1000000 + rank) AS first_met
+           FROM passing GROUP BY train_run_id, model),
+champ AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY train_run_id
+              ORDER BY folds_passed DESC, round(std_score, 12), first_met) AS pick FROM report) x WHERE pick = 1),
+runs AS (SELECT train_run_id, max(model_group) AS model_group, count(DISTINCT fold) AS n_folds
+         FROM {board} GROUP BY train_run_id),
+decisions AS (
+  SELECT r.train_run_id, r.model_group, r.n_folds, c.model AS champion, c.folds_passed, c.mean_score, c.std_score,
+         CASE WHEN c.folds_passed = r.n_folds THEN 'PendingManualApproval' ELSE 'Rejected' END AS status
+  FROM runs r LEFT JOIN champ c USING (train_run_id))"""
+
+
+VALIDATE_AND_REGISTER = f"""WITH {_RANKED}, {_decisions('-100')}
+SELECT train_run_id, model_group, n_folds, champion, folds_passed, mean_score, std_score, status FROM decisions"""
+
+CURRENT_DECISION_PER_GROUP = f"""WITH
+latest AS (SELECT model_group, train_run_id FROM (
+             SELECT model_group, train_run_id,
+                    row_number() OVER (PARTITION BY model_group ORDER BY max(written_at) DESC, train_run_id DESC) AS rn
+             FROM leaderboard_rows GROUP BY model_group, train_run_id) t WHERE rn = 1),
+lb0 AS (SELECT DISTINCT l.* FROM leaderboard_rows l JOIN latest USING (model_group, train_run_id)),
+lb AS (SELECT * FROM lb0),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY train_run_id, fold ORDER BY
+      (score_val IS NULL OR (CAST(score_val AS VARCHAR) IN ('nan', '-nan'))), score_val DESC,
+      (score_test IS NULL OR (CAST(score_test AS VARCHAR) IN ('nan', '-nan'))), score_test DESC, model) AS INTEGER) AS rank
+  FROM lb), {_decisions('-100')}
+SELECT l.model_group, l.train_run_id, d.champion, d.folds_passed, d.n_folds, d.status
+FROM latest l JOIN decisions d USING (train_run_id)"""
+
+LATEST_APPROVED_MODEL = """
+WITH cur AS (SELECT model_group, version, arg_max(status, recorded_at) AS status FROM model_registry GROUP BY ALL),
+best AS (SELECT model_group, max(version) AS version FROM cur WHERE status = 'Approved' GROUP BY model_group),
+row_ AS (SELECT r.*, row_number() OVER (PARTITION BY r.model_group, r.version ORDER BY r.recorded_at DESC) AS rn
+         FROM model_registry r JOIN best USING (model_group, version))
+SELECT model_group, version, model_uri, algorithm, tags['champion_model'] AS champion_model, recorded_at AS approved_at
+FROM row_ WHERE rn = 1"""
+
+ARTIFACT_LINEAGE = """
+WITH r AS (SELECT *, regexp_extract(model_uri, '^[^:/]*://(.*)$', 1) AS rest FROM model_registry)
+SELECT model_group, version, recorded_at,
+       CASE WHEN strpos(rest, '/') > 0 THEN split_part(rest, '/', 1) ELSE rest END AS bucket,
+       CASE WHEN strpos(rest, '/') > 0 THEN substr(rest, strpos(rest, '/') + 1) END AS object_key,
+       tags['champion_model'] AS champion_model, replace(tags['champion_model'], '/', ' trial') AS champion_path_name,
+       tags['train_data'] AS train_data, tags['test_data'] AS test_data
+FROM r"""
+
+# ---- weather ---------------------------------------------------------------------------------
+
+_FLAT = """
+usable AS (SELECT * FROM weather_responses
+           WHERE http_status = 200 AND body IS NOT NULL AND body <> '' AND json_valid(body)
+             AND json_type(body, '$.data.weather') = 'ARRAY'),
+days AS (SELECT response_id, place, fetched_at, body, unnest(json_extract(body, '$.data.weather[*]')) AS d FROM usable),
+flat AS (
+  SELECT response_id, place, fetched_at,
+         TRY_CAST(json_extract_string(d, '$.date') AS DATE) AS obs_date,
+         json_extract_string(body, '$.data.nearest_area[0].region[0].value') AS location,
+         TRY_CAST(json_extract_string(body, '$.data.nearest_area[0].latitude') AS DOUBLE) AS latitude,
+         TRY_CAST(json_extract_string(body, '$.data.nearest_area[0].longitude') AS DOUBLE) AS longitude,
+         TRY_CAST(json_extract_string(d, '$.maxtempC') AS DOUBLE) AS max_temp_c,
+         TRY_CAST(json_extract_string(d, '$.mintempC') AS DOUBLE) AS min_temp_c,
+         TRY_CAST(json_extract_string(d, '$.avgtempC') AS DOUBLE) AS avg_temp_c,
+         TRY_CAST(json_extract_string(d, '$.sunHour') AS DOUBLE) AS sun_hour,
+         TRY_CAST(json_extract_string(d, '$.hourly[0].precipMM') AS DOUBLE) AS precip_mm,
+         TRY_CAST(json_extract_string(d, '$.hourly[0].humidity') AS DOUBLE) AS humidity,
+         json_extract_string(d, '$.hourly[0].lang_ko[0].value') AS summary,
+         json_extract_string(d, '$.hourly[0].weatherIconUrl[0].value') AS icon_url,
+         json_extract_string(d, '$.astronomy[0].sunrise') AS sunrise,
+         json_extract_string(d, '$.astronomy[0].sunset') AS sunset
+  FROM days)"""
+
+_HISTORY_COLS = (
+    "place, obs_date, location, latitude, longitude, max_temp_c, min_temp_c, avg_temp_c, sun_hour, "
+    "precip_mm, humidity, summary, icon_url, sunrise, sunset"
+)
+
+FLATTEN_WEATHER = f"WITH {_FLAT} SELECT response_id, place, fetched_at, {_HISTORY_COLS.replace('place, ', '')} FROM flat"
+
+WEATHER_BAD_RESPONSES = """
+SELECT response_id, place, http_status,
+       CASE WHEN http_status <> 200 THEN 'http_error'
+            WHEN body IS NULL OR body = '' THEN 'no_body'
+            WHEN NOT json_valid(body) THEN 'malformed'
+            ELSE 'api_error' END AS reason
+FROM weather_responses
+WHERE NOT (http_status = 200 AND body IS NOT NULL AND body <> '' AND json_valid(body)
+           AND coalesce(json_type(body, '$.data.weather') = 'ARRAY', false))"""
+
+WEATHER_RESUME_POINTS = """
+SELECT place, max(obs_date) AS last_date, CAST(max(obs_date) + 1 AS DATE) AS next_date FROM weather_history GROUP BY place"""
+
+WEATHER_BACKFILL_WINDOWS = """
+WITH r AS (SELECT place, CAST(max(obs_date) + 1 AS DATE) AS nd FROM weather_history GROUP BY place),
+m AS (SELECT place, nd, CAST(unnest(generate_series(date_trunc('month', nd), DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS ms
+      FROM r WHERE nd <= DATE '2026-12-31')
+SELECT place, CAST(row_number() OVER (PARTITION BY place ORDER BY ms) AS INTEGER) AS window_no,
+       greatest(ms, nd) AS window_start, least(CAST(last_day(ms) AS DATE), DATE '2026-12-31') AS window_end
+FROM m"""
+
+WEATHER_REPEATED_DATES = """
+WITH d AS (SELECT place, obs_date, count(*) AS n,
+                  count(DISTINCT struct_pack(a := location, b := latitude, c := longitude, d := max_temp_c, e := min_temp_c,
+                        f := avg_temp_c, g := sun_hour, h := precip_mm, i := humidity, j := summary, k := icon_url,
+                        l := sunrise, m := sunset)) AS v
+           FROM weather_history GROUP BY place, obs_date)
+SELECT place, sum(n) AS rows, count(*) AS distinct_dates, sum(n) - count(*) AS repeated,
+       count(*) FILTER (WHERE v > 1) AS conflicting
+FROM d GROUP BY place"""
+
+REFRESH_WEATHER_HISTORY = f"""WITH {_FLAT},
+r AS (SELECT place, CAST(max(obs_date) + 1 AS DATE) AS nd FROM weather_history GROUP BY place),
+c AS (SELECT f.*, row_number() OVER (PARTITION BY f.place, f.obs_date ORDER BY fetched_at, response_id) AS rn
+      FROM flat f JOIN r USING (place) WHERE f.obs_date >= r.nd)
+SELECT {_HISTORY_COLS} FROM c WHERE rn = 1"""
+
+INGEST_WEATHER_INCREMENTAL = f"""WITH {_FLAT},
+c AS (SELECT f.*, row_number() OVER (PARTITION BY f.place, f.obs_date ORDER BY fetched_at, response_id) AS rn
+      FROM flat f WHERE f.obs_date IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM weather_history h WHERE h.place = f.place AND h.obs_date = f.obs_date))
+SELECT {_HISTORY_COLS} FROM weather_history
+UNION ALL
+SELECT {_HISTORY_COLS} FROM c WHERE rn = 1"""
+
+# ---- staging ---------------------------------------------------------------------------------
+
+STAGE_PRICE_EXTRACTS = """
+SELECT b.ric, b.zdate, b.open_px, b.high_px, b.low_px, b.close_px, b.volume, b.extract_id, r.object_key,
+       DATE '2027-01-01' AS run_date, CAST(epoch(TIMESTAMP '2027-01-01 00:30:00') AS BIGINT) AS run_id
+FROM price_bars b JOIN extract_runs r USING (extract_id)"""
+
+STREAM_STAGE_PRICE_EXTRACTS = """
+SELECT b.ric, b.zdate, b.open_px, b.high_px, b.low_px, b.close_px, b.volume, b.extract_id, b.landed_at, r.object_key
+FROM price_bars b JOIN extract_runs r USING (extract_id)"""
+
+EXTRACT_FILE_AUDIT = """
+WITH f AS (SELECT extract_id, count(*) AS n, count(ric) AS with_symbol FROM price_bars GROUP BY extract_id)
+SELECT r.extract_id, r.object_key, r.status, coalesce(f.n, 0) AS rows_found, r.declared_rows,
+       r.declared_rows - coalesce(f.n, 0) AS shortfall,
+       CASE WHEN NOT suffix(r.object_key, '.csv') THEN 'ignored_extension'
+            WHEN coalesce(f.n, 0) = 0 THEN 'empty'
+            WHEN f.with_symbol = 0 THEN 'no_symbol'
+            ELSE 'loaded' END AS outcome
+FROM extract_runs r LEFT JOIN f USING (extract_id)"""

@@ -25,8 +25,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        return None if isinstance(v, float) and math.isnan(v) else float(v)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -59,7 +61,8 @@ def _sort_key(row: tuple):
         if v is None:
             key.append((0, ""))
         elif isinstance(v, float):
-            key.append((1, f"{v:.6g}"))
+            text = str(int(v)) if v.is_integer() and abs(v) < 2**53 else f"{v:.9g}"
+            key.append((1, text))
         else:
             key.append((1, str(v)))
     return key
