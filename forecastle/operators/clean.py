@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastle.functions import FX_ALIASES, canonical_symbol, nan_to_null, parse_bar_date
-from forecastle.operators.joins import bounded_broadcast
+from forecastle.operators.joins import broadcast_or_distinct
 
 PRICE_COLUMNS = ("open_px", "high_px", "low_px", "close_px")
 
@@ -32,7 +32,7 @@ def denied_symbols(symbols: DataFrame) -> DataFrame:
 
 def keep_symbols(df: DataFrame, allowed: DataFrame, col: str = "symbol") -> DataFrame:
     """Keep rows whose ``col`` equals an allowed symbol exactly; NULL symbols are dropped."""
-    allowed = bounded_broadcast(allowed.select(F.col("symbol").alias(col)).distinct())
+    allowed = broadcast_or_distinct(allowed.select(F.col("symbol").alias(col)))
     return df.join(allowed, on=col, how="left_semi")
 
 
@@ -41,7 +41,7 @@ def drop_symbols(df: DataFrame, denied: DataFrame, col: str = "ric") -> DataFram
 
     An anti join keeps NULL keys, where ``~isin`` would drop them.
     """
-    denied = bounded_broadcast(denied.select(F.col("symbol").alias(col)).distinct())
+    denied = broadcast_or_distinct(denied.select(F.col("symbol").alias(col)))
     return df.join(denied, on=col, how="left_anti")
 
 

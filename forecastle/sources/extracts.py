@@ -68,39 +68,3 @@ def extract_file_audit(runs: DataFrame, bars: DataFrame) -> DataFrame:
         (F.col("declared_rows") - found).alias("shortfall"),
         outcome.alias("outcome"),
     )
-
-
-def scan_csv_tree(spark, root: str, header_groups: list[list[str]] | None = None) -> DataFrame:
-    """Read every ``.csv`` under ``root`` and align columns by name.
-
-    CSV binds columns by position, so files are read in groups that share one header and the
-    groups are stacked with ``unionByName``. ``header_groups`` lists the distinct headers; by
-    default they are discovered from the files' first lines with one distributed pass.
-    """
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .text(root)
-        .select(F.input_file_name().alias("path"), "value")
-    )
-    if header_groups is None:
-        firsts = files.groupBy("path").agg(F.first("value").alias("header"))
-        header_groups = [r.header.split(",") for r in firsts.select("header").distinct().collect()]
-    frames = []
-    for header in header_groups:
-        paths = [
-            r.path
-            for r in files.groupBy("path")
-            .agg(F.first("value").alias("h"))
-            .where(F.col("h") == ",".join(header))
-            .select("path")
-            .collect()
-        ]
-        if paths:
-            frames.append(spark.read.option("header", "true").csv(paths))
-    if not frames:
-        return spark.createDataFrame([], "ric string")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
