@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecastle.functions import nan_to_null
 from forecastle.operators import kernels
 from forecastle.operators.kernels import arima_111, ets_search
 from forecastle.operators.models import grid_date
@@ -41,6 +42,13 @@ def _origins(n: int, n_folds: int, horizon: int, holdout: int = 0, from_fold: in
     }
 
 
+def _clean(out: DataFrame, calendar: str) -> DataFrame:
+    """Forecast dates from grid positions; NaN from NumPy becomes NULL."""
+    for c in ("mean", "sigma"):
+        out = out.withColumn(c, nan_to_null(c))
+    return out.withColumn("timestamp", grid_date(F.col("origin_pos") + F.col("step"), calendar))
+
+
 def _by_item(panel: DataFrame) -> DataFrame:
     return panel.select("item_id", "pos", "target")
 
@@ -71,7 +79,7 @@ def forecast_ets_search(
         return pd.DataFrame(rows, columns=[c.split()[0] for c in SEARCH_SCHEMA.split(", ")])
 
     out = _by_item(panel).groupBy("item_id").applyInPandas(fit, SEARCH_SCHEMA)
-    return out.withColumn("timestamp", grid_date(F.col("origin_pos") + F.col("step"), calendar))
+    return _clean(out, calendar)
 
 
 def forecast_arima(
@@ -97,6 +105,6 @@ def forecast_arima(
         return pd.DataFrame(rows, columns=[c.split()[0] for c in ARIMA_SCHEMA.split(", ")])
 
     out = _by_item(panel).groupBy("item_id").applyInPandas(fit, ARIMA_SCHEMA)
-    return out.withColumn("timestamp", grid_date(F.col("origin_pos") + F.col("step"), calendar))
+    return _clean(out, calendar)
 
 

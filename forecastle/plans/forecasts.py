@@ -142,3 +142,24 @@ def family_backtest_view(spark: SparkSession, root: str, request: str = FAMILY_R
     return evaluate.join_actuals(actual, fc).select(
         "fold", F.col("item_id").alias("item"), "timestamp", "target", "mean"
     )
+
+
+def forecast_band_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How well the naive forecast's Gaussian bands are calibrated: per fold and band level,
+    the share of scored horizon actuals at or below the band (ideal: the level itself), and
+    the share inside the 10% to 90% band (ideal: 0.8)."""
+    fold_rows = daily_step_folds(spark, root)
+    fc = models.add_quantile_bands(models.forecast_naive(training_rows(fold_rows), HORIZON))
+    actual = horizon_rows(fold_rows).select("fold", "item_id", "timestamp", "target")
+    pairs = actual.join(fc.drop("step"), ["fold", "item_id", "timestamp"]).where(
+        F.col("target").isNotNull() & F.col("q10").isNotNull()
+    )
+    levels = F.array(*[
+        F.struct(F.lit(int(q[1:])).alias("level"), (F.col("target") <= F.col(q)).cast("double").alias("below"))
+        for q in models.NORMAL_QUANTILES
+    ])
+    inside = ((F.col("target") >= F.col("q10")) & (F.col("target") <= F.col("q90"))).cast("double")
+    long = pairs.select("fold", inside.alias("inside"), F.inline(levels))
+    return long.groupBy("fold", "level").agg(
+        F.avg("below").alias("share_below"), F.avg("inside").alias("share_inside_10_90"), F.count(F.lit(1)).alias("rows")
+    )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forecastle.functions import parse_bar_date
 from forecastle.operators import clean, folds, quality, series
+from forecastle.sources.files import write_folds
 
 BUSINESS_START = "2014-07-02"
 CALENDAR_END = "2026-12-01"
@@ -79,7 +80,7 @@ def prepare_business(
     fold_rows = folds.calendar_folds(grid, end, n_folds, days).select(
         "fold", "role", "item_id", "ds", *[F.col(f"{c}_scaled").alias(names[c]) for c in ("open", "high", "low", "close")]
     )
-    fold_rows.write.mode("overwrite").partitionBy("fold", "role").parquet(f"{out_dir}/folds")
+    write_folds(fold_rows, f"{out_dir}/folds")
     written = spark.read.parquet(f"{out_dir}/folds").select(
         F.col("fold").cast("int").alias("fold"), "role", "item_id", "ds", "open", "high", "low", "y"
     )
@@ -127,7 +128,7 @@ def prepare_daily(
     fold_rows = folds.step_folds(panel, n_folds, horizon).select(
         "fold", "role", "item_id", "timestamp", F.col("target_scaled").alias("target"), "is_horizon"
     )
-    fold_rows.write.mode("overwrite").partitionBy("fold", "role").parquet(f"{out_dir}/folds")
+    write_folds(fold_rows, f"{out_dir}/folds")
     written = spark.read.parquet(f"{out_dir}/folds").select(
         F.col("fold").cast("int").alias("fold"), "role", "item_id", "timestamp", "target", "is_horizon"
     )

@@ -626,3 +626,17 @@ SELECT r.extract_id, r.object_key, r.status, coalesce(f.n, 0) AS rows_found, r.d
             WHEN f.with_symbol = 0 THEN 'no_symbol'
             ELSE 'loaded' END AS outcome
 FROM extract_runs r LEFT JOIN f USING (extract_id)"""
+
+FORECAST_BAND_COVERAGE = f"""WITH {_TRAIN},
+band_pairs AS (SELECT a.fold, a.target, s.last_v AS mean, s.sigma, s.step
+          FROM act a JOIN steps s ON a.fold = s.fold AND a.item_id = s.item_id AND a.timestamp = s.ts
+          WHERE a.target IS NOT NULL AND s.sigma IS NOT NULL AND s.last_v IS NOT NULL),
+z AS (SELECT * FROM (VALUES (10, -1.2815515655446004), (20, -0.8416212335729143), (30, -0.5244005127080407),
+                            (40, -0.2533471031357997), (50, 0.0), (60, 0.2533471031357997), (70, 0.5244005127080407),
+                            (80, 0.8416212335729143), (90, 1.2815515655446004)) v(level, z))
+SELECT CAST(fold AS INTEGER) AS fold, level,
+       avg(CASE WHEN target <= mean + z * sigma * sqrt(step) THEN 1.0 ELSE 0.0 END) AS share_below,
+       avg(CASE WHEN target >= mean - 1.2815515655446004 * sigma * sqrt(step)
+                 AND target <= mean + 1.2815515655446004 * sigma * sqrt(step) THEN 1.0 ELSE 0.0 END) AS share_inside_10_90,
+       count(*) AS rows
+FROM band_pairs, z GROUP BY fold, level"""

@@ -31,7 +31,8 @@ def stage_snapshot(
 ) -> tuple[DataFrame, int]:
     """Integrate all landed bar rows of known extract files into one snapshot written under
     ``out_root/yyyy/mm/dd/<run_id>`` of the local run date. Values pass unchanged (no parsing,
-    cleaning or deduplication). Returns the snapshot read back and the rows staged."""
+    cleaning or deduplication). The staged row count is written to ``out_root/_reports``.
+    Returns the snapshot read back and the rows staged."""
     run_date, run_id, date_path = run_stamp(run_time, offset_hours)
     staged = with_object_key(bars, runs).select(
         *RAW_COLUMNS,
@@ -41,8 +42,13 @@ def stage_snapshot(
     )
     path = f"{out_root.rstrip('/')}/{date_path}/{run_id}"
     staged.write.mode("overwrite").parquet(path)
-    snapshot = bars.sparkSession.read.parquet(path)
-    return snapshot, snapshot.count()
+    spark = bars.sparkSession
+    snapshot = spark.read.parquet(path)
+    rows = snapshot.count()
+    spark.createDataFrame([(date_path, run_id, rows)], "date_path string, run_id long, rows_staged long").write.mode(
+        "overwrite"
+    ).parquet(f"{out_root.rstrip('/')}/_reports/{run_id}")
+    return snapshot, rows
 
 
 def extract_file_audit(runs: DataFrame, bars: DataFrame) -> DataFrame:
