@@ -61,16 +61,30 @@ def artifact_lineage(registry: DataFrame) -> DataFrame:
     )
 
 
-def registry_entries(decisions: DataFrame, recorded_at: str, algorithm: str, artifact_root: str) -> DataFrame:
+def registry_entries(
+    decisions: DataFrame,
+    recorded_at: str,
+    algorithm: str,
+    artifact_root: str,
+    train_data: str | None = None,
+    test_data: str | None = None,
+    scaler: str | None = None,
+) -> DataFrame:
     """Registry rows for validation decisions (every run, rejected ones too) with the tags
-    champion_model, passed_the_number_of_folds, average_metric and std_metric. The run id
+    champion_model, passed_the_number_of_folds, average_metric, std_metric, train_data and
+    test_data, plus ``scaler`` (where the per-item scaler table lives) when given. The run id
     serves as the version, so a re-run of the same decisions writes the same rows."""
-    tags = F.create_map(
-        F.lit("champion_model"), F.col("champion"),
-        F.lit("passed_the_number_of_folds"), F.col("folds_passed").cast("string"),
-        F.lit("average_metric"), F.format_string("%.6f", F.col("mean_score")),
-        F.lit("std_metric"), F.format_string("%.6f", F.col("std_score")),
-    )
+    pairs = [
+        ("champion_model", F.col("champion")),
+        ("passed_the_number_of_folds", F.col("folds_passed").cast("string")),
+        ("average_metric", F.format_string("%.6f", F.col("mean_score"))),
+        ("std_metric", F.format_string("%.6f", F.col("std_score"))),
+        ("train_data", F.lit(train_data).cast("string")),
+        ("test_data", F.lit(test_data).cast("string")),
+    ]
+    if scaler is not None:
+        pairs.append(("scaler", F.lit(scaler)))
+    tags = F.create_map(*[x for k, v in pairs for x in (F.lit(k), v)])
     return decisions.select(
         "model_group",
         F.col("train_run_id").alias("version"),

@@ -231,7 +231,8 @@ def daily_panel(bars: DataFrame, value: str = "target") -> DataFrame:
     series_rows, series_min, series_max, step_diff``. ``pos`` is the day number (consecutive),
     ``position_from_end`` is 1 on the newest row, ``series_min``/``series_max`` are the
     extremes of the observed values (which are also those of the filled series), and
-    ``step_diff`` is the change from the previous row (NULL on the first row).
+    ``step_diff`` is the change from the previous row (NULL on the first row);
+    ``first_value_from_end`` is the ``position_from_end`` of the first observed value.
     """
     w = _item_window()
     whole = Window.partitionBy("item_id")
@@ -246,6 +247,7 @@ def daily_panel(bars: DataFrame, value: str = "target") -> DataFrame:
         F.max("bar_date").over(whole).alias("_last_date"),
         F.min(value).over(whole).cast("double").alias("series_min"),
         F.max(value).over(whole).cast("double").alias("series_max"),
+        F.min(F.when(F.col(value).isNotNull(), F.col("bar_date"))).over(whole).alias("_first_value_date"),
     )
     b = b.withColumn("_fill", F.coalesce("_prev_v", "_next_v")).withColumn(
         "_fill_before", F.lag("_fill").over(w)
@@ -273,6 +275,7 @@ def daily_panel(bars: DataFrame, value: str = "target") -> DataFrame:
         F.when(observed, F.col("_fill") - F.col("_fill_before"))
         .when(F.col("_fill").isNotNull(), F.lit(0.0))
         .alias("step_diff"),
+        (F.datediff("_last_date", "_first_value_date") + 1).cast("long").alias("first_value_from_end"),
     )
 
 

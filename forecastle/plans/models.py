@@ -165,7 +165,8 @@ def backtest_and_select(
     decisions.write.mode("overwrite").parquet(f"{out_dir}/decision")
     report.write.mode("overwrite").parquet(f"{out_dir}/model_report")
     entries = registry.registry_entries(
-        spark.read.parquet(f"{out_dir}/decision"), RUN_AT, "forecastle-" + preset, out_dir
+        spark.read.parquet(f"{out_dir}/decision"), RUN_AT, "forecastle-" + preset, out_dir,
+        train_data=f"{out_dir}/panel", test_data=f"{out_dir}/kept_backtest",
     )
     entries.write.mode("append").parquet(f"{out_dir}/model_registry")
     return ranked.select("fold", "model", "score_val", "score_test", "rank")

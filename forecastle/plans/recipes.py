@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecastle.functions import parse_bar_date
@@ -109,8 +109,16 @@ def prepare_daily(
     n_folds: int = 5,
     horizon: int = 30,
     scale: bool = True,
+    leak_free: bool = False,
 ) -> PreparedFolds:
-    """The daily recipe. Fold columns: ``fold, role, item_id, timestamp, target, is_horizon``."""
+    """The daily recipe. Fold columns: ``fold, role, item_id, timestamp, target, is_horizon``.
+
+    By default the panel is filled and scaled over the whole series before folds are cut,
+    as the recipe always did, so test values reach training rows (through the backward fill
+    of leading gaps and through the scaler). With ``leak_free`` each fold part is filled from
+    its own rows only and each fold is scaled with the extremes of its training rows; the
+    scaler table then has one row per fold and item.
+    """
     spark = raw.sparkSession
     denied = clean.denied_symbols(symbols)
     series.daily_bars(raw, denied, start, end, count_as="copies").write.mode("overwrite").parquet(
@@ -125,20 +133,25 @@ def prepare_daily(
     panel.write.mode("overwrite").parquet(f"{out_dir}/grid")
     panel = spark.read.parquet(f"{out_dir}/grid")
 
-    fold_rows = folds.step_folds(panel, n_folds, horizon).select(
-        "fold", "role", "item_id", "timestamp", F.col("target_scaled").alias("target"), "is_horizon"
-    )
+    if leak_free:
+        fold_rows, scaler = _leak_free_folds(panel.repartition("item_id"), n_folds, horizon, scale)
+        scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
+    else:
+        fold_rows = folds.step_folds(panel, n_folds, horizon).select(
+            "fold", "role", "item_id", "timestamp", F.col("target_scaled").alias("target"), "is_horizon"
+        )
     write_folds(fold_rows, f"{out_dir}/folds")
     written = spark.read.parquet(f"{out_dir}/folds").select(
         F.col("fold").cast("int").alias("fold"), "role", "item_id", "timestamp", "target", "is_horizon"
     )
 
-    scaler = panel.groupBy("item_id").agg(
-        F.lit("target").alias("column"),
-        F.first("series_min").alias("data_min"),
-        F.first("series_max").alias("data_max"),
-    )
-    scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
+    if not leak_free:
+        scaler = panel.groupBy("item_id").agg(
+            F.lit("target").alias("column"),
+            F.first("series_min").alias("data_min"),
+            F.first("series_max").alias("data_max"),
+        )
+        scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
     counts = _fold_counts(stage, written)
     counts.write.mode("overwrite").parquet(f"{out_dir}/row_counts")
     null_keys = raw.select(
@@ -153,3 +166,31 @@ def prepare_daily(
         spark.read.parquet(f"{out_dir}/keys_removed"),
         out_dir,
     )
+
+
+def _leak_free_folds(panel: DataFrame, n_folds: int, horizon: int, scale: bool) -> tuple[DataFrame, DataFrame]:
+    """Fold rows filled and scaled from each fold's own rows (``panel`` partitioned by item).
+
+    A fold part is a prefix of the series. Forward fill only looks back, so the whole-series
+    fill is already right inside a prefix, except for leading rows filled backward from a
+    value beyond the prefix: those stay NULL. Extremes come from the fold's training rows.
+    """
+    rows = folds.step_folds(panel, n_folds, horizon)
+    cutoff = F.when(F.col("role") == "train", F.col("fold") * horizon).otherwise((F.col("fold") - 1) * horizon)
+    rows = rows.withColumn("target", F.when(F.col("first_value_from_end") > cutoff, F.col("target")))
+    if not scale:
+        scaler = rows.limit(0).select("fold", "item_id", F.lit("target").alias("column"),
+                                      F.lit(None).cast("double").alias("data_min"), F.lit(None).cast("double").alias("data_max"))
+        return rows.select("fold", "role", "item_id", "timestamp", "target", "is_horizon"), scaler
+    part = Window.partitionBy("fold", "item_id")
+    train_value = F.when(F.col("role") == "train", F.col("target"))
+    rows = rows.withColumn("_lo", F.min(train_value).over(part)).withColumn("_hi", F.max(train_value).over(part))
+    scaled = rows.select(
+        "fold", "role", "item_id", "timestamp",
+        ((F.col("target") - F.col("_lo")) / series.scale_range(F.col("_lo"), F.col("_hi"))).alias("target"),
+        "is_horizon", "_lo", "_hi",
+    )
+    scaler = scaled.where(F.col("role") == "train").groupBy("fold", "item_id").agg(
+        F.lit("target").alias("column"), F.first("_lo").alias("data_min"), F.first("_hi").alias("data_max")
+    )
+    return scaled.drop("_lo", "_hi"), scaler

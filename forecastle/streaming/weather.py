@@ -23,19 +23,20 @@ def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def init_history_table(history: DataFrame, table_dir: str) -> None:
-    """Create the history table from the stored rows (kept unchanged, repeats included)."""
-    history.select(*weather.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/stored")
+    """Create the history table from the stored rows (kept unchanged, repeats included) and
+    an empty candidate log."""
+    stored = history.select(*weather.HISTORY_COLUMNS)
+    stored.write.mode("overwrite").parquet(f"{table_dir}/stored")
+    empty = stored.limit(0).select(
+        "*", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("long").alias("response_id")
+    )
+    empty.write.mode("overwrite").parquet(f"{table_dir}/appended/batch_id=-1")
 
 
 def history_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current history: stored rows plus one row per new place-day."""
     stored = _stored(spark, table_dir)
-    try:
-        candidates = spark.read.parquet(f"{table_dir}/appended")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return stored
-        raise
+    candidates = spark.read.parquet(f"{table_dir}/appended").drop("batch_id")
     fresh = candidates.join(stored.select("place", "obs_date").distinct(), ["place", "obs_date"], "left_anti")
     return stored.unionByName(weather.earliest_per_day(fresh).select(*weather.HISTORY_COLUMNS))
 
