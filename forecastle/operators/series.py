@@ -26,6 +26,18 @@ from forecastle.operators.clean import drop_symbols, first_delivered, keep_symbo
 BUSINESS_COLUMNS = ("close", "open", "high", "low")
 
 
+def by_item(df: DataFrame) -> DataFrame:
+    """Hash-partition deduplicated bars by item into ``spark.sql.shuffle.partitions`` parts.
+
+    The grid and fold explodes that follow multiply the rows many times over, so this
+    exchange must not be merged into a few partitions by adaptive coalescing (which only
+    sees the small bar-level bytes). An explicit partition count keeps the parallelism; the
+    item windows reuse this partitioning without another exchange.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "item_id")
+
+
 def _item_window(order_col: str = "bar_date") -> Window:
     return Window.partitionBy("item_id").orderBy(order_col)
 
@@ -149,7 +161,7 @@ def business_grid(
     """
     w = _item_window()
     whole = Window.partitionBy("item_id")
-    b = bars.withColumn("_pos", business_day_index("bar_date")).withColumn(
+    b = by_item(bars).withColumn("_pos", business_day_index("bar_date")).withColumn(
         "_wd", is_weekday("bar_date")
     )
     for c in columns:
@@ -236,7 +248,7 @@ def daily_panel(bars: DataFrame, value: str = "target") -> DataFrame:
     """
     w = _item_window()
     whole = Window.partitionBy("item_id")
-    b = bars.select(
+    b = by_item(bars).select(
         "item_id",
         "bar_date",
         F.col(value).cast("double").alias("_v"),
