@@ -362,3 +362,20 @@ def weekday_from_index(idx: Column) -> Column:
     return F.date_add(
         F.lit("1970-01-05").cast("date"), (F.floor(idx / 5) * 7 + F.pmod(idx, F.lit(5))).cast("int")
     )
+
+
+def to_panel(df: DataFrame, id_col: str = "item_id", time_col: str = "timestamp") -> DataFrame:
+    """A keyed panel ``item_id, timestamp, ...`` from a long table, rejecting NULL or repeated
+    keys. The check is one aggregate whose single result row reaches the driver."""
+    panel = df.withColumnRenamed(id_col, "item_id").withColumnRenamed(time_col, "timestamp")
+    per_key = panel.groupBy("item_id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    bad = per_key.agg(
+        F.count(F.when(F.col("item_id").isNull() | F.col("timestamp").isNull(), F.lit(1))).alias("null_keys"),
+        F.count(F.when(F.col("_n") > 1, F.lit(1))).alias("repeated_keys"),
+    ).collect()[0]
+    if bad.null_keys or bad.repeated_keys:
+        raise ValueError(
+            f"panel keys must be unique and non-NULL: {bad.null_keys} NULL keys, "
+            f"{bad.repeated_keys} repeated keys"
+        )
+    return panel

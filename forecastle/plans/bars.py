@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastle.functions import canonical_symbol, parse_bar_date
+from forecastle.functions import canonical_symbol
 from forecastle.operators import clean, quality
 from forecastle.operators.items import resolve_items
 from forecastle.sources import tables

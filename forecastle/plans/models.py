@@ -149,7 +149,7 @@ def backtest_and_select(
     out_dir = new_work_dir(spark, "backtest_and_select")
     panel = _persisted_panel(spark, root, out_dir)
     board, test = backtest(panel, candidates.PRESETS[preset], out_dir)
-    run_id = abs(hash(out_dir)) % (10**12)
+    run_id = int(out_dir.rstrip("/")[-12:], 16)  # from the run folder's unique suffix
     runs = board.select(
         F.lit(run_id).cast("long").alias("train_run_id"), F.lit(model_group).alias("model_group"),
         F.col("fold").cast("int").alias("fold"), "model", "score_val", "score_test",

@@ -37,12 +37,17 @@ def weather_repeated_dates(spark: SparkSession, root: str) -> DataFrame:
     return weather.repeated_dates(tables.weather_history(spark, root))
 
 
-def refresh_history(responses: DataFrame, history: DataFrame, out_dir: str) -> DataFrame:
+def refresh_history(responses: DataFrame, history: DataFrame, out_dir: str, dedupe: bool = True) -> DataFrame:
     """Batch refresh: append each place's flattened days after its last stored date (each day
     once) to the history table under ``out_dir``, and report repeated dates per place.
-    Returns the appended rows."""
+    ``dedupe=False`` appends every fetched copy of a day instead. Returns the appended rows."""
     spark = responses.sparkSession
-    fresh = weather.days_after_resume(weather.flatten_weather(responses), history)
+    days = weather.flatten_weather(responses)
+    if dedupe:
+        fresh = weather.days_after_resume(days, history)
+    else:
+        resume = weather.resume_points(history).select("place", "next_date")
+        fresh = days.join(resume, "place").where(F.col("obs_date") >= F.col("next_date")).select(*weather.HISTORY_COLUMNS)
     fresh.write.mode("overwrite").parquet(f"{out_dir}/appended")
     appended = spark.read.parquet(f"{out_dir}/appended")
     history.select(*weather.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/history")

@@ -248,3 +248,11 @@ def test_backfill_windows_are_disjoint_months(spark):
     got = weather.backfill_windows(resume, "2024-03-20").orderBy("place", "window_no").collect()
     assert [(r.window_start, r.window_end) for r in got] == [
         (D(2024, 1, 15), D(2024, 1, 31)), (D(2024, 2, 1), D(2024, 2, 29)), (D(2024, 3, 1), D(2024, 3, 20))]
+
+
+def test_to_panel_rejects_repeated_keys(spark):
+    ok = spark.createDataFrame([("A", D(2024, 1, 1), 1.0), ("A", D(2024, 1, 2), 2.0)], "ric string, d date, v double")
+    assert series.to_panel(ok, "ric", "d").columns == ["item_id", "timestamp", "v"]
+    bad = ok.unionByName(ok.limit(1))
+    with pytest.raises(ValueError, match="1 repeated keys"):
+        series.to_panel(bad, "ric", "d")
