@@ -175,3 +175,70 @@ def forecast_from_history(
         F.max("pos").alias("_origin"), F.max_by("target", "pos").alias("_last")
     )
     return _expand(summary, ["item_id"], horizon, calendar, lambda s: F.col("_last"))
+
+
+BASELINES = ("Naive", "SeasonalNaive", "SES", "Theta")
+
+
+def forecast_baselines(
+    train: DataFrame,
+    horizon: int = 30,
+    names: Sequence[str] = BASELINES,
+    season: int = 7,
+    alpha: float = 0.5,
+    keys: Sequence[str] = KEYS,
+    calendar: str = "daily",
+) -> DataFrame:
+    """Several baselines from one grouped aggregate over the training rows.
+
+    Same definitions as the single-model functions; output ``*keys, step, timestamp, model,
+    mean, sigma`` (``sigma`` is the naive one-step spread, given for the naive model only).
+    """
+    lag = F.col("origin_pos") - F.col("pos")
+    aggs = [F.max_by("target", "pos").alias("_last")]
+    if "Naive" in names:
+        sigma = (
+            F.sqrt(F.avg(F.col("step_diff") * F.col("step_diff")))
+            if "step_diff" in train.columns
+            else F.lit(None).cast("double")
+        )
+        aggs.append(sigma.alias("_sigma"))
+    if "SeasonalNaive" in names:
+        aggs.append(
+            F.sort_array(
+                F.collect_list(F.when(lag < season, F.struct(F.col("pos").alias("p"), F.col("target").alias("v"))))
+            ).alias("_season")
+        )
+    if "SES" in names or "Theta" in names:
+        aggs.append(_ses_level(alpha).alias("_level"))
+    if "Theta" in names:
+        aggs.append(F.coalesce(F.regr_slope("target", "pos"), F.lit(0.0)).alias("_slope"))
+    summary = _origin(train, keys, *aggs).select("*", _steps(horizon))
+    step = F.col("step")
+    no_sigma = F.lit(None).cast("double")
+    means = {
+        "Naive": (F.col("_last"), F.col("_sigma") if "Naive" in names else no_sigma),
+        "SES": (F.col("_level") if "SES" in names else None, no_sigma),
+    }
+    if "SeasonalNaive" in names:
+        back = season * (F.floor((step - 1) / season) + 1) - step
+        idx = (F.lit(season) - back).cast("int")
+        means["SeasonalNaive"] = (
+            F.when(F.col("_T") < season, F.col("_last")).otherwise(F.get(F.col("_season"), idx - 1)["v"]),
+            no_sigma,
+        )
+    if "Theta" in names:
+        drift = (step - 1) + (1 - F.pow(F.lit(1.0 - alpha), F.col("_T").cast("double"))) / alpha
+        means["Theta"] = (F.col("_level") + F.col("_slope") / 2 * drift, no_sigma)
+    entries = F.array(
+        *[
+            F.struct(F.lit(n).alias("model"), means[n][0].alias("mean"), means[n][1].alias("sigma"))
+            for n in names
+        ]
+    )
+    return summary.select(
+        *keys,
+        step.cast("int").alias("step"),
+        grid_date(F.col("_origin") + step, calendar).alias("timestamp"),
+        F.inline(entries),
+    )

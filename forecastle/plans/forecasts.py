@@ -92,37 +92,26 @@ def naive_forecast_next_30(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-BASELINES = {
-    "Naive": lambda train: models.forecast_naive(train, HORIZON),
-    "SeasonalNaive": lambda train: models.forecast_seasonal_naive(train, HORIZON, SEASON),
-}
+BASELINES = ("Naive", "SeasonalNaive")
 
 
-def baseline_leaderboard(fold_rows: DataFrame, candidates: dict = BASELINES) -> DataFrame:
+def baseline_leaderboard(fold_rows: DataFrame, names=BASELINES) -> DataFrame:
     """Per fold and model: ``score_val`` (fitted without each item's last 30 training rows and
     scored on them; items with at most 30 training rows take no part) and ``score_test``
-    (fitted on the training rows and scored on the horizon)."""
+    (fitted on the training rows and scored on the horizon). All models come from one
+    aggregate per split."""
     train = training_rows(fold_rows)
     actual = horizon_rows(fold_rows).select("fold", "item_id", "timestamp", "target")
     fit, held = folds.holdout_tail(train, HORIZON)
     held = held.select("fold", "item_id", "timestamp", "target")
-    boards = []
-    for name, model in candidates.items():
-        test = evaluate.score_mape(evaluate.join_actuals(actual, model(train))).select(
-            "fold", F.col("score").alias("score_test")
-        )
-        val = evaluate.score_mape(evaluate.join_actuals(held, model(fit))).select(
-            "fold", F.col("score").alias("score_val")
-        )
-        boards.append(
-            val.join(test, "fold", "full_outer").select(
-                "fold", F.lit(name).alias("model"), "score_val", "score_test"
-            )
-        )
-    out = boards[0]
-    for b in boards[1:]:
-        out = out.unionByName(b)
-    return out
+
+    def scores(act: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        fc = models.forecast_baselines(rows, HORIZON, names, SEASON)
+        per_model = act.select("*", F.explode(F.array(*[F.lit(n) for n in names])).alias("model"))
+        joined = evaluate.join_actuals(per_model, fc, keys=("fold", "item_id", "model"))
+        return evaluate.score_mape(joined, by=("fold", "model")).select("fold", "model", F.col("score").alias(name))
+
+    return scores(held, fit, "score_val").join(scores(actual, train, "score_test"), ["fold", "model"], "full_outer")
 
 
 def naive_leaderboard(spark: SparkSession, root: str) -> DataFrame:

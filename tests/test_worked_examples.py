@@ -256,3 +256,17 @@ def test_to_panel_rejects_repeated_keys(spark):
     bad = ok.unionByName(ok.limit(1))
     with pytest.raises(ValueError, match="1 repeated keys"):
         series.to_panel(bad, "ric", "d")
+
+
+def test_one_pass_baselines_equal_single_models(spark):
+    train = _train(spark, [3.0, 5.0, 4.0, 8.0, 9.0, 7.0, 12.0, 11.0, 10.0])
+    together = {(r.model, r.step): r.mean for r in models.forecast_baselines(train, 10, season=3).collect()}
+    single = {
+        "Naive": models.forecast_naive(train, 10),
+        "SeasonalNaive": models.forecast_seasonal_naive(train, 10, 3),
+        "SES": models.forecast_ses(train, 10),
+        "Theta": models.forecast_theta(train, 10),
+    }
+    for name, df in single.items():
+        for r in df.collect():
+            assert math.isclose(together[(name, r.step)], r.mean, rel_tol=1e-12)
