@@ -184,3 +184,17 @@ def sort_preview(bars: DataFrame, n: int = 5) -> DataFrame:
         )
 
     return numbered(head, "head", asc).unionByName(numbered(tail, "tail", desc))
+
+
+def cast_columns(df: DataFrame, cols: Sequence[str], dtype: str = "float") -> DataFrame:
+    """Cast ``cols`` to ``dtype`` (prices to single precision by default); NaN becomes NULL."""
+    return df.withColumns({c: nan_to_null(F.col(c).cast(dtype)) for c in cols})
+
+
+def filter_dates(df: DataFrame, col: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Keep rows with ``start <= col`` and, when given, ``col <= end``; both bounds inclusive."""
+    if start is not None:
+        df = df.where(F.col(col) >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col(col) <= F.lit(end).cast("date"))
+    return df

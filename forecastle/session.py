@@ -51,17 +51,22 @@ def apply_settings(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when it is not set."""
+    """The shared folder named by ``spark.checkpoint.dir``; when the session names none, a
+    folder under its table warehouse (``spark.sql.warehouse.dir``), the other location a
+    cluster configures on shared storage."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs "
-            "that persist tables or stream checkpoints"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; point one at "
+                "shared storage before running jobs that persist tables or stream checkpoints"
+            )
+        root = f"{warehouse.rstrip('/')}/_forecastle_work"
     return root.rstrip("/")
 
 
