@@ -99,3 +99,41 @@ def test_panel_does_not_depend_on_partition_count(spark, sf0001, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert rows == base
     assert len(rows) > 0
+
+
+def test_greedy_weights_match_a_plain_loop(spark):
+    import itertools
+
+    from forecastle.operators import ensemble
+
+    rng = np.random.default_rng(5)
+    rows_f, rows_a = [], []
+    truth = {}
+    for fold, item, t in itertools.product((1, 2), ("A", "B", "C"), range(1, 6)):
+        y = float(rng.uniform(50, 150))
+        day = dt.date(2024, 1, t + 3 * (item == "B"))
+        truth[(fold, item, day)] = y
+        rows_a.append((fold, item, day, y))
+        for m, bias in (("M1", 1.1), ("M2", 0.85), ("M3", 1.02)):
+            rows_f.append((fold, item, day, m, y * bias + float(rng.normal(0, 3))))
+    val = spark.createDataFrame(rows_f, "fold int, item_id string, timestamp date, model string, mean double")
+    act = spark.createDataFrame(rows_a, "fold int, item_id string, timestamp date, target double")
+    got = ensemble.greedy_weights(val, act, ["M1", "M2", "M3"], rounds=6)
+
+    fc = {(r[0], r[1], r[2], r[3]): r[4] for r in rows_f}
+    for fold in (1, 2):
+        counts = {"M1": 0, "M2": 0, "M3": 0}
+        for rnd in range(6):
+            def err(m):
+                per_item = {}
+                for (f, i, d), yv in truth.items():
+                    if f != fold:
+                        continue
+                    blend = (sum(c * fc[(f, i, d, mm)] for mm, c in counts.items()) + fc[(f, i, d, m)]) / (rnd + 1)
+                    per_item.setdefault(i, []).append(abs(yv - blend) / abs(yv))
+                return np.mean([np.mean(v) for v in per_item.values()])
+            best = min(sorted(counts), key=lambda m: (err(m), m))
+            counts[best] += 1
+        expect = {m: c / 6 for m, c in counts.items() if c}
+        assert got[fold].keys() == expect.keys()
+        assert all(abs(got[fold][m] - expect[m]) < 1e-12 for m in expect)
