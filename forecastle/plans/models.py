@@ -59,9 +59,7 @@ def forecast_global_regressor(spark: SparkSession, root: str) -> DataFrame:
 def _ensemble(panel: DataFrame, names, out_dir: str, from_fold: int = 1, n_folds: int = N_FOLDS) -> DataFrame:
     spark = panel.sparkSession
     fold_rows = candidates.history_rows(panel) if from_fold == 0 else folds.step_folds(panel, n_folds, HORIZON)
-    kw = dict(n_folds=n_folds, from_fold=from_fold)
-    val = candidates.candidate_forecasts(panel, fold_rows, names, HORIZON, holdout=HORIZON, **kw)
-    test = candidates.candidate_forecasts(panel, fold_rows, names, HORIZON, **kw)
+    val, test = candidates.validation_and_test(panel, fold_rows, names, HORIZON, n_folds=n_folds, from_fold=from_fold)
     val.write.mode("overwrite").parquet(f"{out_dir}/validation_forecasts")
     test.write.mode("overwrite").parquet(f"{out_dir}/candidate_forecasts")
     val = spark.read.parquet(f"{out_dir}/validation_forecasts")
@@ -116,8 +114,7 @@ def backtest(panel: DataFrame, names, out_dir: str) -> tuple[DataFrame, DataFram
     leaderboard. Returns (leaderboard, test forecasts)."""
     spark = panel.sparkSession
     fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
-    val = candidates.candidate_forecasts(panel, fold_rows, names, HORIZON, holdout=HORIZON)
-    test = candidates.candidate_forecasts(panel, fold_rows, names, HORIZON)
+    val, test = candidates.validation_and_test(panel, fold_rows, names, HORIZON)
     val.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/validation_forecasts")
     test.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/backtest_forecasts")
     val = spark.read.parquet(f"{out_dir}/validation_forecasts")
