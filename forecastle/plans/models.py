@@ -134,6 +134,53 @@ def backtest(panel: DataFrame, names, out_dir: str) -> tuple[DataFrame, DataFram
     return spark.read.parquet(f"{out_dir}/leaderboard"), test.select(*cols).unionByName(blend_test.select(*cols))
 
 
+def candidate_leaderboard(spark: SparkSession, root: str, presets=tuple(candidates.PRESETS)) -> DataFrame:
+    """Per preset and fold: validation and test score of each of the preset's candidates and
+    of its blend, ranked best first, without choosing or registering anything. Every
+    candidate is forecast once for all presets; only the blends differ between presets."""
+    out_dir = new_work_dir(spark, "candidate_leaderboard")
+    panel = _persisted_panel(spark, root, out_dir)
+    names = list(dict.fromkeys(n for p in presets for n in candidates.PRESETS[p]))
+    fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
+    val, test = candidates.validation_and_test(panel, fold_rows, names, HORIZON)
+    val.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/validation_forecasts")
+    test.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/backtest_forecasts")
+    val = spark.read.parquet(f"{out_dir}/validation_forecasts")
+    test = spark.read.parquet(f"{out_dir}/backtest_forecasts")
+    val_act, act = _val_actuals(fold_rows), _actuals(fold_rows)
+    cols = ["fold", "item_id", "step", "timestamp", "model", "mean"]
+    member_rows = leaderboard(val, test, val_act, act)
+    member_rows.write.mode("overwrite").parquet(f"{out_dir}/member_scores")
+    member_rows = spark.read.parquet(f"{out_dir}/member_scores")
+
+    boards, blends = [], {}
+    for preset in presets:
+        members = tuple(sorted(candidates.PRESETS[preset]))
+        if members not in blends:
+            # Presets with the same members share one blend.
+            tag = f"blend_{len(blends)}"
+            chosen = F.col("model").isin(list(members))
+            weights = ensemble.greedy_weights(
+                val.where(chosen), val_act, members, scratch=f"{out_dir}/{tag}_validation_pairs"
+            )
+            blend_val = ensemble.blend(val.where(chosen), weights).withColumn("model", F.lit(candidates.ENSEMBLE))
+            blend_test = ensemble.blend(test.where(chosen), weights).withColumn("model", F.lit(candidates.ENSEMBLE))
+            leaderboard(blend_val.select(*cols), blend_test.select(*cols), val_act, act).write.mode(
+                "overwrite"
+            ).parquet(f"{out_dir}/{tag}_scores")
+            blends[members] = spark.read.parquet(f"{out_dir}/{tag}_scores")
+        boards.append(
+            member_rows.where(F.col("model").isin(list(members)))
+            .unionByName(blends[members])
+            .withColumn("preset", F.lit(preset))
+        )
+    board = boards[0]
+    for b in boards[1:]:
+        board = board.unionByName(b)
+    ranked = selection.rank_leaderboard(board.withColumn("fold", F.col("fold").cast("int")), group=("preset", "fold"))
+    return ranked.select("preset", "fold", "model", "score_val", "score_test", "rank")
+
+
 def backtest_and_select(
     spark: SparkSession,
     root: str,

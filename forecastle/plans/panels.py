@@ -195,3 +195,16 @@ def prepare_daily_folds(spark: SparkSession, root: str) -> DataFrame:
         tables.price_bars(spark, root), tables.symbols(spark, root), new_work_dir(spark, "prepare_daily_folds")
     )
     return out.folds
+
+
+def leak_free_daily_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Daily recipe whose folds are filled and scaled from each fold's own rows, so no test
+    value reaches a training row; returns the written fold tables."""
+    from forecastle.plans.recipes import prepare_daily
+    from forecastle.session import new_work_dir
+
+    out = prepare_daily(
+        tables.price_bars(spark, root), tables.symbols(spark, root), new_work_dir(spark, "leak_free_daily_folds"),
+        leak_free=True,
+    )
+    return out.folds

@@ -14,8 +14,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from forecastle.session import build_session  # noqa: E402
-
 
 def data_dir() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -26,6 +24,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from forecastle.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="forecastle-tests-")
     session = build_session(
         "local[8]",

@@ -137,3 +137,23 @@ def test_greedy_weights_match_a_plain_loop(spark):
         expect = {m: c / 6 for m, c in counts.items() if c}
         assert got[fold].keys() == expect.keys()
         assert all(abs(got[fold][m] - expect[m]) < 1e-12 for m in expect)
+
+
+def test_candidate_leaderboard_covers_each_preset_and_agrees_with_the_baselines(spark, sf0001):
+    from forecastle.operators import candidates
+    from forecastle.plans import forecasts, models
+
+    board = models.candidate_leaderboard(spark, sf0001).toPandas()
+    assert set(board["preset"]) == set(candidates.PRESETS)
+    for (preset, fold), rows in board.groupby(["preset", "fold"]):
+        assert set(rows["model"]) == set(candidates.PRESETS[preset]) | {candidates.ENSEMBLE}
+        assert sorted(rows["rank"]) == list(range(1, len(rows) + 1))
+    # Members are forecast once, so every preset holding a model shows the same scores.
+    members = board[board["model"] != candidates.ENSEMBLE]
+    spread = members.groupby(["fold", "model"])[["score_val", "score_test"]].nunique(dropna=False)
+    assert (spread <= 1).all().all()
+    base = forecasts.naive_leaderboard(spark, sf0001).toPandas().set_index(["fold", "model"])
+    naive = members[members["preset"] == "fast_training"].set_index(["fold", "model"])
+    for key, row in base.iterrows():
+        for col in ("score_val", "score_test"):
+            assert naive.loc[key, col] == pytest.approx(row[col], rel=1e-9, abs=1e-12, nan_ok=True)

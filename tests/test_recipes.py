@@ -36,3 +36,56 @@ def test_leak_free_training_rows_ignore_test_values(spark):
 def test_default_recipe_scales_over_the_whole_series(spark):
     low, high = _prepare(spark, 1.0, False), _prepare(spark, 1000.0, False)
     assert low != high
+
+
+def _brute_leak_free(closes, n_folds, horizon):
+    """Leak-free folds of one series recomputed directly: cut each fold part first, then fill
+    (latest earlier value, else earliest later one) and scale with the training extremes."""
+    out = {}
+    n = len(closes)
+    for k in range(1, n_folds + 1):
+        parts = {"train": closes[: max(n - k * horizon, 0)], "test": closes[: max(n - (k - 1) * horizon, 0)]}
+        filled = {}
+        for role, part in parts.items():
+            vals = list(part)
+            last = None
+            for i, v in enumerate(vals):
+                last = v if v is not None else last
+                vals[i] = last
+            nxt = None
+            for i in range(len(vals) - 1, -1, -1):
+                nxt = vals[i] if vals[i] is not None else nxt
+                vals[i] = nxt
+            filled[role] = vals
+        train_vals = [v for v in filled["train"] if v is not None]
+        lo, hi = (min(train_vals), max(train_vals)) if train_vals else (None, None)
+        for role, vals in filled.items():
+            for i, v in enumerate(vals):
+                if v is None or lo is None:
+                    scaled = None
+                else:
+                    scaled = (v - lo) / ((hi - lo) or 1.0)
+                out[(k, role, i)] = scaled
+    return out
+
+
+def test_leak_free_folds_match_a_direct_recompute(spark):
+    start = dt.date(2024, 1, 1)
+    # Leading gap, inner gaps, a constant stretch and a jump near the end.
+    closes = [None] * 12 + [5.0 + (i % 7) for i in range(40)] + [None] * 9 + [7.0] * 20 + [40.0, None, 41.0]
+    closes += [None if i % 4 == 0 else 8.0 + i for i in range(30)]
+    rows = [bar("S", (start + dt.timedelta(days=i)).isoformat(), c) for i, c in enumerate(closes)]
+    syms = symbols(spark, [("S", None, True, False)])
+    out = recipes.prepare_daily(raw_bars(spark, rows), syms, tempfile.mkdtemp(prefix="daily-"),
+                                n_folds=3, horizon=30, leak_free=True)
+    got = {}
+    for r in out.folds.collect():
+        day = r.timestamp.date() if isinstance(r.timestamp, dt.datetime) else r.timestamp
+        got[(r.fold, r.role, (day - start).days)] = r.target
+    want = _brute_leak_free(closes, 3, 30)
+    assert set(got) == set(want)
+    for key, value in want.items():
+        if value is None:
+            assert got[key] is None, key
+        else:
+            assert got[key] is not None and abs(got[key] - value) < 1e-9, key
