@@ -288,8 +288,8 @@ def publish_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
         F.count(F.when(F.col(bad).isNull(), data)).alias("rows_loaded"),
         F.count(F.col(bad)).alias("rows_dropped"),
         F.first("file_size").alias("bytes"),
-    )
-    manifest = per_file.agg(
+    ).withColumn("dataset", F.lit(path))
+    manifest = per_file.groupBy("dataset").agg(
         F.to_json(
             F.struct(
                 F.array(F.struct(F.sort_array(F.collect_set("file_path")).alias("URIPrefixes"))).alias("fileLocations"),
@@ -297,7 +297,9 @@ def publish_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
             )
         ).alias("manifest")
     )
-    return per_file.crossJoin(manifest)
+    return per_file.join(F.broadcast(manifest), "dataset").select(
+        "file_path", "rows_loaded", "rows_dropped", "bytes", "manifest"
+    )
 
 
 def publish_forecast_dataset(

@@ -154,11 +154,16 @@ def prepare_daily(
         scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
     counts = _fold_counts(stage, written)
     counts.write.mode("overwrite").parquet(f"{out_dir}/row_counts")
-    null_keys = raw.select(
-        F.count(F.when(F.col("ric").isNull() | parse_bar_date("zdate").isNull(), F.lit(1))).alias("null_keys_removed")
+    # One aggregate over both inputs: raw rows carry their NULL-key flag, stage rows their
+    # extra copies.
+    null_key = F.col("ric").isNull() | parse_bar_date("zdate").isNull()
+    tagged = raw.select(null_key.alias("_null_key"), F.lit(None).cast("long").alias("_extra")).unionByName(
+        stage.select(F.lit(None).cast("boolean").alias("_null_key"), (F.col("copies") - 1).cast("long").alias("_extra"))
     )
-    repeated = stage.agg(F.sum(F.col("copies") - 1).alias("repeated_keys_removed"))
-    null_keys.crossJoin(repeated).write.mode("overwrite").parquet(f"{out_dir}/keys_removed")
+    tagged.agg(
+        F.count(F.when(F.col("_null_key"), F.lit(1))).alias("null_keys_removed"),
+        F.sum("_extra").alias("repeated_keys_removed"),
+    ).write.mode("overwrite").parquet(f"{out_dir}/keys_removed")
     return PreparedFolds(
         written,
         spark.read.parquet(f"{out_dir}/scaler"),
