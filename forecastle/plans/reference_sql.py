@@ -442,6 +442,26 @@ ext AS (SELECT item_id, min(target) AS lo, max(target) AS hi FROM panel GROUP BY
 SELECT CAST(fold AS INTEGER) AS fold, role, item_id, timestamp, {_scaled('target', 'lo', 'hi')} AS target, is_horizon
 FROM folds JOIN ext USING (item_id)"""
 
+# Each fold part is filled from its own rows only; each fold is scaled with its training extremes.
+LEAK_FREE_DAILY_FOLDS = f"""WITH {DAILY_CTE},
+parts AS (
+  SELECT k AS fold, 'train' AS role, item_id, timestamp, kept, false AS is_horizon
+  FROM panel, range(1, 6) g(k) WHERE r > k * 30
+  UNION ALL
+  SELECT k, 'test', item_id, timestamp, kept, r <= k * 30
+  FROM panel, range(1, 6) g(k) WHERE r > (k - 1) * 30),
+filled AS (
+  SELECT *, coalesce(
+      last_value(kept IGNORE NULLS) OVER (PARTITION BY fold, role, item_id ORDER BY timestamp
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+      first_value(kept IGNORE NULLS) OVER (PARTITION BY fold, role, item_id ORDER BY timestamp
+                                           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS target
+  FROM parts),
+ext AS (SELECT fold, item_id, min(target) AS lo, max(target) AS hi FROM filled WHERE role = 'train'
+        GROUP BY fold, item_id)
+SELECT CAST(fold AS INTEGER) AS fold, role, item_id, timestamp, {_scaled('target', 'lo', 'hi')} AS target, is_horizon
+FROM filled LEFT JOIN ext USING (fold, item_id)"""
+
 # ---- leaderboards, selection and registry ----------------------------------------------------
 
 _RANKED = """
