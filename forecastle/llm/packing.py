@@ -201,6 +201,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` is a stored table with ``id``, ``piece`` and ``length`` (1 to ``capacity``).
     """
+    spark = pieces.sparkSession
     full = pieces.where(F.col("length") == capacity).withColumns(
         {"sequence_id": F.monotonically_increasing_id() * 2 + 1, "offset": F.lit(0).cast("long")}
     )
@@ -230,8 +231,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                         {"block": [row.block], "island": [row.island], "length": [lengths], "solutions": [solutions]}
                     )
 
-        # One task for each island and block, as far as there are partitions.
-        return stored(islands.repartition("block", "island").mapInPandas(run, islands.schema), "packing")
+        # The rows are few and small but take long, so they are not to be merged into few tasks.
+        tasks = min(n_blocks * ISLANDS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return stored(islands.repartition(tasks, "block", "island").mapInPandas(run, islands.schema), "packing")
 
     islands = run_epoch(0, islands)
     for epoch in range(1, EPOCHS):
