@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import uuid
 import zlib
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,6 +28,7 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 4  # for each width
 PREFIXES = (3, 4, 5, 6)
+BUCKETS_PER_WORD = 1 + len(PREFIXES)
 EPOCHS = 4
 LEARNING_RATE = 0.05
 MAX_LABELLED = 12_000
@@ -75,20 +77,24 @@ class Vocabulary:
 
     def __init__(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.buckets: list[list[int]] = [[0] * (1 + len(PREFIXES))]
+        self.flat_buckets = array("i", [0] * BUCKETS_PER_WORD)
         self.votes: list[np.ndarray] = [np.zeros(len(LANGUAGES), np.float32)]
 
+    def buckets(self, start: int = 0) -> np.ndarray:
+        """The embedding rows of each word from number ``start`` on."""
+        return np.array(self.flat_buckets[start * BUCKETS_PER_WORD :]).reshape(-1, BUCKETS_PER_WORD)
+
     def read(self, text: str) -> np.ndarray:
         """The text's words as numbers, padded so that every filter fits."""
         tokens = text.split()
         numbers = self.numbers
         for token in set(tokens).difference(numbers):
             word = normal_word(token)
-            numbers[token] = len(self.buckets)
-            self.buckets.append(word_buckets(word))
+            numbers[token] = len(self.votes)
+            self.flat_buckets.extend(word_buckets(word))
             self.votes.append(_language_votes().get(word, self.votes[0]))
         padding = max(WIDTHS)
-        return np.fromiter([*map(numbers.__getitem__, tokens), *[0] * padding], np.int64, len(tokens) + padding)
+        return np.fromiter([*map(numbers.__getitem__, tokens), *[0] * padding], np.int32, len(tokens) + padding)
 
 
 @dataclass
@@ -143,12 +149,11 @@ class Reader:
     def look_up(self) -> None:
         """Compute the responses of words that are new; padding has none."""
         known = len(self.responses)
-        new = self.model.word_responses(np.array(self.words.buckets[known:]))
+        new = self.model.word_responses(self.words.buckets(known))
         if not known:
             new[0] = 0
-        if len(self.words.buckets) > len(self.responses):
-            self.responses = np.concatenate([self.responses, new.astype(np.float32)])
-            self.votes = np.concatenate([self.votes, np.array(self.words.votes[known:])])
+        self.responses = np.concatenate([self.responses, new.astype(np.float32)])
+        self.votes = np.concatenate([self.votes, np.array(self.words.votes[known:])])
 
     def run(self, texts: list[str], at_once: int = 500) -> tuple[np.ndarray, np.ndarray]:
         """The network's output for each text, and its language's number."""
@@ -157,7 +162,7 @@ class Reader:
             if len(self.responses) > REMEMBERED_WORDS:
                 self.forget()
             numbers = [self.words.read(text) for text in texts[start : start + at_once]]
-            if len(self.words.buckets) > len(self.responses):
+            if len(self.words.votes) > len(self.responses):
                 self.look_up()
             for own in numbers:
                 raw.append(float(self.model.pooled(self.responses[own]) @ self.model.output) + self.model.bias)
@@ -268,7 +273,8 @@ def fit_toxicity(examples: list[tuple[str, int]]) -> ToxicityModel:
     words = Vocabulary()
     documents = [words.read(text) for text, _ in examples]
     labels = np.array([label == 1 for _, label in examples], float)
-    buckets = np.array(words.buckets)
+    buckets = words.buckets()
+    del words
     first, second, third = (np.flatnonzero(np.isin(np.arange(len(examples)) % 4, k)) for k in ((0, 1), (2,), (3,)))
     if min(labels[first].sum(), labels[second].sum(), labels[third].sum()) == 0 or labels.all():
         share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
