@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted bar date layouts: ISO date, optionally with a midnight time, or eight digits.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+# Accepted bar date layouts: ISO date, optionally with a midnight time, or eight digits. The
+# patterns end at the end of the text; '$' would also allow a line break there.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 
 # A Monday, used as day zero of the business-day count.
 _MONDAY_EPOCH = "1970-01-05"

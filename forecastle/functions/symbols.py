@@ -17,6 +17,6 @@ def canonical_symbol(c: str | Column, aliases: tuple[str, ...] = FX_ALIASES) ->
 
 
 def nan_to_null(c: str | Column) -> Column:
-    """Treat NaN as missing."""
+    """Treat NaN as missing; the type stays."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.nanvl(c, F.lit(None).cast("double"))
+    return F.when(~F.isnan(c), c)

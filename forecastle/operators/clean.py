@@ -45,11 +45,6 @@ def drop_symbols(df: DataFrame, denied: DataFrame, col: str = "ric") -> DataFram
     return df.join(denied, on=col, how="left_anti")
 
 
-def with_bar_date(df: DataFrame, col: str = "zdate", out: str = "bar_date") -> DataFrame:
-    """Add the parsed bar date (NULL when unparsable)."""
-    return df.withColumn(out, parse_bar_date(col))
-
-
 def bar_date_table(bars: DataFrame) -> DataFrame:
     """One row per distinct non-NULL date text with its parsed date and row count."""
     return (
@@ -62,16 +57,13 @@ def bar_date_table(bars: DataFrame) -> DataFrame:
 
 def project_close_series(bars: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """Item, parsed date and single-precision close within ``[start, end]``; bad dates dropped."""
-    out = bars.select(
+    single = cast_columns(bars, ["close_px"], "float")
+    out = single.select(
         F.col("ric").alias("item_id"),
         parse_bar_date("zdate").alias("timestamp"),
-        nan_to_null(F.col("close_px").cast("float")).cast("double").alias("target"),
+        F.col("close_px").cast("double").alias("target"),
     ).where(F.col("timestamp").isNotNull())
-    if start is not None:
-        out = out.where(F.col("timestamp") >= F.lit(start).cast("date"))
-    if end is not None:
-        out = out.where(F.col("timestamp") <= F.lit(end).cast("date"))
-    return out
+    return filter_dates(out, "timestamp", start, end)
 
 
 def missing_close(col: str = "close_px") -> Column:

@@ -77,8 +77,8 @@ def registry_entries(
     pairs = [
         ("champion_model", F.col("champion")),
         ("passed_the_number_of_folds", F.col("folds_passed").cast("string")),
-        ("average_metric", F.format_string("%.6f", F.col("mean_score"))),
-        ("std_metric", F.format_string("%.6f", F.col("std_score"))),
+        ("average_metric", F.col("mean_score").cast("string")),
+        ("std_metric", F.col("std_score").cast("string")),
         ("train_data", F.lit(train_data).cast("string")),
         ("test_data", F.lit(test_data).cast("string")),
     ]

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecastle.functions import nan_to_null
 from forecastle.functions.weather_schema import WEATHER_RESPONSE_SCHEMA
 from forecastle.operators.joins import bounded_broadcast
 
@@ -28,8 +29,15 @@ HISTORY_COLUMNS = (
 )
 
 
+# The measured values among the history's columns.
+MEASURES = ("max_temp_c", "min_temp_c", "avg_temp_c", "sun_hour", "precip_mm", "humidity")
+
+# A cast alone would also read "NaN", "inf" and "1d" as numbers.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def _number(c: Column) -> Column:
-    return c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def response_reason(responses: DataFrame) -> DataFrame:
@@ -140,11 +148,16 @@ def days_after_resume(days: DataFrame, history: DataFrame) -> DataFrame:
     return earliest_per_day(fresh).select(*HISTORY_COLUMNS)
 
 
-def unseen_days(days: DataFrame, history: DataFrame) -> DataFrame:
-    """Flattened days whose (place, obs_date) is not stored yet, earliest fetch first."""
-    stored = history.select("place", "obs_date").distinct()
-    fresh = days.join(stored, ["place", "obs_date"], "left_anti")
-    return earliest_per_day(fresh).select(*HISTORY_COLUMNS)
+def daily_means(history: DataFrame) -> DataFrame:
+    """Per date: the number of places, and each measure's mean over them. A place stored more
+    than once for a date counts with the mean of its distinct values; NULL and NaN are left out."""
+
+    def mean_of_distinct(c: str) -> Column:
+        values = F.collect_set(nan_to_null(c))
+        return F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / F.nullif(F.size(values), F.lit(0))
+
+    per_place = history.groupBy("obs_date", "place").agg(*[mean_of_distinct(c).alias(c) for c in MEASURES])
+    return per_place.groupBy("obs_date").agg(F.count("place").alias("places"), *[F.avg(c).alias(c) for c in MEASURES])
 
 
 def repeated_dates(history: DataFrame) -> DataFrame:

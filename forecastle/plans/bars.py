@@ -73,15 +73,16 @@ def sort_preview(spark: SparkSession, root: str) -> DataFrame:
 def run_calendar(spark: SparkSession, root: str, offset_hours: int = 9) -> DataFrame:
     """Per extract run: local run date, previous day, month-ago cutoff, date path and run id."""
     runs = tables.extract_runs(spark, root)
-    local = F.col("started_at") + F.make_interval(hours=F.lit(offset_hours))
-    run_date = F.to_date(local)
+    # From epoch seconds, so that the session's time zone has no say.
+    run_id = F.unix_seconds("started_at") + offset_hours * 3600
+    run_date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(run_id / 86400).cast("int"))
     return runs.select(
         "extract_id",
         run_date.alias("run_date"),
         F.date_sub(run_date, 1).alias("previous_day"),
         F.add_months(run_date, -1).alias("month_ago"),
         F.date_format(run_date, "yyyy/MM/dd").alias("date_path"),
-        F.unix_seconds(local).alias("run_id"),
+        run_id.alias("run_id"),
     )
 
 

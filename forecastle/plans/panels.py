@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastle.operators import clean, folds, quality, series
+from forecastle.operators import clean, folds, quality, series, weather
+from forecastle.operators.joins import bounded_broadcast
 from forecastle.sources import tables
 
 DAILY_START = "2011-01-17"
@@ -66,6 +67,17 @@ def business_day_grid(spark: SparkSession, root: str) -> DataFrame:
     return grid.select("item_id", "ds", F.col("close_raw").alias("close"), "observed")
 
 
+def business_grid_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """Every series on the trading days of its own exchange: weekdays without its holidays.
+    Series without a known exchange keep all weekdays."""
+    exchanges = tables.symbols(spark, root).select(F.col("ric").alias("item_id"), "exchange")
+    holidays = tables.exchange_holidays(spark, root).select("exchange", F.col("holiday_date").alias("ds")).distinct()
+    grid = business_day_grid(spark, root).join(bounded_broadcast(exchanges), "item_id", "left")
+    return grid.join(bounded_broadcast(holidays), ["exchange", "ds"], "left_anti").select(
+        "item_id", "ds", "close", "observed"
+    )
+
+
 def interpolate_linear(spark: SparkSession, root: str, reach: int = REACH) -> DataFrame:
     """Missing business-day closes filled linearly within ``reach`` rows of an observation."""
     return business_grid(spark, root, reach=reach).select("item_id", "ds", "close")
@@ -106,6 +118,15 @@ def daily_panel(spark: SparkSession, root: str) -> DataFrame:
     return daily_panel_of(spark, root).select("item_id", "timestamp", "target")
 
 
+def price_weather_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The daily panel with each day's weather, averaged over the places stored for it."""
+    by_day = weather.daily_means(tables.weather_history(spark, root)).withColumnRenamed("obs_date", "timestamp")
+    panel = daily_panel(spark, root).join(bounded_broadcast(by_day), "timestamp", "left")
+    return panel.select(
+        "item_id", "timestamp", "target", F.coalesce("places", F.lit(0)).alias("places"), *weather.MEASURES
+    )
+
+
 def minmax_fit(spark: SparkSession, root: str) -> DataFrame:
     """Per-item min-max scaler of the daily panel."""
     return series.minmax_fit(daily_panel_of(spark, root), ["target"])

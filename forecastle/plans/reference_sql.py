@@ -660,3 +660,27 @@ SELECT CAST(fold AS INTEGER) AS fold, level,
                  AND target <= mean + 1.2815515655446004 * sigma * sqrt(step) THEN 1.0 ELSE 0.0 END) AS share_inside_10_90,
        count(*) AS rows
 FROM band_pairs, z GROUP BY fold, level"""
+
+BUSINESS_GRID_HOLIDAYS = f"""
+WITH grid AS ({BUSINESS_DAY_GRID})
+SELECT g.item_id, g.ds, g.close, g.observed
+FROM grid g LEFT JOIN symbols s ON s.ric = g.item_id
+WHERE NOT EXISTS (SELECT 1 FROM exchange_holidays h WHERE h.exchange = s.exchange AND h.holiday_date = g.ds)
+"""
+
+_WEATHER_MEASURES = ("max_temp_c", "min_temp_c", "avg_temp_c", "sun_hour", "precip_mm", "humidity")
+
+PRICE_WEATHER_PANEL = f"""
+WITH panel AS ({DAILY_PANEL}),
+per_place AS (
+    SELECT obs_date, place,
+           {", ".join(f"avg(DISTINCT {c}) FILTER (CAST({c} AS VARCHAR) <> 'nan') AS {c}" for c in _WEATHER_MEASURES)}
+    FROM weather_history GROUP BY ALL
+),
+per_day AS (
+    SELECT obs_date, count(*) AS places, {", ".join(f"avg({c}) AS {c}" for c in _WEATHER_MEASURES)}
+    FROM per_place GROUP BY ALL
+)
+SELECT p.item_id, p."timestamp", p.target, coalesce(places, 0) AS places, {", ".join(_WEATHER_MEASURES)}
+FROM panel p LEFT JOIN per_day d ON d.obs_date = p."timestamp"
+"""

@@ -38,9 +38,10 @@ def weather_repeated_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_history(responses: DataFrame, history: DataFrame, out_dir: str, dedupe: bool = True) -> DataFrame:
-    """Batch refresh: append each place's flattened days after its last stored date (each day
-    once) to the history table under ``out_dir``, and report repeated dates per place.
-    ``dedupe=False`` appends every fetched copy of a day instead. Returns the appended rows."""
+    """Batch refresh: write each place's flattened days after its last stored date (each day
+    once) to ``out_dir/appended``, and report repeated dates per place over the stored and the
+    new rows. The stored history itself is not written again. ``dedupe=False`` appends every
+    fetched copy of a day instead. Returns the appended rows."""
     spark = responses.sparkSession
     days = weather.flatten_weather(responses)
     if dedupe:
@@ -48,13 +49,10 @@ def refresh_history(responses: DataFrame, history: DataFrame, out_dir: str, dedu
     else:
         resume = weather.resume_points(history).select("place", "next_date")
         fresh = days.join(resume, "place").where(F.col("obs_date") >= F.col("next_date")).select(*weather.HISTORY_COLUMNS)
-    fresh.write.mode("overwrite").parquet(f"{out_dir}/appended")
+    fresh.write.parquet(f"{out_dir}/appended")
     appended = spark.read.parquet(f"{out_dir}/appended")
-    history.select(*weather.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/history")
-    appended.write.mode("append").parquet(f"{out_dir}/history")
-    weather.repeated_dates(spark.read.parquet(f"{out_dir}/history")).write.mode("overwrite").parquet(
-        f"{out_dir}/repeated_dates"
-    )
+    current = history.select(*weather.HISTORY_COLUMNS).unionByName(appended)
+    weather.repeated_dates(current).write.parquet(f"{out_dir}/repeated_dates")
     return appended
 
 

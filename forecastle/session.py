@@ -66,6 +66,12 @@ def shared_root(spark: SparkSession) -> str:
                 "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; point one at "
                 "shared storage before running jobs that persist tables or stream checkpoints"
             )
+        local = warehouse.startswith(("file:", "/")) or "://" not in warehouse
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"spark.checkpoint.dir is not set and the table warehouse {warehouse} looks like a folder of one "
+                "machine; set spark.checkpoint.dir to shared storage before running jobs that persist tables"
+            )
         root = f"{warehouse.rstrip('/')}/_forecastle_work"
     return root.rstrip("/")
 

@@ -12,6 +12,7 @@ TABLES = (
     "weather_history",
     "leaderboard_rows",
     "model_registry",
+    "exchange_holidays",
 )
 
 
@@ -48,5 +49,9 @@ def leaderboard_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "leaderboard_rows")
 
 
+def exchange_holidays(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "exchange_holidays")
+
+
 def model_registry(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_registry")

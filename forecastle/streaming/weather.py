@@ -2,8 +2,8 @@
 
 Each micro-batch flattens its usable responses, sets the unusable ones aside, and records
 the days whose (place, obs_date) the stored history does not hold. Batch outputs are written
-to folders named by batch id, so a replayed batch overwrites its own output instead of adding
-rows. The history table is the stored rows plus, per new place-day, the candidate fetched
+to folders named by the stream's id and the batch id: a replayed batch overwrites its own output
+instead of adding rows, and a stream with a new checkpoint never overwrites an earlier one's. The history table is the stored rows plus, per new place-day, the candidate fetched
 first (then lowest response id); that choice does not depend on how responses were split into
 batches or where the job stopped.
 """
@@ -30,13 +30,13 @@ def init_history_table(history: DataFrame, table_dir: str) -> None:
     empty = stored.limit(0).select(
         "*", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("long").alias("response_id")
     )
-    empty.write.mode("overwrite").parquet(f"{table_dir}/appended/batch_id=-1")
+    empty.write.mode("overwrite").parquet(f"{table_dir}/appended/stream=none/batch_id=-1")
 
 
 def history_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current history: stored rows plus one row per new place-day."""
     stored = _stored(spark, table_dir)
-    candidates = spark.read.parquet(f"{table_dir}/appended").drop("batch_id")
+    candidates = spark.read.parquet(f"{table_dir}/appended").drop("stream", "batch_id")
     fresh = candidates.join(stored.select("place", "obs_date").distinct(), ["place", "obs_date"], "left_anti")
     return stored.unionByName(weather.earliest_per_day(fresh).select(*weather.HISTORY_COLUMNS))
 
@@ -59,8 +59,11 @@ def ingest_weather(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # Written when a checkpoint is created and kept for as long as it is used.
+        stream = session.read.json(f"{checkpoint}/metadata").first()["id"]
+        folder = f"stream={stream}/batch_id={batch_id}"
         weather.bad_responses(batch).write.mode("overwrite").parquet(
-            f"{table_dir}/rejected/batch_id={batch_id}"
+            f"{table_dir}/rejected/{folder}"
         )
         days = weather.flatten_weather(batch).where(F.col("obs_date").isNotNull())
         stored = _stored(session, table_dir).select("place", "obs_date").distinct()
@@ -70,7 +73,7 @@ def ingest_weather(
                      F.struct("fetched_at", "response_id")).alias("_d")
         ).select("place", "obs_date", "_d.*")
         firsts.select(*CANDIDATE_COLUMNS).write.mode("overwrite").parquet(
-            f"{table_dir}/appended/batch_id={batch_id}"
+            f"{table_dir}/appended/{folder}"
         )
 
     query = (

@@ -21,16 +21,18 @@ def _write(path, text):
 def test_csv_tree_aligns_columns_by_name_and_reports_skips(spark):
     root = tempfile.mkdtemp(prefix="tree-")
     _write(f"{root}/2024/01/a.csv", "Date,HIGH,LOW,CLOSE,RIC\n2024-01-02,11,9,10,A\n2024-01-03,12,10,11,A\n")
-    _write(f"{root}/2024/01/b.csv", "RIC,CLOSE,LOW,HIGH,Date\nB,20,19,21,2024-01-02\n")
+    _write(f"{root}/2024 01/b c+%41.csv", "RIC,CLOSE,LOW,HIGH,Date\nB,20,19,21,2024-01-02\n")
     _write(f"{root}/2024/02/empty.csv", "Date,HIGH,LOW,CLOSE,RIC\n")
+    _write(f"{root}/2024/02/nothing.csv", "\n")
     _write(f"{root}/2024/02/nosym.csv", "Date,CLOSE\n2024-01-02,5\n")
     _write(f"{root}/2024/02/notes.txt", "Date,HIGH,LOW,CLOSE,RIC\n2024-01-02,1,1,1,X\n")
-    rows, skipped = files.scan_csv_tree(spark, root, required="RIC")
+    rows, skipped = files.scan_csv_tree(
+        spark, root, "Date string, HIGH double, LOW double, CLOSE double, RIC string", required="RIC"
+    )
     got = sorted((r.RIC, r.Date, r.HIGH, r.LOW, r.CLOSE) for r in rows.collect())
-    assert got == [("A", "2024-01-02", "11", "9", "10"), ("A", "2024-01-03", "12", "10", "11"),
-                   ("B", "2024-01-02", "21", "19", "20")]
+    assert got == [("A", "2024-01-02", 11, 9, 10), ("A", "2024-01-03", 12, 10, 11), ("B", "2024-01-02", 21, 19, 20)]
     reasons = {os.path.basename(r.path): r.reason for r in skipped.collect()}
-    assert reasons == {"empty.csv": "empty", "nosym.csv": "no RIC column"}
+    assert reasons == {"empty.csv": "empty", "nothing.csv": "empty", "nosym.csv": "no RIC column"}
 
 
 def test_folds_round_trip_in_both_formats(spark):
@@ -53,10 +55,10 @@ def test_union_tagged_and_prefix_scan(spark):
     assert sorted((r.x, r.y, r.item) for r in out.collect()) == [(1, None, "A"), (2, "z", "B")]
     root = tempfile.mkdtemp(prefix="prefix-")
     _write(f"{root}/run1-part0.csv", "k,v\na,1\n")
-    _write(f"{root}/run1-part1.txt", "k,v\nb,2\n")
+    _write(f"{root}/run1-part1.txt", "v,k\n2,b\n")
     _write(f"{root}/run2-part0.csv", "k,v\nc,3\n")
-    got = sorted(r.k for r in files.scan_csv_prefix(spark, f"{root}/run1").collect())
-    assert got == ["a", "b"]
+    got = sorted((r.k, r.v) for r in files.scan_csv_prefix(spark, f"{root}/run1", "k string, v int").collect())
+    assert got == [("a", 1), ("b", 2)]
 
 
 def test_publish_manifest_counts_rows_per_file(spark):

@@ -76,9 +76,11 @@ def test_refresh_appends_each_day_once_and_a_rerun_adds_nothing(spark):
             "double", "double", "string", "string", "string", "string"])),
     )
     out = tempfile.mkdtemp(prefix="refresh-")
-    appended = refresh_history(_sample(spark), history, out).collect()
+    appended = refresh_history(_sample(spark), history, out)
+    current = history.unionByName(appended)
+    appended = appended.collect()
     assert [(r.place, r.obs_date.day, r.max_temp_c) for r in appended] == [("p", 2, 30.0)]
-    again = refresh_history(_sample(spark), spark.read.parquet(f"{out}/history"), tempfile.mkdtemp(prefix="refresh-"))
+    again = refresh_history(_sample(spark), current, tempfile.mkdtemp(prefix="refresh-"))
     assert again.count() == 0
 
 
