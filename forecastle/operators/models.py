@@ -192,7 +192,8 @@ def forecast_baselines(
     """Several baselines from one grouped aggregate over the training rows.
 
     Same definitions as the single-model functions; output ``*keys, step, timestamp, model,
-    mean, sigma`` (``sigma`` is the naive one-step spread, given for the naive model only).
+    mean, sigma, params`` (``sigma`` is the naive one-step spread, given for the naive model
+    only; ``params`` holds what a model estimated, on its first step).
     """
     lag = F.col("origin_pos") - F.col("pos")
     aggs = [F.max_by("target", "pos").alias("_last")]
@@ -230,9 +231,16 @@ def forecast_baselines(
     if "Theta" in names:
         drift = (step - 1) + (1 - F.pow(F.lit(1.0 - alpha), F.col("_T").cast("double"))) / alpha
         means["Theta"] = (F.col("_level") + F.col("_slope") / 2 * drift, no_sigma)
+    no_params = F.lit(None).cast("map<string,double>")
+    params = {"Theta": F.when(step == 1, F.create_map(F.lit("slope"), F.col("_slope")))} if "Theta" in names else {}
     entries = F.array(
         *[
-            F.struct(F.lit(n).alias("model"), means[n][0].alias("mean"), means[n][1].alias("sigma"))
+            F.struct(
+                F.lit(n).alias("model"),
+                means[n][0].alias("mean"),
+                means[n][1].alias("sigma"),
+                params.get(n, no_params).alias("params"),
+            )
             for n in names
         ]
     )

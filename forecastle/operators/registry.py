@@ -6,10 +6,13 @@ The registry is append-only: a later decision on a version is another row with a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastle.operators.selection import APPROVED
+from forecastle.operators.selection import APPROVED, PENDING
+
+
+COLUMNS = ("model_group", "version", "recorded_at", "algorithm", "status", "model_uri", "tags")
 
 
 def current_status(registry: DataFrame) -> DataFrame:
@@ -21,24 +24,46 @@ def current_status(registry: DataFrame) -> DataFrame:
     )
 
 
-def latest_approved(registry: DataFrame, algorithm: str | None = None) -> DataFrame:
-    """Per model group, the highest version whose current status is Approved."""
+def approved_versions(registry: DataFrame, algorithm: str | None = None) -> DataFrame:
+    """Per model group, the whole row of the highest version whose current status is Approved."""
     current = current_status(registry).where(F.col("status") == APPROVED)
     if algorithm is not None:
         current = current.where(F.col("algorithm") == algorithm)
-    cols = ["model_uri", "algorithm", "recorded_at", "tags"]
-    best = F.max_by(F.struct("version", *cols), F.col("version"))
-    return current.groupBy("model_group").agg(best.alias("_b")).select(
+    best = F.max_by(F.struct("version", "model_uri", "algorithm", "recorded_at", "tags"), F.col("version"))
+    return current.groupBy("model_group").agg(best.alias("_b")).select("model_group", "_b.*")
+
+
+def latest_approved(registry: DataFrame, algorithm: str | None = None) -> DataFrame:
+    """Per model group, where its newest approved version lies and which model it holds."""
+    return approved_versions(registry, algorithm).select(
         "model_group",
-        F.col("_b.version").alias("version"),
-        F.col("_b.model_uri").alias("model_uri"),
-        F.col("_b.algorithm").alias("algorithm"),
-        F.col("_b.tags")["champion_model"].alias("champion_model"),
-        F.col("_b.recorded_at").alias("approved_at"),
+        "version",
+        "model_uri",
+        "algorithm",
+        F.col("tags")["champion_model"].alias("champion_model"),
+        F.col("recorded_at").alias("approved_at"),
     )
 
 
-def path_safe(model: F.Column) -> F.Column:
+def approve(spark: SparkSession, path: str, group: str, version: int, at: str) -> bool:
+    """Append the approval of a version that awaits it; False if it does not."""
+    current = current_status(spark.read.parquet(path))
+    waiting = current.where(
+        (F.col("model_group") == group) & (F.col("version") == version) & (F.col("status") == PENDING)
+    ).select(*COLUMNS)
+    if waiting.isEmpty():
+        return False
+    approval = {"status": F.lit(APPROVED), "recorded_at": F.lit(at).cast("timestamp")}
+    waiting.withColumns(approval).write.mode("append").parquet(path)
+    return True
+
+
+def artifact_uri(root: str, group: str, version: int) -> str:
+    """Where a version's stored fits lie, as ``registry_entries`` records it."""
+    return f"{root.rstrip('/')}/{group}/{version}/model"
+
+
+def path_safe(model: Column) -> Column:
     """Model names as folder names: every '/' becomes ' trial'."""
     return F.replace(model, F.lit("/"), F.lit(" trial"))
 

@@ -25,24 +25,18 @@ cloudpickle.register_pickle_by_value(kernels)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEARCH_SCHEMA = (
-    "holdout int, fold int, item_id string, step int, origin_pos long, mean double, sigma double, "
+    "fold int, item_id string, step int, origin_pos long, mean double, sigma double, "
     "alpha double, beta double, gamma double"
 )
 ARIMA_SCHEMA = (
-    "holdout int, fold int, item_id string, step int, origin_pos long, mean double, sigma double, "
+    "fold int, item_id string, step int, origin_pos long, mean double, sigma double, "
     "phi double, theta double"
 )
 
 
-def _origins(n: int, n_folds: int, horizon: int, holdout: int = 0, from_fold: int = 1) -> dict[int, int]:
-    """Fold -> index of its newest training row (step folds). With ``holdout``, the newest
-    ``holdout`` training rows are held out too (validation fits); items with no more
-    training rows than that take no part."""
-    return {
-        k: n - 1 - k * horizon - holdout
-        for k in range(from_fold, n_folds + 1)
-        if n - k * horizon > holdout and n - k * horizon - holdout >= 1
-    }
+def _origins(n: int, n_folds: int, horizon: int, from_fold: int = 1) -> dict[int, int]:
+    """Fold -> index of its newest training row (step folds)."""
+    return {k: n - 1 - k * horizon for k in range(from_fold, n_folds + 1) if n - k * horizon >= 1}
 
 
 def _clean(out: DataFrame, calendar: str) -> DataFrame:
@@ -62,27 +56,21 @@ def forecast_ets_search(
     horizon: int = 30,
     season: int = 7,
     calendar: str = "daily",
-    holdout: int = 0,
     from_fold: int = 1,
-    holdouts: tuple[int, ...] | None = None,
 ) -> DataFrame:
     """Additive exponential smoothing with searched level, trend and season weights, fitted
-    per fold on its training prefix and forecast ``horizon`` steps from the fold origin.
-
-    ``holdouts`` fits several splits in the same pass over each series (for example test
-    and validation origins); the ``holdout`` column tells them apart."""
-    splits = holdouts if holdouts is not None else (holdout,)
+    per fold on its training prefix and forecast ``horizon`` steps from the fold origin."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos")
         y = pdf["target"].to_numpy(dtype=float)
         pos = pdf["pos"].to_numpy()
-        keyed = [(h, fold, o) for h in splits for fold, o in _origins(len(y), n_folds, horizon, h, from_fold).items()]
+        origins = _origins(len(y), n_folds, horizon, from_fold)
         rows = []
-        fits = ets_search(y, [o for _, _, o in keyed], horizon, season)
-        for (h, fold, o), f in zip(keyed, fits):
+        fits = ets_search(y, list(origins.values()), horizon, season)
+        for (fold, o), f in zip(origins.items(), fits, strict=True):
             for step in range(1, horizon + 1):
-                rows.append((h, fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"],
+                rows.append((fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"],
                              f["alpha"], f["beta"], f["gamma"]))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in SEARCH_SCHEMA.split(", ")])
 
@@ -95,25 +83,20 @@ def forecast_arima(
     n_folds: int = 5,
     horizon: int = 30,
     calendar: str = "daily",
-    holdout: int = 0,
     from_fold: int = 1,
-    holdouts: tuple[int, ...] | None = None,
 ) -> DataFrame:
-    """ARIMA(1,1,1) per fold and item by least squares, forecast ``horizon`` steps ahead
-    (``holdouts`` as for the exponential smoothing search)."""
-    splits = holdouts if holdouts is not None else (holdout,)
+    """ARIMA(1,1,1) per fold and item by least squares, forecast ``horizon`` steps ahead."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos")
         y = pdf["target"].to_numpy(dtype=float)
         pos = pdf["pos"].to_numpy()
         rows = []
-        for h in splits:
-            for fold, o in _origins(len(y), n_folds, horizon, h, from_fold).items():
-                f = arima_111(y[: o + 1], horizon)
-                for step in range(1, horizon + 1):
-                    rows.append((h, fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"],
-                                 f["phi"], f["theta"]))
+        for fold, o in _origins(len(y), n_folds, horizon, from_fold).items():
+            f = arima_111(y[: o + 1], horizon)
+            for step in range(1, horizon + 1):
+                rows.append((fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"],
+                             f["phi"], f["theta"]))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in ARIMA_SCHEMA.split(", ")])
 
     out = _by_item(panel).groupBy("item_id").applyInPandas(fit, ARIMA_SCHEMA)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecastle.operators import evaluate, folds, models
 from forecastle.operators.items import resolve_items
 from forecastle.operators.joins import bounded_broadcast
-from forecastle.plans.panels import HORIZON, daily_panel_of, daily_step_folds
+from forecastle.plans.panels import HORIZON, N_FOLDS, daily_panel_of, daily_step_folds
 from forecastle.sources import tables
 
 SEASON = 7
@@ -125,7 +125,7 @@ def family_backtest_view(spark: SparkSession, root: str, request: str = FAMILY_R
     syms = tables.symbols(spark, root)
     req = spark.createDataFrame([(request,)], "request string")
     items = bounded_broadcast(resolve_items(req, syms).select("item_id").distinct())
-    fold_rows = daily_step_folds(spark, root).join(items, "item_id", "left_semi")
+    fold_rows = folds.step_folds(daily_panel_of(spark, root, items=items), N_FOLDS, HORIZON)
     fc = models.forecast_naive(training_rows(fold_rows), HORIZON)
     actual = horizon_rows(fold_rows).select("fold", "item_id", "timestamp", "target")
     return evaluate.join_actuals(actual, fc).select(

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecastle.operators import candidates, ensemble, evaluate, folds, models, registry, searched, selection
-from forecastle.operators import global_model
+from forecastle.operators import candidates, clean, ensemble, evaluate, fits, folds, models, registry, searched
+from forecastle.operators import global_model, selection, series
 from forecastle.operators.items import resolve_items
 from forecastle.operators.joins import bounded_broadcast
-from forecastle.plans.panels import HORIZON, N_FOLDS, daily_panel_of
+from forecastle.plans.panels import CALENDAR_END, HORIZON, N_FOLDS, daily_panel_of
+from forecastle.plans.recipes import BUSINESS_START
 from forecastle.session import new_work_dir
 from forecastle.sources import tables
+from forecastle.sources.files import CSV_WRITE_OPTIONS, scan_staged, union_tagged
 
 PRESET = "fast_training"
 THRESHOLD = -100.0
 FOCUS_GROUP = "po-rbdx-family-forecast"
 FOCUS_REQUEST = "PO-RBDX-M2"
 RUN_AT = "2026-12-31 00:00:00"
+APPROVED_AT = "2026-12-31 01:00:00"
+RELEASE_GROUP = "kpoc3-forecast"
+# A 30-day test window of the business calendar has at most 22 weekdays.
+BUSINESS_HORIZON = 22
+BUSINESS_SEASON = 5
 
 
 def _persisted_panel(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -53,17 +63,12 @@ def forecast_arima(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_global_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Per fold, one direct regressor across all series, 30 days ahead."""
-    return global_model.forecast_global(daily_panel_of(spark, root), N_FOLDS, HORIZON)
+    return global_model.forecast_global(daily_panel_of(spark, root), N_FOLDS, HORIZON).drop("params")
 
 
 def _ensemble(panel: DataFrame, names, out_dir: str, from_fold: int = 1, n_folds: int = N_FOLDS) -> DataFrame:
-    spark = panel.sparkSession
     fold_rows = candidates.history_rows(panel) if from_fold == 0 else folds.step_folds(panel, n_folds, HORIZON)
-    val, test = candidates.validation_and_test(panel, fold_rows, names, HORIZON, n_folds=n_folds, from_fold=from_fold)
-    val.write.mode("overwrite").parquet(f"{out_dir}/validation_forecasts")
-    test.write.mode("overwrite").parquet(f"{out_dir}/candidate_forecasts")
-    val = spark.read.parquet(f"{out_dir}/validation_forecasts")
-    test = spark.read.parquet(f"{out_dir}/candidate_forecasts")
+    val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON, n_folds, from_fold)
     weights = ensemble.greedy_weights(val, _val_actuals(fold_rows), names, scratch=f"{out_dir}/validation_pairs")
     return ensemble.blend(test, weights)
 
@@ -76,26 +81,13 @@ def weighted_ensemble(spark: SparkSession, root: str) -> DataFrame:
     return blended.select("fold", "item_id", "step", "timestamp", "mean", "weights")
 
 
-def fitted_state(forecasts: DataFrame) -> DataFrame:
-    """Fitted state per fold, model and item: the origin date, residual spread and the
-    forecast path (steps in order)."""
-    return forecasts.groupBy("fold", "model", "item_id").agg(
-        F.date_sub(F.min("timestamp"), 1).alias("origin_date"),
-        F.first("sigma", ignorenulls=True).alias("sigma"),
-        F.transform(F.sort_array(F.collect_list(F.struct("step", "mean"))), lambda s: s["mean"]).alias("path"),
-    )
-
-
 def fit_candidate_models(spark: SparkSession, root: str, preset: str = PRESET) -> DataFrame:
-    """Fit the preset's candidates on all items of every fold and store their state."""
+    """Fit the preset's candidates on all items of every fold and store what they estimated."""
     out_dir = new_work_dir(spark, "fit_candidate_models")
     panel = _persisted_panel(spark, root, out_dir)
-    fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
-    fc = candidates.candidate_forecasts(panel, fold_rows, candidates.PRESETS[preset], HORIZON)
-    fitted_state(fc).write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/fitted")
-    return spark.read.parquet(f"{out_dir}/fitted").select(
-        "fold", "model", "item_id", "origin_date", "sigma", "path"
-    )
+    fitted = fits.fitted_parameters(candidates.candidate_forecasts(panel, candidates.PRESETS[preset], HORIZON))
+    fitted.write.partitionBy("fold", "model").parquet(f"{out_dir}/fits")
+    return spark.read.parquet(f"{out_dir}/fits").select("fold", "model", "item_id", "origin_date", "sigma", "params")
 
 
 def leaderboard(val: DataFrame, test: DataFrame, val_actuals: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -109,29 +101,92 @@ def leaderboard(val: DataFrame, test: DataFrame, val_actuals: DataFrame, actuals
     )
 
 
-def backtest(panel: DataFrame, names, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Forecast every fold with every candidate and the blend; write forecasts and the
-    leaderboard. Returns (leaderboard, test forecasts)."""
+@dataclass
+class Backtest:
+    """A backtest's tables. ``forecasts`` and ``fits`` hold the candidates and their blend."""
+
+    leaderboard: DataFrame
+    forecasts: DataFrame
+    fits: DataFrame
+    actuals: DataFrame
+
+
+def backtest(panel: DataFrame, names, out_dir: str) -> Backtest:
+    """Forecast every fold with every candidate and the blend; write forecasts and the leaderboard."""
     spark = panel.sparkSession
     fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
-    val, test = candidates.validation_and_test(panel, fold_rows, names, HORIZON)
-    val.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/validation_forecasts")
-    test.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/backtest_forecasts")
-    val = spark.read.parquet(f"{out_dir}/validation_forecasts")
-    test = spark.read.parquet(f"{out_dir}/backtest_forecasts")
+    val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON)
     val_act, act = _val_actuals(fold_rows), _actuals(fold_rows)
     weights = ensemble.greedy_weights(val, val_act, names, scratch=f"{out_dir}/validation_pairs")
     blend_val = ensemble.blend(val, weights).withColumn("model", F.lit(candidates.ENSEMBLE))
     blend_test = ensemble.blend(test, weights).withColumn("model", F.lit(candidates.ENSEMBLE))
     cols = ["fold", "item_id", "step", "timestamp", "model", "mean"]
-    board = leaderboard(
-        val.select(*cols).unionByName(blend_val.select(*cols)),
-        test.select(*cols).unionByName(blend_test.select(*cols)),
-        val_act,
+    forecasts = test.select(*cols).unionByName(blend_test.select(*cols))
+    board = leaderboard(val.select(*cols).unionByName(blend_val.select(*cols)), forecasts, val_act, act)
+    board.write.parquet(f"{out_dir}/leaderboard")
+    fitted = fits.fitted_parameters(test)
+    return Backtest(
+        spark.read.parquet(f"{out_dir}/leaderboard"),
+        forecasts,
+        fitted.unionByName(fits.blended_fits(fitted, weights, candidates.ENSEMBLE)),
         act,
     )
-    board.write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
-    return spark.read.parquet(f"{out_dir}/leaderboard"), test.select(*cols).unionByName(blend_test.select(*cols))
+
+
+def beside_actuals(actuals: DataFrame, forecasts: DataFrame, board: DataFrame) -> DataFrame:
+    """Every actual row with the name and the forecast of its fold's top model."""
+    top = selection.rank_leaderboard(board, group=("fold",)).where(F.col("rank") == 1).select("fold", "model")
+    return evaluate.join_actuals(actuals.join(F.broadcast(top), "fold", "left"), forecasts, keys=("fold", "model", "item_id"))
+
+
+def champion_backtest(spark: SparkSession, root: str, request: str | None = None, preset: str = PRESET) -> DataFrame:
+    """The top model's forecast of each fold beside the actual prices of its horizon.
+
+    ``request`` names one item or a family to return; the models are chosen over all items
+    either way."""
+    out_dir = new_work_dir(spark, "champion_backtest")
+    run = backtest(_persisted_panel(spark, root, out_dir), candidates.PRESETS[preset], out_dir)
+    actuals, forecasts = run.actuals, run.forecasts
+    if request is not None:
+        items = requested_items(spark, root, request)
+        actuals, forecasts = (df.join(items, "item_id", "left_semi") for df in (actuals, forecasts))
+    return beside_actuals(actuals, forecasts, run.leaderboard).select(
+        "fold", "item_id", "timestamp", "target", "model", "mean"
+    )
+
+
+def business_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The top baseline's forecast of each calendar fold beside the actual closes of its test
+    window, on the business-day recipe's unscaled rows."""
+    out_dir = new_work_dir(spark, "business_backtest")
+    allowed = clean.allowed_symbols(tables.symbols(spark, root))
+    bars = series.business_bars(tables.price_bars(spark, root), allowed, BUSINESS_START)
+    grid = series.business_grid(bars, reach=20, clip_negative=True, fill_from="close")
+    # Models see the last known close in gaps that interpolation leaves; that looks back only.
+    item = Window.partitionBy("item_id")
+    known = F.last("close", ignorenulls=True).over(item.orderBy("pos"))
+    first_known = F.min(F.when(F.col("close").isNotNull(), F.col("pos"))).over(item)
+    grid = grid.select("item_id", "ds", "pos", "first_pos", "last_pos", "close", known.alias("known"), first_known.alias("start"))
+    grid.write.parquet(f"{out_dir}/grid")
+    rows = folds.calendar_folds(spark.read.parquet(f"{out_dir}/grid"), CALENDAR_END, N_FOLDS)
+    rows = rows.withColumnRenamed("ds", "timestamp")
+    train = rows.where((F.col("role") == "train") & (F.col("pos") >= F.col("start"))).withColumns(
+        {"target": F.col("known"), "n_train": F.col("origin_pos") - F.col("start") + 1}
+    )
+    fit, held = folds.holdout_tail(train, BUSINESS_HORIZON)
+
+    def forecast(df: DataFrame, split: str) -> DataFrame:
+        made = models.forecast_baselines(df, BUSINESS_HORIZON, season=BUSINESS_SEASON, calendar="business")
+        made.drop("params").write.parquet(f"{out_dir}/{split}")
+        return spark.read.parquet(f"{out_dir}/{split}")
+
+    validation, test = forecast(fit, "validation"), forecast(train, "test")
+    held = held.select("fold", "item_id", "timestamp", F.col("close").alias("target"))
+    actuals = rows.where(F.col("role") == "test").select("fold", "item_id", "timestamp", F.col("close").alias("target"))
+    leaderboard(validation, test, held, actuals).write.parquet(f"{out_dir}/leaderboard")
+    return beside_actuals(actuals, test, spark.read.parquet(f"{out_dir}/leaderboard")).select(
+        "fold", "item_id", F.col("timestamp").alias("ds"), F.col("target").alias("y"), "model", "mean"
+    )
 
 
 def candidate_leaderboard(spark: SparkSession, root: str, presets=tuple(candidates.PRESETS)) -> DataFrame:
@@ -142,18 +197,14 @@ def candidate_leaderboard(spark: SparkSession, root: str, presets=tuple(candidat
     panel = _persisted_panel(spark, root, out_dir)
     names = list(dict.fromkeys(n for p in presets for n in candidates.PRESETS[p]))
     fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
-    val, test = candidates.validation_and_test(panel, fold_rows, names, HORIZON)
-    val.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/validation_forecasts")
-    test.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/backtest_forecasts")
-    val = spark.read.parquet(f"{out_dir}/validation_forecasts")
-    test = spark.read.parquet(f"{out_dir}/backtest_forecasts")
+    val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON)
     val_act, act = _val_actuals(fold_rows), _actuals(fold_rows)
     cols = ["fold", "item_id", "step", "timestamp", "model", "mean"]
     member_rows = leaderboard(val, test, val_act, act)
     member_rows.write.mode("overwrite").parquet(f"{out_dir}/member_scores")
     member_rows = spark.read.parquet(f"{out_dir}/member_scores")
 
-    boards, blends = [], {}
+    boards, blends = {}, {}
     for preset in presets:
         members = tuple(sorted(candidates.PRESETS[preset]))
         if members not in blends:
@@ -169,51 +220,90 @@ def candidate_leaderboard(spark: SparkSession, root: str, presets=tuple(candidat
                 "overwrite"
             ).parquet(f"{out_dir}/{tag}_scores")
             blends[members] = spark.read.parquet(f"{out_dir}/{tag}_scores")
-        boards.append(
-            member_rows.where(F.col("model").isin(list(members)))
-            .unionByName(blends[members])
-            .withColumn("preset", F.lit(preset))
-        )
-    board = boards[0]
-    for b in boards[1:]:
-        board = board.unionByName(b)
+        boards[preset] = member_rows.where(F.col("model").isin(list(members))).unionByName(blends[members])
+    board = union_tagged(boards, "preset")
     ranked = selection.rank_leaderboard(board.withColumn("fold", F.col("fold").cast("int")), group=("preset", "fold"))
     return ranked.select("preset", "fold", "model", "score_val", "score_test", "rank")
 
 
+def register_backtest(
+    run: Backtest, panel_path: str, out_dir: str, registry_path: str, group: str, version: int,
+    threshold: float = THRESHOLD, algorithm: str = "forecastle",
+) -> DataFrame:
+    """Choose and gate the run's champion, store its fits and append one registry row.
+
+    The fits are written where the row's ``model_uri`` points, and its ``train_data`` tag names
+    the history. A rejected run gets a row too. Returns the ranked leaderboard."""
+    spark = run.leaderboard.sparkSession
+    runs = run.leaderboard.select(
+        F.lit(version).cast("long").alias("train_run_id"), F.lit(group).alias("model_group"),
+        F.col("fold").cast("int").alias("fold"), "model", "score_val", "score_test",
+    )
+    decisions, report = selection.validate_runs(runs, threshold)
+    decisions.write.parquet(f"{out_dir}/decision")
+    report.write.parquet(f"{out_dir}/model_report")
+    beside_actuals(run.actuals, run.forecasts, run.leaderboard).write.parquet(f"{out_dir}/kept_backtest")
+    entries = registry.registry_entries(
+        spark.read.parquet(f"{out_dir}/decision"), RUN_AT, algorithm, out_dir,
+        train_data=panel_path, test_data=f"{out_dir}/kept_backtest",
+    )
+    run.fits.write.partitionBy("fold", "model").parquet(registry.artifact_uri(out_dir, group, version))
+    entries.write.mode("append").parquet(registry_path)
+    return selection.rank_leaderboard(runs)
+
+
 def backtest_and_select(
     spark: SparkSession,
     root: str,
     preset: str = PRESET,
     threshold: float = THRESHOLD,
     model_group: str = "daily-panel-forecast",
+    registry_path: str | None = None,
 ) -> DataFrame:
-    """Train candidates on every fold, keep backtest forecasts and leaderboards, choose,
-    gate and register a champion. Returns the ranked leaderboard."""
+    """Train candidates on every fold, keep backtest forecasts and leaderboards, choose, gate
+    and register a champion. The registry row goes to ``registry_path``, by default a registry
+    of this run alone. Returns the ranked leaderboard."""
     out_dir = new_work_dir(spark, "backtest_and_select")
-    panel = _persisted_panel(spark, root, out_dir)
-    board, test = backtest(panel, candidates.PRESETS[preset], out_dir)
-    run_id = int(out_dir.rstrip("/")[-12:], 16)  # from the run folder's unique suffix
-    runs = board.select(
-        F.lit(run_id).cast("long").alias("train_run_id"), F.lit(model_group).alias("model_group"),
-        F.col("fold").cast("int").alias("fold"), "model", "score_val", "score_test",
+    run = backtest(_persisted_panel(spark, root, out_dir), candidates.PRESETS[preset], out_dir)
+    version = int(out_dir.rstrip("/")[-12:], 16)  # from the run folder's unique suffix
+    ranked = register_backtest(
+        run, f"{out_dir}/panel", out_dir, registry_path or f"{out_dir}/model_registry", model_group, version, threshold,
+        f"forecastle-{preset}",
     )
-    ranked = selection.rank_leaderboard(runs)
-    top = ranked.where(F.col("rank") == 1).select("fold", "model")
-    kept = test.join(F.broadcast(top), ["fold", "model"])
-    fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
-    evaluate.join_actuals(_actuals(fold_rows), kept, extra=["model"]).write.mode("overwrite").parquet(
-        f"{out_dir}/kept_backtest"
+    return ranked.select("fold", "model", "score_val", "score_test", "rank")
+
+
+def forecast_from_registry(spark: SparkSession, registry_path: str, group: str, horizon: int = HORIZON) -> DataFrame:
+    """Forecast every series of the history that the group's latest approved entry names, with
+    the newest fold's stored fit. Nothing is fitted. Raises when nothing is approved."""
+    approved = registry.approved_versions(spark.read.parquet(registry_path)).where(F.col("model_group") == group).first()
+    if approved is None:
+        raise ValueError(f"model group {group!r} has no approved version")
+    champion = approved.tags["champion_model"]
+    fitted = spark.read.parquet(approved.model_uri).where((F.col("fold") == 1) & (F.col("model") == champion))
+    history = spark.read.parquet(approved.tags["train_data"])
+    forecast = fits.forecast_from_fits(fitted.withColumnRenamed("model", "champion"), history, horizon)
+    return forecast.select(
+        "item_id", "step", "timestamp", F.lit(approved.version).cast("long").alias("version"),
+        F.lit(champion).alias("model"), "mean",
     )
-    decisions, report = selection.validate_runs(runs, threshold)
-    decisions.write.mode("overwrite").parquet(f"{out_dir}/decision")
-    report.write.mode("overwrite").parquet(f"{out_dir}/model_report")
-    entries = registry.registry_entries(
-        spark.read.parquet(f"{out_dir}/decision"), RUN_AT, "forecastle-" + preset, out_dir,
-        train_data=f"{out_dir}/panel", test_data=f"{out_dir}/kept_backtest",
+
+
+def release_and_forecast(spark: SparkSession, root: str, group: str = RELEASE_GROUP, preset: str = PRESET) -> DataFrame:
+    """One whole release: backtest, store the fits, register and approve the champion, then
+    forecast every series from the stored fit. No rows if the champion is rejected."""
+    out_dir = new_work_dir(spark, "release_and_forecast")
+    registry_path = f"{out_dir}/model_registry"
+    earlier = tables.model_registry(spark, root).select(*registry.COLUMNS)
+    earlier.write.parquet(registry_path)
+    version = (earlier.where(F.col("model_group") == group).agg(F.max("version")).first()[0] or 0) + 1
+    run = backtest(_persisted_panel(spark, root, out_dir), candidates.PRESETS[preset], out_dir)
+    register_backtest(run, f"{out_dir}/panel", out_dir, registry_path, group, version)
+    if registry.approve(spark, registry_path, group, version, APPROVED_AT):
+        return forecast_from_registry(spark, registry_path, group)
+    return spark.createDataFrame(
+        [], "item_id string, step int, timestamp date, version bigint, model string, mean double"
     )
-    entries.write.mode("append").parquet(f"{out_dir}/model_registry")
-    return ranked.select("fold", "model", "score_val", "score_test", "rank")
 
 
 def forecast_with(panel: DataFrame, model: str, out_dir: str, horizon: int = HORIZON) -> DataFrame:
@@ -229,7 +319,7 @@ def forecast_with(panel: DataFrame, model: str, out_dir: str, horizon: int = HOR
     else:
         if model not in names:
             raise ValueError(f"no forecaster for champion {model!r}")
-        fc = candidates.candidate_forecasts(panel, hist, [model], horizon, n_folds=0, from_fold=0)
+        fc = candidates.candidate_forecasts(panel, [model], horizon, n_folds=0, from_fold=0)
     naive_sigma = models.forecast_naive(hist, horizon).select(
         "item_id", "step", F.col("sigma").alias("_naive_sigma")
     )
@@ -239,30 +329,37 @@ def forecast_with(panel: DataFrame, model: str, out_dir: str, horizon: int = HOR
     return models.add_quantile_bands(fc).drop("_naive_sigma")
 
 
+def requested_items(spark: SparkSession, root: str, request: str) -> DataFrame:
+    """The series that a requested item or family stands for."""
+    requests = spark.createDataFrame([(request,)], "request string")
+    return bounded_broadcast(resolve_items(requests, tables.symbols(spark, root)).select("item_id").distinct())
+
+
 def approved_forecast(
     spark: SparkSession, root: str, group: str, request: str, out_dir: str
 ) -> DataFrame:
     """Forecast ``request`` (an item or a family) with the group's latest approved champion;
-    publish the rows as CSV under ``out_dir/forecasts``. Raises when nothing is approved."""
+    publish the rows as CSV under ``out_dir/forecasts``. Raises when nothing is approved.
+
+    Fits the champion anew on the newest history; ``forecast_from_registry`` uses stored fits."""
     approved = registry.latest_approved(tables.model_registry(spark, root)).where(F.col("model_group") == group)
     chosen = approved.select("version", "champion_model").collect()
     if not chosen:
         raise ValueError(f"model group {group!r} has no approved version")
     version, champion = chosen[0]["version"], chosen[0]["champion_model"]
     model = candidates.champion_candidate(champion or "Naive")
-    req = spark.createDataFrame([(request,)], "request string")
-    items = bounded_broadcast(resolve_items(req, tables.symbols(spark, root)).select("item_id").distinct())
-    panel = daily_panel_of(spark, root)
+    items = requested_items(spark, root, request)
     if model in ("DirectTabular", candidates.ENSEMBLE):
-        fc = forecast_with(panel, model, out_dir).join(items, "item_id", "left_semi")
+        # These learn from all series.
+        fc = forecast_with(daily_panel_of(spark, root), model, out_dir).join(items, "item_id", "left_semi")
     else:
-        fc = forecast_with(panel.join(items, "item_id", "left_semi"), model, out_dir)
+        fc = forecast_with(daily_panel_of(spark, root, items=items), model, out_dir)
     fc = fc.select(
         "item_id", "step", "timestamp", "mean", *models.NORMAL_QUANTILES,
         F.lit(champion).alias("champion"), F.lit(version).cast("long").alias("version"),
     )
-    fc.write.mode("overwrite").option("header", "true").csv(f"{out_dir}/forecasts")
-    return spark.read.option("header", "true").schema(fc.schema).csv(f"{out_dir}/forecasts")
+    fc.write.options(**CSV_WRITE_OPTIONS).csv(f"{out_dir}/forecasts")
+    return scan_staged(spark, f"{out_dir}/forecasts", fc.schema)
 
 
 def forecast_approved(
@@ -274,10 +371,10 @@ def forecast_approved(
 
 def publish_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
     """Manifest of the CSV result files under ``path``: rows loaded, rows dropped (malformed)
-    and bytes per file, with the manifest JSON that lists them."""
+    and bytes per file, with the manifest JSON, which names the folder that holds them."""
     bad = "_malformed"
     scan = (
-        spark.read.option("header", "true").option("mode", "PERMISSIVE")
+        spark.read.option("header", "true").option("escape", '"').option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", bad)
         .schema(schema.add(bad, "string"))
         .csv(path)
@@ -288,18 +385,12 @@ def publish_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
         F.count(F.when(F.col(bad).isNull(), data)).alias("rows_loaded"),
         F.count(F.col(bad)).alias("rows_dropped"),
         F.first("file_size").alias("bytes"),
-    ).withColumn("dataset", F.lit(path))
-    manifest = per_file.groupBy("dataset").agg(
-        F.to_json(
-            F.struct(
-                F.array(F.struct(F.sort_array(F.collect_set("file_path")).alias("URIPrefixes"))).alias("fileLocations"),
-                F.struct(F.lit("CSV").alias("format"), F.lit(",").alias("delimiter")).alias("globalUploadSettings"),
-            )
-        ).alias("manifest")
-    )
-    return per_file.join(F.broadcast(manifest), "dataset").select(
-        "file_path", "rows_loaded", "rows_dropped", "bytes", "manifest"
     )
+    manifest = {
+        "fileLocations": [{"URIPrefixes": [path.rstrip("/") + "/"]}],
+        "globalUploadSettings": {"format": "CSV", "delimiter": ","},
+    }
+    return per_file.withColumn("manifest", F.lit(json.dumps(manifest)))
 
 
 def publish_forecast_dataset(

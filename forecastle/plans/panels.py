@@ -43,10 +43,13 @@ def filled_business_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_panel_of(
-    spark: SparkSession, root: str, start: str = DAILY_START, end: str = DAILY_END
+    spark: SparkSession, root: str, start: str = DAILY_START, end: str = DAILY_END, items: DataFrame | None = None
 ) -> DataFrame:
-    """Daily recipe panel: denied symbols out, calendar-day grid, forward then backward fill."""
+    """Daily recipe panel: denied symbols out, calendar-day grid, forward then backward fill.
+    With ``items`` (``item_id``), only their bars leave the scan."""
     raw = tables.price_bars(spark, root)
+    if items is not None:
+        raw = raw.join(items.withColumnRenamed("item_id", "ric"), "ric", "left_semi")
     denied = clean.denied_symbols(tables.symbols(spark, root))
     return series.daily_panel(series.daily_bars(raw, denied, start, end))
 

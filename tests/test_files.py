@@ -79,4 +79,4 @@ def test_publish_manifest_counts_rows_per_file(spark):
     manifest = {r.manifest for r in rows.values()}
     assert len(manifest) == 1
     listed = json.loads(manifest.pop())["fileLocations"][0]["URIPrefixes"]
-    assert sorted(os.path.basename(p) for p in listed) == ["part-0.csv", "part-1.csv"]
+    assert listed == [f"{root}/"] and all(r.file_path.endswith(name) for name, r in rows.items())

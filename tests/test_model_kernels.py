@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from builders import bar, raw_bars
 
-from forecastle.operators import global_model, kernels, series
+from forecastle.operators import candidates, evaluate, global_model, kernels, series
 
 
 def _holt_winters(y, a, b, g, m):
@@ -51,15 +51,16 @@ def test_arima_recovers_an_ar_process_and_falls_back_when_short():
     assert short["fallback"] and short["mean"] == [3.0, 3.0, 3.0]
 
 
-def test_shared_regressor_equals_least_squares_on_explicit_examples(spark):
+@pytest.mark.parametrize("horizon", [30, 60])
+def test_shared_regressor_equals_least_squares_on_explicit_examples(spark, horizon):
     rng = np.random.default_rng(11)
     start = dt.date(2024, 1, 1)
     rows = []
     for item, base in (("A", 100.0), ("B", 40.0), ("C", 7.0)):
-        y = base * np.exp(np.cumsum(rng.normal(0, 0.01, 120)))
+        y = base * np.exp(np.cumsum(rng.normal(0, 0.01, 200)))
         rows += [bar(item, (start + dt.timedelta(days=i)).isoformat(), float(v)) for i, v in enumerate(y)]
     panel = series.daily_panel(series.daily_bars(raw_bars(spark, rows)))
-    coefs = global_model.fit_global(panel, n_folds=1, horizon=30)
+    coefs = global_model.fit_global(panel, n_folds=1, horizon=horizon)
 
     # Brute force: build every example explicitly and solve the same ridge system.
     pdf = panel.select("item_id", "pos", "target", "position_from_end").toPandas().sort_values(["item_id", "pos"])
@@ -70,12 +71,13 @@ def test_shared_regressor_equals_least_squares_on_explicit_examples(spark):
         r = g["position_from_end"].to_numpy()
         for t in range(30, len(v)):
             r1, r7, r30 = v[t] / v[t - 1] - 1, v[t] / v[t - 7] - 1, v[t] / v[t - 30] - 1
-            for h in range(1, 31):
-                if t + h >= len(v) or (r[t] - h - 1) // 30 < 1:
+            for h in range(1, horizon + 1):
+                if t + h >= len(v) or (r[t] - h - 1) // horizon < 1:
                     continue
                 dow = (dt.date(1970, 1, 1) + dt.timedelta(days=int(pos[t] + h))).isoweekday() % 7 + 1
                 hs = h / 30
-                xs.append([1, hs, r1, r7, r30, hs * r7, hs * r30] + [1.0 if dow == d else 0.0 for d in range(2, 8)])
+                xs.append([1, hs, r1, r7, r30, hs * r7, hs * r30] + [1.0 if dow == d else 0.0 for d in range(2, 8)]
+                          + [1.0 if (dow - 1 - h) % 7 + 1 == d else 0.0 for d in range(2, 8)])
                 ys.append(v[t + h] / v[t] - 1)
     x, yv = np.array(xs), np.array(ys)
     xtx = x.T @ x
@@ -84,6 +86,21 @@ def test_shared_regressor_equals_least_squares_on_explicit_examples(spark):
     assert np.allclose(coefs[1], expect, rtol=1e-6, atol=1e-9)
 
 
+def test_shared_regressor_learns_a_weekday_effect(spark):
+    """On made-up series that share a weekly pattern it beats repeating the last value."""
+    rng = np.random.default_rng(13)
+    effect = np.array([0, 0.02, 0.05, 0.03, 0, -0.04, -0.05])
+    start, rows = dt.date(2024, 1, 1), []
+    for item in range(6):
+        y = (20 + 30 * item) * np.exp(np.cumsum(rng.normal(0, 0.003, 200))) * (1 + effect[np.arange(200) % 7])
+        rows += [bar(f"I{item}", (start + dt.timedelta(days=i)).isoformat(), float(v)) for i, v in enumerate(y)]
+    panel = series.daily_panel(series.daily_bars(raw_bars(spark, rows)))
+    made = candidates.candidate_forecasts(panel, ["Naive", "DirectTabular"], n_folds=1)
+    pairs = made.join(panel.select("item_id", "timestamp", "target"), ["item_id", "timestamp"])
+    scores = {r.model: r.score for r in evaluate.score_mape(pairs, by=("model",)).collect()}
+    assert scores["DirectTabular"] > 0.7 * scores["Naive"]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_panel_does_not_depend_on_partition_count(spark, sf0001, partitions):
     from forecastle.plans.panels import daily_panel_of

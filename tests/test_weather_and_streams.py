@@ -107,6 +107,10 @@ def test_weather_stream_is_restartable_and_replay_safe(spark):
     assert len(jan2) == 1 and jan2[0].max_temp_c == 30.0
     rejected = spark.read.parquet(f"{work}/table/rejected").count()
     assert rejected == 5
+    # A new checkpoint over a landing folder without the earlier files keeps the days they gave.
+    _responses(spark, [(9, "r", "2024-01-01", "2024-01-31", T0, 200, _body([_day("2024-01-09")]))]).write.parquet(f"{work}/next")
+    weather_stream.ingest_weather(spark, f"{work}/next", f"{work}/table", f"{work}/ck2")
+    assert weather_stream.history_table(spark, f"{work}/table").count() == 4
 
 
 def test_extract_stream_stops_and_restarts_without_loss_or_repeats(spark):
