@@ -23,25 +23,13 @@ def holdout_split(grid: DataFrame, split: str, time_col: str = "ds") -> DataFram
 
 
 def _explode_roles(df: DataFrame, n_folds: int, train: callable, test: callable, horizon: callable) -> DataFrame:
-    def entries(k: Column) -> Column:
-        return F.array(
-            F.struct(
-                k.alias("fold"),
-                F.lit("train").alias("role"),
-                F.lit(False).alias("is_horizon"),
-                train(k).alias("keep"),
-            ),
-            F.struct(
-                k.alias("fold"),
-                F.lit("test").alias("role"),
-                horizon(k).alias("is_horizon"),
-                test(k).alias("keep"),
-            ),
-        )
-
-    all_entries = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(n_folds)), entries))
-    kept = F.filter(all_entries, lambda e: e["keep"])
-    return df.select("*", F.inline(kept)).drop("keep").withColumn("fold", F.col("fold").cast("int"))
+    # The number of folds is known here, so Spark compiles the whole array.
+    entries = []
+    for fold in range(1, n_folds + 1):
+        k = F.lit(fold)
+        for role, keep, ahead in (("train", train(k), F.lit(False)), ("test", test(k), horizon(k))):
+            entries.append(F.struct(k.alias("fold"), F.lit(role).alias("role"), ahead.alias("is_horizon"), keep.alias("keep")))
+    return df.select("*", F.inline(F.array(*entries))).where("keep").drop("keep")
 
 
 def calendar_folds(
