@@ -41,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut long lines that an earlier document has already."""
+    """Cut long lines and passages that an earlier document has already."""
     others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
     found = line_dedup.remove_repeated_units(docs, carry=others)
     return found.select("carried.*", "text", F.length("text").cast("long").alias("n_chars")).select(docs.columns)

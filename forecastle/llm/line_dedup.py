@@ -1,12 +1,15 @@
-"""Removal of lines or paragraphs that repeat across documents.
+"""Removal of lines, paragraphs and passages inside them that repeat across documents.
 
-Each unit is normalised and hashed to 128 bits. Grouping the digests finds units that occur
-more than once; the occurrence that ranks first stays, and every other one is cut out of its
-document, with its place in the original text on record.
+A copied passage often starts or ends in the middle of a line, so each line or paragraph is
+taken apart at its sentence ends. Each part is normalised and hashed to 128 bits. Grouping the
+digests finds parts that occur more than once; the occurrence that ranks first stays. Of the
+others, those that lie side by side and are long enough together are cut out of their
+document, with their place in the original text on record.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,7 +20,10 @@ from pyspark.sql import functions as F
 from forecastle.llm.common import stored
 
 SEPARATORS = {"line": "\n", "paragraph": "\n\n"}
-UNITS = "id long, start int, length int, digest binary"
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])\s*")
+# A shorter sentence goes with the one after it.
+SENTENCE_WORDS = 4
+PARTS = "id long, version long, start int, length int, words int, digest binary"
 SPANS = "array<struct<start:int,length:int>>"
 
 
@@ -29,16 +35,49 @@ def split_units(text: str, separator: str) -> Iterator[tuple[int, str]]:
         start += len(unit) + len(separator)
 
 
+def split_sentences(unit: str) -> Iterator[tuple[int, int, list[str]]]:
+    """(offset, length, words in lower case) of the parts of a unit, which follow without a gap.
+
+    Where a part ends depends on its last sentence alone, so that a copied passage falls into
+    the same parts wherever it stands.
+    """
+    start = at = 0
+    words: list[str] = []
+    for end in (*(m.end() for m in SENTENCE_END.finditer(unit)), len(unit)):
+        sentence = unit[at:end].lower().split()
+        words += sentence
+        at = end
+        if words and (len(sentence) >= SENTENCE_WORDS or end == len(unit)):
+            yield start, end - start, words
+            start, words = end, []
+
+
+def long_runs(parts: list[tuple[int, int, int]], min_words: int) -> list[tuple[int, int]]:
+    """(start, length) of adjacent (start, length, words) parts with ``min_words`` words together."""
+    runs: list[list[int]] = []
+    for start, length, words in sorted(parts):
+        if runs and start == runs[-1][0] + runs[-1][1]:
+            runs[-1][1] += length
+            runs[-1][2] += words
+        else:
+            runs.append([start, length, words])
+    return [(start, length) for start, length, words in runs if words >= min_words]
+
+
 def cut_spans(text: str, spans: list[tuple[int, int]], separator: str) -> str:
-    """``text`` without the given (start, length) units and the separator that follows each."""
+    """``text`` without the given (start, length) spans; a whole unit's separator goes with it."""
     kept, at = [], 0
+    last_unit_cut = False
     for start, length in sorted(spans):
         kept.append(text[at:start])
-        at = start + length + len(separator)
+        at = start + length
+        if start == 0 or text.endswith(separator, 0, start):
+            last_unit_cut = at == len(text)
+            if text.startswith(separator, at):
+                at += len(separator)
     kept.append(text[at:])
     joined = "".join(kept)
-    # Cutting the last unit leaves the separator before it.
-    return joined.removesuffix(separator) if at > len(text) else joined
+    return joined.removesuffix(separator) if last_unit_cut else joined
 
 
 def remove_repeated_units(
@@ -53,44 +92,54 @@ def remove_repeated_units(
 
     Columns named in ``carry`` are returned too, as the fields of a struct ``carried``.
 
-    A unit counts if it has ``min_words`` words or more, so short headings and licence lines
-    stay. Units are equal when they agree in lower case with white space collapsed. Of equal
-    units the one in the smallest id stays, and within a document the first. ``removed``
-    lists each cut unit's start and length in the original text, in order.
+    A repeat is cut if it has ``min_words`` words or more within one unit, so short headings and
+    licence lines stay. It is a whole unit or some adjacent sentences of one. Sentences are equal
+    when they agree in lower case with white space collapsed. Of equal ones the one in the
+    smallest id stays, and within a document the first. ``removed`` lists each cut span's start
+    and length in the original text, in order.
 
-    A null text counts as empty. A document whose every unit is a repeat stays with an empty
-    text. Rows that repeat an id are treated as one document for ranking, and the same spans
-    are cut from each. Ids must be whole numbers; rows with a null id are returned unchanged.
+    A null text counts as empty. A document that consists of repeats stays with an empty text.
+    Rows with the same id and text count as one document, and the same spans are cut from each;
+    rows with the same id and different texts are different documents. Ids must be whole
+    numbers; rows with a null id are returned unchanged.
     """
     separator = SEPARATORS[unit]
     carried = [F.struct(*carry).alias("carried")] if carry else []
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carried)
+    rows = rows.withColumn("version", F.xxhash64("text"))
 
-    def hash_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hash_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for key, text in zip(batch["id"], batch["text"], strict=True):
-                for start, piece in split_units(text, separator):
-                    words = piece.lower().split()
-                    if len(words) >= min_words:
-                        found.append((key, start, len(piece), xxhash.xxh3_128_digest(" ".join(words))))
-            yield pd.DataFrame(found, columns=["id", "start", "length", "digest"])
-
-    units = stored(rows.where("id is not null").select("id", "text").mapInPandas(hash_units, UNITS), "line-dedup")
-    place = F.struct("id", "start")
-    # Stored, so that the join exchanges both sides and Spark can split a very common line.
+            for key, version, text in zip(batch["id"], batch["version"], batch["text"], strict=True):
+                for offset, piece in split_units(text, separator):
+                    if len(piece.split()) >= min_words:
+                        for start, length, words in split_sentences(piece):
+                            digest = xxhash.xxh3_128_digest(" ".join(words))
+                            found.append((key, version, offset + start, length, len(words), digest))
+            yield pd.DataFrame(found, columns=["id", "version", "start", "length", "words", "digest"])
+
+    identified = rows.where("id is not null").select("id", "version", "text")
+    parts = stored(identified.mapInPandas(hash_parts, PARTS), "line-dedup")
+    place = F.struct("id", "version", "start")
+    # Stored, so that the join exchanges both sides and Spark can split a very common sentence.
     repeated = stored(
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last")
-        .select("digest", "first"),
+        parts.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "line-dedup",
     )
+
+    @F.pandas_udf(SPANS)
+    def joined(repeats: pd.Series) -> pd.Series:
+        runs = (long_runs([(p["start"], p["length"], p["words"]) for p in own], min_words) for own in repeats)
+        return pd.Series([[{"start": start, "length": length} for start, length in own] for own in runs], dtype=object)
+
     spans = (
-        units.join(repeated, "digest")
+        parts.join(repeated, "digest")
         .where(place != F.col("first"))
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("removed"))
+        .groupBy("id", "version")
+        .agg(F.collect_set(F.struct("start", "length", "words")).alias("repeats"))
+        .select("id", "version", joined("repeats").alias("removed"))
+        .where(F.size("removed") > 0)
     )
 
     @F.pandas_udf("string")
@@ -100,7 +149,7 @@ def remove_repeated_units(
             dtype=object,
         )
 
-    marked = rows.join(spans, "id", "left")
+    marked = rows.join(spans, ["id", "version"], "left")
     return marked.select(
         "id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(without_spans("text", "removed")).alias("text"),

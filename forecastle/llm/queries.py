@@ -83,7 +83,7 @@ def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the long lines that an earlier one has already."""
+    """Every document without the long lines and passages that an earlier one has already."""
     return line_dedup.remove_repeated_units(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
 
 

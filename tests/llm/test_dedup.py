@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forecastle.llm import simhash
 from forecastle.llm.components import connected_components
 from forecastle.llm.exact_dedup import exact_duplicates
-from forecastle.llm.line_dedup import remove_repeated_units
+from forecastle.llm.line_dedup import remove_repeated_units, split_sentences
 
 
 def expected_groups(rows, choose):
@@ -145,6 +145,34 @@ def test_repeated_lines_are_cut_once_kept(spark):
     assert [len(rows[i].removed) for i in range(1, 6)] == [0, 1, 2, 1, 0]
 
 
+def test_passages_inside_lines_are_cut(spark):
+    passage = "First of all of it. The second sentence is longer. Yes! And a third one ends it all."
+    docs = [
+        (1, f"Here it stands alone. {passage} More of one."),
+        (2, f"Some words before and {passage} then words after.\nThe second sentence is longer."),
+        (2, "Another text of the same number, which has no words in common with others."),
+        (3, f"Own start of a line. {passage}\nnext line"),
+    ]
+    found = remove_repeated_units(spark.createDataFrame(docs, "doc_id long, text string"), min_words=10).collect()
+    assert {r.text for r in found} == {
+        docs[0][1],
+        "Some words before and First of all of it. then words after.\nThe second sentence is longer.",
+        docs[2][1],
+        "Own start of a line. \nnext line",
+    }
+    originals = {key: text for key, text in docs if passage in text}
+    for row in found:
+        for span in row.removed:
+            assert originals[row.id][span.start : span.start + span.length].strip() in passage
+
+
+def test_sentences_follow_without_a_gap():
+    for unit in (" One two three four.  Five. Six seven eight nine ten! ", "", " ", "漢字。漢字。", "no end", "a. b. c."):
+        parts = list(split_sentences(unit))
+        assert "".join(unit[start : start + length] for start, length, _ in parts) == (unit if unit.strip() else "")
+        assert [w for _, _, words in parts for w in words] == unit.lower().replace("。漢", "。 漢").split()
+
+
 def test_repeated_paragraphs_and_carried_columns(spark):
     docs = spark.createDataFrame([(1, "a b\nc\n\nown", "x"), (2, "more\n\nA  b c", "y")], "doc_id long, text string, lang string")
     found = remove_repeated_units(docs, unit="paragraph", min_words=3, carry=("lang",)).collect()
