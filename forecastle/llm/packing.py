@@ -208,8 +208,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     partial = pieces.where(F.col("length") < capacity)
     n_blocks = max(1, -(-partial.count() // PIECES_PER_BLOCK))
     in_block = Window.partitionBy("block").orderBy(F.desc("length"), "id", "piece", "start", "ids_crc32")
+    # Dealt by row number, so that rows which repeat an id and text do not gather in one block.
+    dealt = F.xxhash64(F.monotonically_increasing_id())
     partial = stored(
-        partial.withColumn("block", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(n_blocks)).cast("int")).withColumn(
+        partial.withColumn("block", F.pmod(dealt, F.lit(n_blocks)).cast("int")).withColumn(
             "place", F.row_number().over(in_block) - 1
         ),
         "packing",

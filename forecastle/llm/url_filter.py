@@ -2,8 +2,8 @@
 
 A rule is a host and a path prefix, such as ``example.org/en/``. It fits its host, every
 subdomain, and every path that starts with its path. The rules' 64-bit digests are kept
-sorted in a file that each worker maps into memory, so workers on one machine share its
-pages. All rule strings that could fit an address are hashed and found by one vectorised
+sorted in a file that each worker maps into memory, so that only the pages a search touches
+are read. All rule strings that could fit an address are hashed and found by one vectorised
 binary search, and each hit is confirmed against the stored string.
 """
 
