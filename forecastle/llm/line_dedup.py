@@ -9,6 +9,7 @@ document, with their place in the original text on record.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -23,6 +24,8 @@ SEPARATORS = {"line": "\n", "paragraph": "\n\n"}
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])\s*")
 # A shorter sentence goes with the one after it.
 SENTENCE_WORDS = 4
+# Parts that a task holds before it hands them on.
+PARTS_AT_ONCE = 20_000
 PARTS = "id long, version long, start int, length int, words int, digest binary"
 SPANS = "array<struct<start:int,length:int>>"
 
@@ -108,16 +111,17 @@ def remove_repeated_units(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carried)
     rows = rows.withColumn("version", F.xxhash64("text"))
 
+    def parts_of(batch: pd.DataFrame) -> Iterator[tuple]:
+        for key, version, text in zip(batch["id"], batch["version"], batch["text"], strict=True):
+            for offset, piece in split_units(text, separator):
+                if len(piece.split()) >= min_words:
+                    for start, length, words in split_sentences(piece):
+                        yield key, version, offset + start, length, len(words), xxhash.xxh3_128_digest(" ".join(words))
+
     def hash_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for key, version, text in zip(batch["id"], batch["version"], batch["text"], strict=True):
-                for offset, piece in split_units(text, separator):
-                    if len(piece.split()) >= min_words:
-                        for start, length, words in split_sentences(piece):
-                            digest = xxhash.xxh3_128_digest(" ".join(words))
-                            found.append((key, version, offset + start, length, len(words), digest))
-            yield pd.DataFrame(found, columns=["id", "version", "start", "length", "words", "digest"])
+            for found in itertools.batched(parts_of(batch), PARTS_AT_ONCE):
+                yield pd.DataFrame(list(found), columns=["id", "version", "start", "length", "words", "digest"])
 
     identified = rows.where("id is not null").select("id", "version", "text")
     parts = stored(identified.mapInPandas(hash_parts, PARTS), "line-dedup")
