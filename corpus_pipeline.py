@@ -6,7 +6,7 @@ begins. ``run`` applies all stages to the ``documents`` table under a root folde
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastle.llm import exact_dedup, line_dedup, packing, quality, simhash
@@ -27,23 +27,43 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return scored.where(F.col("score") >= LEAST_QUALITY).select("id.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a stored table in which every row has a number of its own, ``row``.
+
+    Ids can be null, repeat or stand for different texts, so they do not say which row to drop.
+    """
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "pipeline/numbered")
+
+
+def by_id() -> Column:
+    """The order in which equal documents are kept: smallest id first, rows without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group with the same text."""
-    dropped = exact_dedup.exact_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group with the same text."""
+    rows = numbered(docs)
+    found = exact_dedup.exact_duplicates(rows.withColumn("key", by_id()), id_col="key")
+    dropped = found.where(~F.col("kept")).select("id.row")
+    return rows.join(dropped, "row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    found = simhash.near_duplicates(docs, words_per_shingle=3, max_bits=2)
-    dropped = found.where("id != component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies."""
+    rows = numbered(docs)
+    found = simhash.near_duplicates(rows, id_col="row", words_per_shingle=3, max_bits=2).withColumnRenamed("id", "row")
+    kept = found.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(by_id()).alias("first"))
+    dropped = rows.select("row").join(kept.select("first.row"), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut long lines and passages that an earlier document has already."""
     others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    found = line_dedup.remove_repeated_units(docs, carry=others)
+    # A document without an id gets a large one from its text. Equal ids do no harm here, since
+    # different texts count as different documents.
+    made_up = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    found = line_dedup.remove_repeated_units(docs.withColumn("key", F.coalesce("doc_id", made_up)), "key", carry=others)
     return found.select("carried.*", "text", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
 
 

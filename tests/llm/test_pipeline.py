@@ -28,7 +28,14 @@ def root(spark, tmp_path_factory):
     texts[306], texts[307] = long_text, f"{long_text} end"
     texts[309] = None
     folder = str(tmp_path_factory.mktemp("corpus"))
-    docs = [(i, t, "xx", "s", len(t or "")) for i, t in enumerate(texts)]
+    rows = list(enumerate(texts))
+    # A row loaded twice, copies without an id, and an id whose second text is a copy.
+    rows += [(310, texts[310]), (None, texts[311]), *[(None, prose(100))] * 2, (313, texts[305])]
+    # Near copies without an id, and an id whose second text is a near copy.
+    rows += [(None, f"{long_text} last"), (314, f"{long_text} over")]
+    # A passage that a document without an id repeats.
+    rows += [(None, f"{prose(70)}\n{passage}")]
+    docs = [(i, t, "xx", "s", len(t or "")) for i, t in rows]
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         f"{folder}/documents.parquet"
     )
@@ -41,15 +48,20 @@ def test_each_stage_takes_effect(spark, root):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    columns, kept = docs.columns, {}
+    columns, kept, rows = docs.columns, {}, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, root), "test")
         assert docs.columns == columns
-        kept[name] = {r.doc_id: r.text for r in docs.collect()}
+        rows[name] = [(r.doc_id, r.text) for r in docs.collect()]
+        kept[name] = {i: text for i, text in rows[name] if i is not None}
     good, unique, distinct, cut = kept.values()
     assert sum(i % 4 == 0 for i in good) <= 5 and sum(i % 4 != 0 for i in good) >= 295
     assert set(good) - set(unique) == {305}
     assert 306 in distinct and 307 not in distinct
     assert "\n" in cut[301] and "\n" not in cut[302] and cut[302]
+    _, unique_rows, distinct_rows, cut_rows = rows.values()
+    assert len({text for _, text in unique_rows}) == len(unique_rows)
+    assert [sum(i == n for i, _ in distinct_rows) for n in (310, 311, 313, 314, None)] == [1, 1, 1, 1, 2]
+    assert all("\n" not in text for i, text in cut_rows if i is None)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, root)
-    assert {r.doc_id for r in packed.select("doc_id").collect()} == set(cut)
+    assert {r.doc_id for r in packed.select("doc_id").collect()} == {i for i, _ in cut_rows}
