@@ -24,6 +24,13 @@ SEPARATORS = {"line": "\n", "paragraph": "\n\n"}
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])\s*")
 # A shorter sentence goes with the one after it.
 SENTENCE_WORDS = 4
+# Characters of scripts written without spaces: Chinese and Japanese, where about two make a word,
+# and Thai, Lao, Tibetan, Burmese and Khmer, where about five do.
+DENSE = re.compile(r"[\u3000-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]")
+LOOSE = re.compile(r"[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff]")
+UNSPACED = re.compile(f"{DENSE.pattern}|{LOOSE.pattern}")
+# Other text without a space for longer than this counts as one word for every ten characters.
+LONG_WORD = 40
 # Parts that a task holds before it hands them on.
 PARTS_AT_ONCE = 20_000
 PARTS = "id long, version long, start int, length int, words int, digest binary"
@@ -38,6 +45,21 @@ def split_units(text: str, separator: str) -> Iterator[tuple[int, str]]:
         start += len(unit) + len(separator)
 
 
+def word_size(word: str) -> int:
+    """How many words a stretch of text without white space stands for."""
+    dense, loose = len(DENSE.findall(word)), len(LOOSE.findall(word))
+    other = len(word) - dense - loose
+    return max(1, dense // 2 + loose // 5 + (other // 10 if other > LONG_WORD else 0))
+
+
+def count_words(words: list[str]) -> int:
+    """The length in words of text split at white space, whether its script uses spaces or not."""
+    text = " ".join(words)
+    if max(map(len, words), default=0) <= LONG_WORD and (text.isascii() or not UNSPACED.search(text)):
+        return len(words)
+    return sum(map(word_size, words))
+
+
 def split_sentences(unit: str) -> Iterator[tuple[int, int, list[str]]]:
     """(offset, length, words in lower case) of the parts of a unit, which follow without a gap.
 
@@ -50,7 +72,7 @@ def split_sentences(unit: str) -> Iterator[tuple[int, int, list[str]]]:
         sentence = unit[at:end].lower().split()
         words += sentence
         at = end
-        if words and (len(sentence) >= SENTENCE_WORDS or end == len(unit)):
+        if words and (count_words(sentence) >= SENTENCE_WORDS or end == len(unit)):
             yield start, end - start, words
             start, words = end, []
 
@@ -96,10 +118,10 @@ def remove_repeated_units(
     Columns named in ``carry`` are returned too, as the fields of a struct ``carried``.
 
     A repeat is cut if it has ``min_words`` words or more within one unit, so short headings and
-    licence lines stay. It is a whole unit or some adjacent sentences of one. Sentences are equal
-    when they agree in lower case with white space collapsed. Of equal ones the one in the
-    smallest id stays, and within a document the first. ``removed`` lists each cut span's start
-    and length in the original text, in order.
+    licence lines stay. Text written without spaces counts by its characters. A repeat is a whole
+    unit or some adjacent sentences of one. Sentences are equal when they agree in lower case with
+    white space collapsed. Of equal ones the one in the smallest id stays, and within a document
+    the first. ``removed`` lists each cut span's start and length in the original text, in order.
 
     A null text counts as empty. A document that consists of repeats stays with an empty text.
     Rows with the same id and text count as one document, and the same spans are cut from each;
@@ -114,9 +136,9 @@ def remove_repeated_units(
     def parts_of(batch: pd.DataFrame) -> Iterator[tuple]:
         for key, version, text in zip(batch["id"], batch["version"], batch["text"], strict=True):
             for offset, piece in split_units(text, separator):
-                if len(piece.split()) >= min_words:
+                if count_words(piece.split()) >= min_words:
                     for start, length, words in split_sentences(piece):
-                        yield key, version, offset + start, length, len(words), xxhash.xxh3_128_digest(" ".join(words))
+                        yield key, version, offset + start, length, count_words(words), xxhash.xxh3_128_digest(" ".join(words))
 
     def hash_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

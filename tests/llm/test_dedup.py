@@ -166,6 +166,19 @@ def test_passages_inside_lines_are_cut(spark):
             assert originals[row.id][span.start : span.start + span.length].strip() in passage
 
 
+def test_passages_without_spaces_are_cut(spark):
+    # All made up for the test.
+    chinese = "这家小店开在老城区的河边已经有三十多年了。每天清晨店主都会亲手烤制新鲜的面包和点心。附近的居民常常排着长队等候开门。"
+    thai = "ร้านเล็กๆแห่งนี้เปิดอยู่ริมแม่น้ำในย่านเมืองเก่ามานานกว่าสามสิบปีแล้วและเจ้าของร้านอบขนมปังสดใหม่ทุกเช้าให้คนในละแวกนั้นมาต่อแถวรอซื้อก่อนร้านเปิด"
+    unbroken = "0123456789abcdef" * 20
+    docs = [
+        (1, f"{chinese}\n{thai}\n{unbroken}\n版权所有。"),
+        (2, f"今天的天气很好我们去公园。{chinese}\nown\n{thai}\n{unbroken}\n版权所有。"),
+    ]
+    found = remove_repeated_units(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.id: r.text for r in found.collect()} == {1: docs[0][1], 2: "今天的天气很好我们去公园。\nown\n版权所有。"}
+
+
 def test_sentences_follow_without_a_gap():
     for unit in (" One two three four.  Five. Six seven eight nine ten! ", "", " ", "漢字。漢字。", "no end", "a. b. c."):
         parts = list(split_sentences(unit))
