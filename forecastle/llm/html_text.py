@@ -8,12 +8,16 @@ all its lines are returned, short ones included, so that a brief paragraph insid
 is not lost to its low score.
 
 Text inside elements that are not content by their tag, role or class name (navigation,
-adverts, forms, comments and the like) never becomes a line.
+adverts, forms, comments and the like) does not become a line. Such a name can also stand on a
+wrapper around the whole page ('has-sidebar'). If most of a page's text is left out for one
+name, the page is read again without regard to that name.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,7 +28,7 @@ from forecastle.llm.common import per_text, text_rows
 
 # Elements that never hold a page's main text.
 SKIPPED_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe input label math menu nav noframes "
+    "aside audio button canvas datalist dialog footer head iframe input label math menu nav noframes "
     "noscript object option script select style svg template textarea title video".split()
 )
 # Elements without content or end tag.
@@ -47,6 +51,8 @@ SKIPPED_NAMES = re.compile(
     r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names of readers' comments, which can be longer than the article.
+COMMENT_NAMES = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 # Names of a page's header; an article's own header holds its heading.
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 # Elements that can be the content region. One of the first kind is taken as a whole.
@@ -54,18 +60,28 @@ ARTICLE_TAGS = frozenset(("article", "main"))
 CONTAINER_TAGS = ARTICLE_TAGS | frozenset("blockquote body div dl ol pre section table tbody td ul".split())
 SMOOTHING = 1.5
 REGION_SHARE = 0.7
+# Share of a page's text from which a name is taken to stand on its content: in general, and where
+# the rest of the page has a heading or an article of its own or the name is one of comments.
+WRAPPER_SHARE, SURE_WRAPPER_SHARE = 0.7, 0.95
 
 
 class LineReader(HTMLParser):
-    """Gathers the page's lines: text, number of tags, and the open elements around each."""
+    """Gathers the page's lines: text, number of tags, and the open elements around each.
 
-    def __init__(self) -> None:
+    ``wrappers`` are the names that do not mark text around the content on this page.
+    """
+
+    def __init__(self, wrappers: frozenset[str] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int]] = []  # tag and number of each open element
         self.skipping = 0  # depth in ``open`` from which text is skipped, plus one
         self.elements = 0
         self.containers: dict[int, bool] = {}  # number: whether it is an article
+        self.reason: str | None = None  # the name for which text is being skipped
+        self.left_out: Counter[str] = Counter()  # characters skipped for each name
+        self.tops: set[tuple[str | None, str]] = set()  # (name skipped for, tag) of headings and articles
         self.texts: list[str] = []
         self.tags = 0
 
@@ -87,6 +103,8 @@ class LineReader(HTMLParser):
             self.close_element("p")
         elif tag in ("li", "tr", "td", "th", "dt", "dd", "option") and self.open and self.open[-1][0] == tag:
             self.close_element(tag)
+        if tag == "h1" or tag in ARTICLE_TAGS:
+            self.tops.add((self.reason if self.skipping else None, tag))
         if self.skipping:
             self.open.append((tag, 0))
             return
@@ -97,26 +115,39 @@ class LineReader(HTMLParser):
         self.open.append((tag, self.elements))
         if tag in CONTAINER_TAGS:
             self.containers[self.elements] = tag in ARTICLE_TAGS
-        if tag in SKIPPED_TAGS or self.is_around(tag, attrs):
+        self.reason = None if tag in SKIPPED_TAGS else next(self.marks(tag, attrs), None)
+        if tag in SKIPPED_TAGS or self.reason:
             self.end_line()
             self.skipping = len(self.open)
 
-    def is_around(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether an element's attributes say that it stands around the content."""
+    def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> Iterator[str]:
+        """The names by which an element stands around the content, but for those of wrappers."""
         if tag in ("html", "body", "main", "article"):
-            return False
+            return
         in_article = any(t in ARTICLE_TAGS for t, _ in self.open[:-1])
-        if tag == "header":
-            return not in_article
-        for name, value in attrs:
+        found = []
+        if tag == "form" or tag == "header" and not in_article:
+            found.append(f"<{tag}>")
+        for name, value in attrs if tag != "header" or not in_article else ():
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name == "role" and (value or "").lower() in SKIPPED_ROLES:
-                return True
-            if name in ("class", "id") and value:
+                found.append("hidden")
+            elif name == "role" and (value or "").lower() in SKIPPED_ROLES:
+                found.append(f"role {value}")
+            elif name in ("class", "id") and value:
                 if SKIPPED_NAMES.search(value) or not in_article and HEADER_NAMES.search(value):
-                    return True
-        return False
+                    found += (w for w in value.split() if SKIPPED_NAMES.search(w) or not in_article and HEADER_NAMES.search(w))
+        yield from (name for name in found if name not in self.wrappers)
+
+    def wrapper(self) -> str | None:
+        """The name for which most of the page's text was left out, if it stands on the content."""
+        if not self.left_out:
+            return None
+        name, size = self.left_out.most_common(1)[0]
+        share = size / (size + sum(len(text) for text, _, _ in self.lines))
+        if share > 0.5 and not self.tops.isdisjoint(((name, "h1"), (name, "main"))):
+            return name
+        others = any(reason is None for reason, _ in self.tops) or COMMENT_NAMES.search(name)
+        return name if share >= (SURE_WRAPPER_SHARE if others else WRAPPER_SHARE) else None
 
     def handle_endtag(self, tag: str) -> None:
         if any(t == tag for t, _ in self.open):
@@ -136,6 +167,9 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.texts.append(data)
+        elif self.reason and not any(t == "a" or t in SKIPPED_TAGS for t, _ in self.open[self.skipping - 1 :]):
+            if text := data.strip():
+                self.left_out[self.reason] += len(text)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -145,12 +179,23 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def read_lines(html: str) -> LineReader:
+    """The page's lines, with the names of its wrappers found out."""
+    wrappers: frozenset[str] = frozenset()
+    while True:
+        reader = LineReader(wrappers)
+        reader.feed(html)
+        reader.close()
+        reader.end_line()
+        wrapper = reader.wrapper()
+        if wrapper is None:
+            return reader
+        wrappers |= {wrapper}
+
+
 def main_text(html: str, separator: str = "\n\n") -> str:
     """The page's main text, one block per line of content; empty if it has none."""
-    reader = LineReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_line()
+    reader = read_lines(html)
     lines = reader.lines
     if not lines:
         return ""

@@ -149,6 +149,29 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["div class='site-content has-sidebar'", "div class='no-sidebar'", "form id='page'", "div role='form'"]
+)
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_names_on_wrappers_do_not_hide_the_page(wrapper, inner):
+    around = f"<div class='sidebar'><p>{LONG}</p></div><div class='comments'><p>{LONG}</p></div>"
+    body = f"<{wrapper}><{inner}><h1>Head</h1><p>{LONG}</p><p>Tiny</p><p>{LONG}</p></{inner}>{around}</{wrapper.split()[0]}>"
+    text = html_text.main_text(page(f"<div><a href='/'>Home</a></div>{body}<footer>Me</footer>"))
+    assert text == f"Head\n\n{LONG.strip()}\n\nTiny\n\n{LONG.strip()}"
+
+
+def test_an_article_of_many_widgets_is_whole():
+    widgets = "".join(f"<div class='elementor-widget-container'><p>{i} {LONG}</p></div>" for i in range(6))
+    text = html_text.main_text(page(f"<div>{widgets}</div><div class='widget'><p>{LONG}</p></div>"))
+    assert text.split("\n\n") == [f"{i} {LONG}".strip() for i in range(6)]
+
+
+def test_long_comments_are_not_the_article():
+    comments = "".join(f"<article><p>{LONG}</p></article>" for _ in range(8))
+    text = html_text.main_text(page(f"<div><h2>Head</h2><p>{LONG}</p></div><div id='comments'>{comments}</div>"))
+    assert text == f"Head\n\n{LONG.strip()}"
+
+
 def test_main_text_of_awkward_rows(awkward, no_rows):
     found = {r.id: r.n_chars for r in html_text.extract_main_text(awkward, "doc_id", "text").collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1, 5: 14, 6: 759_999, 7: 759_999, 8: 20_000}
