@@ -5,7 +5,8 @@ block-level element's run of text. A line's score is its text length over the ta
 Scores are smoothed with a Gaussian along the page and lines above a threshold form the
 content cluster. The container that holds most of the cluster's text is the content region:
 all its lines are returned, short ones included, so that a brief paragraph inside an article
-is not lost to its low score.
+is not lost to its low score. Without an article element, the region grows outwards as long as
+that adds a heading or further text of the article.
 
 Text inside elements that are not content by their tag, role or class name (navigation,
 adverts, forms, comments and the like) does not become a line. Such a name can also stand on a
@@ -58,6 +59,7 @@ HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 # Elements that can be the content region. One of the first kind is taken as a whole.
 ARTICLE_TAGS = frozenset(("article", "main"))
 CONTAINER_TAGS = ARTICLE_TAGS | frozenset("blockquote body div dl ol pre section table tbody td ul".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 SMOOTHING = 1.5
 REGION_SHARE = 0.7
 # Share of a page's text from which a name is taken to stand on its content: in general, and where
@@ -79,6 +81,9 @@ class LineReader(HTMLParser):
         self.skipping = 0  # depth in ``open`` from which text is skipped, plus one
         self.elements = 0
         self.containers: dict[int, bool] = {}  # number: whether it is an article
+        self.headings: dict[int, str] = {}  # number: tag
+        self.links: set[int] = set()  # positions of lines that consist of links
+        self.only_links = True
         self.reason: str | None = None  # the name for which text is being skipped
         self.left_out: Counter[str] = Counter()  # characters skipped for each name
         self.tops: set[tuple[str | None, str]] = set()  # (name skipped for, tag) of headings and articles
@@ -88,9 +93,12 @@ class LineReader(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.texts).split())
         if text:
+            if self.only_links:
+                self.links.add(len(self.lines))
             self.lines.append((text, self.tags, tuple(number for _, number in self.open)))
             self.tags = 0
         self.texts.clear()
+        self.only_links = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -115,6 +123,8 @@ class LineReader(HTMLParser):
         self.open.append((tag, self.elements))
         if tag in CONTAINER_TAGS:
             self.containers[self.elements] = tag in ARTICLE_TAGS
+        elif tag in HEADINGS:
+            self.headings[self.elements] = tag
         self.reason = None if tag in SKIPPED_TAGS else next(self.marks(tag, attrs), None)
         if tag in SKIPPED_TAGS or self.reason:
             self.end_line()
@@ -167,6 +177,8 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.texts.append(data)
+            if self.only_links and data.strip():
+                self.only_links = any(t == "a" for t, _ in self.open)
         elif self.reason and not any(t == "a" or t in SKIPPED_TAGS for t, _ in self.open[self.skipping - 1 :]):
             if text := data.strip():
                 self.left_out[self.reason] += len(text)
@@ -193,6 +205,30 @@ def read_lines(html: str) -> LineReader:
         wrappers |= {wrapper}
 
 
+def widened(region: int, reader: LineReader, strong: np.ndarray) -> int:
+    """``region`` or the container around it that holds the rest of its article.
+
+    ``strong`` says which lines have a high score of their own. A container that adds lines but
+    none of the article ends the search; one that adds no lines at all is passed over.
+    """
+    lines = reader.lines
+    inside = [i for i, (_, _, path) in enumerate(lines) if region in path]
+    path = lines[inside[0]][2]
+    for depth in reversed(range(path.index(region))):
+        outer = path[depth]
+        if outer not in reader.containers:
+            continue
+        held = [i for i, (_, _, other) in enumerate(lines) if other[depth : depth + 1] == (outer,)]
+        if len(held) == len(inside):
+            continue
+        added = set(held) - set(inside) - reader.links
+        heads = {i: reader.headings[e] for i in added for e in lines[i][2] if e in reader.headings}
+        if not (any(strong[i] for i in added) or "h1" in heads.values() or inside[0] - 1 in heads):
+            break
+        region, inside = outer, held
+    return region
+
+
 def main_text(html: str, separator: str = "\n\n") -> str:
     """The page's main text, one block per line of content; empty if it has none."""
     reader = read_lines(html)
@@ -200,8 +236,10 @@ def main_text(html: str, separator: str = "\n\n") -> str:
     if not lines:
         return ""
     size = np.array([len(text) for text, _, _ in lines], float)
-    score = smooth(size / np.array([max(tags, 1) for _, tags, _ in lines]), SMOOTHING)
-    in_cluster = score >= min(score.mean(), score.std())
+    ratio = size / np.array([max(tags, 1) for _, tags, _ in lines])
+    score = smooth(ratio, SMOOTHING)
+    least = min(score.mean(), score.std())
+    in_cluster = score >= least
     weight = np.where(in_cluster, size, 0.0)
     inside: dict[int, float] = {}
     for (_, _, path), w in zip(lines, weight, strict=True):
@@ -209,7 +247,9 @@ def main_text(html: str, separator: str = "\n\n") -> str:
             inside[element] = inside.get(element, 0.0) + w
     enough = [e for e in reader.containers if inside.get(e, 0.0) >= REGION_SHARE * weight.sum()]
     # Elements are numbered as they open: the outermost article, or else the innermost container.
-    region = min((e for e in enough if reader.containers[e]), default=max(enough, default=None))
+    region = min((e for e in enough if reader.containers[e]), default=None)
+    if region is None and enough:
+        region = widened(max(enough), reader, ratio >= least)
     return separator.join(text for text, _, path in lines if region is None or region in path)
 
 

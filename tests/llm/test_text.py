@@ -172,6 +172,18 @@ def test_long_comments_are_not_the_article():
     assert text == f"Head\n\n{LONG.strip()}"
 
 
+def test_an_article_without_its_own_element_is_whole():
+    links = "<div><a href='a'>One</a> <a href='b'>Two</a></div>"
+    long = LONG.strip()
+    sections = f"<section><h2>First</h2>{f'<p>{LONG}</p>' * 6}</section><section><h2>Second</h2><p>{LONG}</p><p>End.</p></section>"
+    text = html_text.main_text(page(f"{links}<div><h1>Head</h1><p>{LONG}</p><div>{sections}</div></div>{links}"))
+    assert text.split("\n\n") == ["Head", long, "First", *[long] * 6, "Second", long, "End."]
+    items = [f"Item {i} of the list is a line of its own." for i in range(30)]
+    listed = f"<ul>{''.join(f'<li>{item}</li>' for item in items)}</ul>"
+    text = html_text.main_text(page(f"{links}<div><h2>Head</h2><p>{LONG}</p>{listed}<p>Last words.</p></div>{links}"))
+    assert text.split("\n\n") == ["Head", long, *items, "Last words."]
+
+
 def test_main_text_of_awkward_rows(awkward, no_rows):
     found = {r.id: r.n_chars for r in html_text.extract_main_text(awkward, "doc_id", "text").collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1, 5: 14, 6: 759_999, 7: 759_999, 8: 20_000}
