@@ -12,6 +12,7 @@ and the dictionaries would stop to matter.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +22,14 @@ from pyspark.sql import DataFrame
 
 from forecastle.llm.common import fit_logistic, labelled_sample, per_text, text_rows
 
-DICTIONARY_BYTES = 256_000
+DICTIONARY_BYTES = 1_000_000
+# A text's share of a dictionary is taken in slices of about this size or, if it is less, in one.
+SLICE_BYTES = 256
 BLOCK_BYTES = 1024
 LEVEL = 3
 MAX_LABELLED = 12_000
+# Multiples of the golden ratio spread evenly between whole numbers.
+GOLDEN = 0.6180339887498949
 
 
 @functools.lru_cache(maxsize=4)
@@ -34,10 +39,23 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False)
 
 
+def slices(data: bytes, share: int, shift: float) -> Iterator[bytes]:
+    """``share`` bytes of ``data`` in evenly spaced slices; ``shift`` (0 to 1) moves them along."""
+    if len(data) <= share:
+        yield data
+        return
+    n = max(1, share // SLICE_BYTES)
+    size, step = share // n, len(data) / n
+    for i in range(n):
+        start = int(i * step + shift * (step - size))
+        yield data[start : start + size]
+
+
 def build_dictionary(texts: list[str]) -> bytes:
-    """An even share of each text, up to the size of a dictionary."""
-    share = max(BLOCK_BYTES // 4, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"".join(text.encode()[:share] for text in texts)[:DICTIONARY_BYTES] or b" "
+    """An even share of every text, taken from all over it, up to the size of a dictionary."""
+    share = max(1, DICTIONARY_BYTES // max(1, len(texts)))
+    found = (part for i, text in enumerate(texts) for part in slices(text.encode(), share, i * GOLDEN % 1))
+    return b"".join(found)[:DICTIONARY_BYTES] or b" "
 
 
 @dataclass(frozen=True)
@@ -92,7 +110,11 @@ def train_quality(
     label_col: str = "quality",
     max_labelled: int = MAX_LABELLED,
 ) -> QualityModel:
-    """Fit on at most ``max_labelled`` rows of ``labels``, chosen by a hash of their id."""
+    """Fit on at most ``max_labelled`` rows of ``labels``, chosen by a hash of their id.
+
+    Each dictionary holds at most ``DICTIONARY_BYTES`` of the texts with its label: with more
+    texts, every one gives a smaller part.
+    """
     return fit_quality(labelled_sample(docs, labels, id_col, text_col, label_col, max_labelled))
 
 

@@ -243,6 +243,14 @@ def test_quality_of_held_out_text():
     assert right.mean() > 0.95
 
 
+def test_dictionaries_hold_a_part_of_every_text():
+    texts = [f"{i:04}" * 1000 for i in range(5000)]
+    assert all(text[:4] in quality.build_dictionary(texts).decode() for text in texts)
+    late = ["a" * 500_000 + "b" * 500_000 + "c" * 500_000] * 3
+    found = quality.build_dictionary(late)
+    assert len(found) <= quality.DICTIONARY_BYTES and min(found.count(x) for x in b"abc") > len(found) / 4
+
+
 def test_toxicity_of_held_out_text():
     """Made-up insults, one of them with changing endings, anywhere in made-up prose."""
     rng = random.Random(8)
