@@ -35,6 +35,17 @@ def test_csv_tree_aligns_columns_by_name_and_reports_skips(spark):
     assert reasons == {"empty.csv": "empty", "nothing.csv": "empty", "nosym.csv": "no RIC column"}
 
 
+def test_wide_csv_files_are_read(spark):
+    root = tempfile.mkdtemp(prefix="wide-")
+    others = [f"c{i}" for i in range(300)]
+    _write(f"{root}/wide.csv", f"k,{','.join(others)},v\na,{','.join('x' for _ in others)},1\n")
+    _write(f"{root}/narrow.csv", "v,k\n2,b\n")
+    rows, skipped = files.scan_csv_tree(spark, root, "k string, v int", required="k")
+    assert sorted((r.k, r.v) for r in rows.collect()) == [("a", 1), ("b", 2)] and skipped.count() == 0
+    rows = files.scan_csv_prefix(spark, f"{root}/", "k string, v int")
+    assert sorted((r.k, r.v) for r in rows.collect()) == [("a", 1), ("b", 2)]
+
+
 def test_folds_round_trip_in_both_formats(spark):
     df = spark.createDataFrame(
         [(1, "train", "A", "2024-01-01", 1.5), (1, "test", "A", "2024-01-02", 2.5), (2, "train", "B", "2024-01-01", 3.5)],
