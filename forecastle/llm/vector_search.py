@@ -79,6 +79,17 @@ def to_matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.int64)
 
 
+def in_blocks(df: DataFrame, per_block: int, id_col: str, vector_col: str) -> tuple[DataFrame, int]:
+    """The usable rows as ``dims``, ``block``, ``id`` and ``vector``, and the number of blocks."""
+    rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
+    rows = stored(rows, "vector-search")
+    n_blocks = max(1, -(-rows.count() // per_block))
+    # Dealt by row number, so that rows which repeat an id and vector do not gather in one block.
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).cast("int")
+    return rows.select(F.size("vector").alias("dims"), block.alias("block"), "id", "vector"), n_blocks
+
+
 def nearest_by_inner_product(
     vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "vector"
 ) -> DataFrame:
@@ -91,16 +102,10 @@ def nearest_by_inner_product(
     count as different vectors. Further columns are ignored.
     """
 
-    def blocks(df: DataFrame, per_block: int, prefix: str) -> tuple[DataFrame, int]:
-        rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-        rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
-        rows = stored(rows, "vector-search")
-        n_blocks = max(1, -(-rows.count() // per_block))
-        block = F.pmod(F.xxhash64("id", "vector"), F.lit(n_blocks)).cast("int")
-        return rows.select(F.size("vector").alias("dims"), block.alias(f"{prefix}_block"), "id", "vector"), n_blocks
-
-    stored_vectors, n_vector_blocks = blocks(vectors, VECTORS_PER_BLOCK, "vector")
-    stored_queries, n_query_blocks = blocks(queries, QUERIES_PER_BLOCK, "query")
+    stored_vectors, n_vector_blocks = in_blocks(vectors, VECTORS_PER_BLOCK, id_col, vector_col)
+    stored_queries, n_query_blocks = in_blocks(queries, QUERIES_PER_BLOCK, id_col, vector_col)
+    stored_vectors = stored_vectors.withColumnRenamed("block", "vector_block")
+    stored_queries = stored_queries.withColumnRenamed("block", "query_block")
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -39,6 +39,13 @@ def test_search_equals_full_comparison(spark, monkeypatch, low, high, k):
     assert sorted((r.query_id, r.rank, r.id, r.score) for r in found) == expected(rows, k)
 
 
+def test_repeated_vectors_spread_over_the_blocks(spark):
+    vectors = spark.range(4000).selectExpr("1L AS vec_id", "array(1L, 2L) AS vector")
+    rows, n_blocks = vector_search.in_blocks(vectors, 500, "vec_id", "vector")
+    sizes = [r["count"] for r in rows.groupBy("block").count().collect()]
+    assert n_blocks == len(sizes) == 8 and max(sizes) < 750
+
+
 def test_search_without_rows(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest_by_inner_product(nothing, nothing, 5).count() == 0
