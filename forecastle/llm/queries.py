@@ -1,7 +1,7 @@
 """The text operators applied to the tables under a root folder.
 
 Tables: ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url, html). Tokenizer files are looked up in the
+(vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (text). Tokenizer files are looked up in the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastle.llm import bpe, exact_dedup, html_text, line_dedup, packing, quality, simhash, toxicity, url_filter
-from forecastle.llm import vector_search
+from forecastle.llm import bpe, exact_dedup, html_text, importance_sampling, line_dedup, packing, quality, secret_scan
+from forecastle.llm import simhash, toxicity, url_filter, vector_search
 from forecastle.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -109,3 +109,29 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, root, "documents"), words_per_shingle=3, max_bits=2)
     hexadecimal = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select(F.col("id").alias("doc_id"), hexadecimal.alias("fingerprint"), "component_id")
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens, with counts and a checksum of those of known form."""
+    found = secret_scan.scan_secrets(read_table(spark, root, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != "entropy")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[count(rule.kind) for rule in secret_scan.RULES],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The twentieth of the documents whose word sequences are most like the benchmark's, with chance."""
+    docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    drawn = importance_sampling.resample(docs, benchmark, percent=5, least_words=20, seed=42)
+    return drawn.withColumnRenamed("id", "doc_id")
