@@ -13,17 +13,22 @@ with the vocabulary and not with its square.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastle.llm.common import stored
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Latin-1 holds all letters from A to ÿ in one byte each. A to Z are lowered, and every other
+# character parts words.
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
+# Distinct words that a task counts before it hands them on.
+COUNTED_WORDS = 500_000
 # Words of a block that one task compares, and the words that are followed at once.
 BLOCK_WORDS = 4096
 QUERIES = 512
@@ -43,9 +48,7 @@ def spelling_variants(
     A null text has no words, an empty table gives an empty result, and repeated rows count
     each time. Further columns are ignored.
     """
-    words = F.explode(F.regexp_extract_all(F.translate(text_col, UPPER, LOWER), F.lit(LETTERS), F.lit(0)))
-    counted = docs.select(words.alias("word")).where(F.length("word") >= least_chars).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    vocabulary = stored(counted.where(F.col("n") >= least_count), "spelling")
+    vocabulary = stored(count_words(docs, text_col, least_chars).where(F.col("n") >= least_count), "spelling")
 
     pairs = near_words(vocabulary.select("word"))
     # The smallest of (-n, word) is the most frequent, then the first in code point order.
@@ -69,6 +72,31 @@ def spelling_variants(
     return forms.join(roots(forms), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
+def letter_runs(text: str) -> list[bytes]:
+    """The words of ``text`` in Latin-1: maximal runs of the letters A to ÿ, with A to Z lowered."""
+    return text.encode("latin-1", "replace").translate(WORD_BYTES).split()
+
+
+def count_words(docs: DataFrame, text_col: str, least_chars: int) -> DataFrame:
+    """``word`` and ``n`` for all words of at least ``least_chars`` characters."""
+
+    def as_rows(counts: Counter) -> pa.RecordBatch:
+        words = pa.array([w.decode("latin-1") for w in counts], pa.string())
+        return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                counts.update([w for w in letter_runs(text or "") if len(w) >= least_chars])
+                if len(counts) > COUNTED_WORDS:
+                    yield as_rows(counts)
+                    counts = Counter()
+        yield as_rows(counts)
+
+    return docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def roots(forms: DataFrame) -> DataFrame:
     """``word`` and ``root`` for every word with a form.
 
