@@ -6,19 +6,10 @@ a blend has one row for each model it is made of.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastle.operators import kernels
-
-# As for the searched models, the code travels to the Python workers by value.
-cloudpickle.register_pickle_by_value(kernels)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from forecastle.operators import states
 
 COLUMNS = ["fold", "model", "member", "weight", "item_id", "origin_date", "sigma", "params"]
 
@@ -45,31 +36,5 @@ def forecast_from_fits(fits: DataFrame, panel: DataFrame, horizon: int = 30) ->
     ``panel`` without estimating anything again. ``mean`` is NULL for items without a stored
     fit or without any price.
     """
-
-    def predict(own: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
-        if series.empty:
-            return pd.DataFrame({"item_id": [], "step": [], "timestamp": [], "mean": []})
-        series = series.sort_values("timestamp")
-        y = series["target"].to_numpy(dtype=float)
-        dates = pd.to_datetime(series["timestamp"].iat[-1]) + pd.to_timedelta(np.arange(1, horizon + 1), unit="D")
-        mean = np.full(horizon, np.nan)
-        if len(own) and not np.isnan(y).any():
-            weekdays = (dates.dayofweek.to_numpy() + 1) % 7 + 1
-            paths = [
-                row.weight * kernels.path_from_parameters(row.member, dict(row.params or {}), y, weekdays)
-                for row in own.itertuples()
-            ]
-            mean = np.sum(paths, axis=0)
-        return pd.DataFrame(
-            {
-                "item_id": series["item_id"].iat[0],
-                "step": np.arange(1, horizon + 1),
-                "timestamp": dates.date,
-                "mean": [None if np.isnan(m) else m for m in mean],
-            }
-        )
-
-    series = panel.select("item_id", "timestamp", "target").groupBy("item_id")
-    return fits.groupBy("item_id").cogroup(series).applyInPandas(
-        predict, "item_id string, step int, timestamp date, mean double"
-    )
+    ends = states.end_states(fits, panel)
+    return states.forecast_from_states(ends, states.rows_since(panel, ends), horizon).select("item_id", "step", "timestamp", "mean")

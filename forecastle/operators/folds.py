@@ -80,6 +80,20 @@ def step_folds(panel: DataFrame, n_folds: int = 5, horizon: int = 30) -> DataFra
     )
 
 
+def step_origins(n_folds: int, horizon: int, from_fold: int = 1) -> Column:
+    """The grid position of the newest training row of each step fold, from ``from_fold`` on."""
+    newest = F.col("pos") + F.col("position_from_end") - 1
+    return F.array(*[newest - k * horizon for k in range(from_fold, n_folds + 1)])
+
+
+def calendar_origins(end: str, n_folds: int, days: int, held: int) -> Column:
+    """The same for calendar folds, followed by the origins of their validation splits, which
+    leave out the newest ``held`` training rows. -1 stands for a split without training rows."""
+    cuts = [business_day_index(F.date_sub(F.lit(end).cast("date"), k * days)) - 1 for k in range(1, n_folds + 1)]
+    newest = [F.least(F.col("last_pos"), cut) for cut in cuts]
+    return F.array(*[F.when(o >= F.col("first_pos"), o).otherwise(-1) for o in (*newest, *[o - held for o in newest])])
+
+
 def holdout_tail(train: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
     """Validation split inside each fold's training rows: the last ``horizon`` rows per item
     become actuals, the rest the fitting rows. Items with at most ``horizon`` training rows

@@ -25,18 +25,15 @@ def ets_grid() -> np.ndarray:
     return np.array([(a, b, g) for a in ETS_ALPHAS for b in ETS_BETAS for g in ETS_GAMMAS], dtype=float)
 
 
-def ets_search(
-    y: np.ndarray, origins: list[int], horizon: int, season: int, grid: np.ndarray | None = None
-) -> list[dict]:
+def ets_search(y: np.ndarray, origins: list[int], horizon: int, season: int) -> list[dict]:
     """Additive Holt-Winters in error-correction form, all grid points at once.
 
     ``yhat[t] = l + b + s[t-m]``, ``e = y[t] - yhat``, ``l <- l + b + a*e``,
     ``b <- b + a*beta*e``, ``s[t] <- s[t-m] + gamma*e``; start ``l = y[0]``, ``b = 0``,
     ``s = 0``. For each origin, the grid point with the least squared one-step error up to
-    the origin is kept; its forecast is ``l + h*b + s[T + h - m*ceil(h/m)]``. With a ``grid``
-    of one point, its parameters are applied as they are.
+    the origin is kept; its forecast is ``l + h*b + s[T + h - m*ceil(h/m)]``.
     """
-    grid = ets_grid() if grid is None else grid
+    grid = ets_grid()
     alpha, beta, gamma = grid[:, 0], grid[:, 1], grid[:, 2]
     n = len(y)
     out = []
@@ -124,17 +121,10 @@ def arima_path(y: np.ndarray, phi: float, theta: float, horizon: int) -> tuple[n
     return y[-1] + np.cumsum(zf), sigma
 
 
-def smoothed_level(y: np.ndarray, alpha: float) -> float:
-    level = y[0]
-    for value in y[1:]:
-        level += alpha * (value - level)
-    return float(level)
-
-
-def regressor_path(y: np.ndarray, weekdays: np.ndarray, coef: dict[str, float]) -> np.ndarray:
+def regressor_path(y: np.ndarray, weekdays: np.ndarray, coef: dict[str, float], origin: int) -> np.ndarray:
     """The shared regressor's forecast from the newest row, with given coefficients.
 
-    ``weekdays`` has each target date's ``dayofweek`` (1 = Sunday). A return that the series
+    ``weekdays`` has each target date's ``dayofweek`` (1 = Sunday), ``origin`` that of the newest row. A return that the series
     is too short for counts as zero, and larger ones count as ``LARGEST_CHANGE``.
     """
     change = [y[-1] / y[-1 - k] - 1 if len(y) > k and y[-1 - k] != 0 else 0.0 for k in (1, 7, 30)]
@@ -144,28 +134,5 @@ def regressor_path(y: np.ndarray, weekdays: np.ndarray, coef: dict[str, float])
     relative = coef["one"] + coef["r1"] * r1 + coef["r7"] * r7 + coef["r30"] * r30
     relative = relative + hs * (coef["h"] + coef["h_r7"] * r7 + coef["h_r30"] * r30)
     relative = relative + np.array([coef[f"d{d - 1}"] if d >= 2 else 0.0 for d in weekdays])
-    origin = (weekdays[0] - 2) % 7 + 1
     return y[-1] * (1 + relative + (coef[f"o{origin - 1}"] if origin >= 2 else 0.0))
 
-
-def path_from_parameters(
-    model: str, params: dict[str, float], y: np.ndarray, weekdays: np.ndarray, season: int = 7, alpha: float = 0.5
-) -> np.ndarray:
-    """A candidate's forecast from the end of ``y`` with parameters estimated earlier."""
-    horizon = len(weekdays)
-    flat = np.ones(horizon)
-    if model == "SeasonalNaive" and len(y) >= season:
-        return np.resize(y[-season:], horizon)
-    if model == "SES":
-        return smoothed_level(y, alpha) * flat
-    if model == "Theta":
-        drift = np.arange(horizon) + (1 - (1 - alpha) ** len(y)) / alpha
-        return smoothed_level(y, alpha) + params["slope"] / 2 * drift
-    if model == "ETS":
-        grid = np.array([[params["alpha"], params["beta"], params["gamma"]]])
-        return np.array(ets_search(y, [len(y) - 1], horizon, season, grid)[0]["mean"])
-    if model == "ARIMA" and len(y) > 2 and params.get("phi") is not None:
-        return arima_path(y, params["phi"], params["theta"], horizon)[0]
-    if model == "DirectTabular":
-        return regressor_path(y, weekdays, params)
-    return y[-1] * flat

@@ -63,6 +63,11 @@ def artifact_uri(root: str, group: str, version: int) -> str:
     return f"{root.rstrip('/')}/{group}/{version}/model"
 
 
+def states_uri(model_uri: str) -> str:
+    """Where the champion's state at the end of its training lies, beside its version's fits."""
+    return f"{model_uri.rstrip('/').rsplit('/', 1)[0]}/states"
+
+
 def path_safe(model: Column) -> Column:
     """Model names as folder names: every '/' becomes ' trial'."""
     return F.replace(model, F.lit("/"), F.lit(" trial"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastle.functions import nan_to_null
-from forecastle.operators import kernels
+from forecastle.operators import folds, kernels
 from forecastle.operators.kernels import arima_111, ets_search
 from forecastle.operators.models import grid_date
 
@@ -34,9 +34,10 @@ ARIMA_SCHEMA = (
 )
 
 
-def _origins(n: int, n_folds: int, horizon: int, from_fold: int = 1) -> dict[int, int]:
-    """Fold -> index of its newest training row (step folds)."""
-    return {k: n - 1 - k * horizon for k in range(from_fold, n_folds + 1) if n - k * horizon >= 1}
+def _origins(series: pd.DataFrame, from_fold: int) -> dict[int, int]:
+    """Fold -> index of its newest training row, for folds that have one."""
+    first = series["pos"].iat[0]
+    return {from_fold + i: int(o - first) for i, o in enumerate(series["origins"].iat[0]) if o >= first}
 
 
 def _clean(out: DataFrame, calendar: str) -> DataFrame:
@@ -46,8 +47,11 @@ def _clean(out: DataFrame, calendar: str) -> DataFrame:
     return out.withColumn("timestamp", grid_date(F.col("origin_pos") + F.col("step"), calendar))
 
 
-def _by_item(panel: DataFrame) -> DataFrame:
-    return panel.select("item_id", "pos", "target")
+def _by_item(panel: DataFrame, n_folds: int, horizon: int, from_fold: int) -> DataFrame:
+    """Series with the fold origins, by default those of step folds. Only first rows carry them."""
+    origins = F.col("origins") if "origins" in panel.columns else folds.step_origins(n_folds, horizon, from_fold)
+    first = F.col("pos") == F.col("first_pos") if "first_pos" in panel.columns else F.col("position_from_end") == F.col("series_rows")
+    return panel.select("item_id", "pos", "target", F.when(first, origins).alias("origins"))
 
 
 def forecast_ets_search(
@@ -59,13 +63,14 @@ def forecast_ets_search(
     from_fold: int = 1,
 ) -> DataFrame:
     """Additive exponential smoothing with searched level, trend and season weights, fitted
-    per fold on its training prefix and forecast ``horizon`` steps from the fold origin."""
+    per fold on its training prefix and forecast ``horizon`` steps from the fold origin. A column
+    ``origins`` of ``panel`` replaces the origins of step folds."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos")
         y = pdf["target"].to_numpy(dtype=float)
         pos = pdf["pos"].to_numpy()
-        origins = _origins(len(y), n_folds, horizon, from_fold)
+        origins = _origins(pdf, from_fold)
         rows = []
         fits = ets_search(y, list(origins.values()), horizon, season)
         for (fold, o), f in zip(origins.items(), fits, strict=True):
@@ -74,7 +79,7 @@ def forecast_ets_search(
                              f["alpha"], f["beta"], f["gamma"]))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in SEARCH_SCHEMA.split(", ")])
 
-    out = _by_item(panel).groupBy("item_id").applyInPandas(fit, SEARCH_SCHEMA)
+    out = _by_item(panel, n_folds, horizon, from_fold).groupBy("item_id").applyInPandas(fit, SEARCH_SCHEMA)
     return _clean(out, calendar)
 
 
@@ -85,21 +90,22 @@ def forecast_arima(
     calendar: str = "daily",
     from_fold: int = 1,
 ) -> DataFrame:
-    """ARIMA(1,1,1) per fold and item by least squares, forecast ``horizon`` steps ahead."""
+    """ARIMA(1,1,1) per fold and item by least squares, forecast ``horizon`` steps ahead. Origins
+    as for exponential smoothing."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos")
         y = pdf["target"].to_numpy(dtype=float)
         pos = pdf["pos"].to_numpy()
         rows = []
-        for fold, o in _origins(len(y), n_folds, horizon, from_fold).items():
+        for fold, o in _origins(pdf, from_fold).items():
             f = arima_111(y[: o + 1], horizon)
             for step in range(1, horizon + 1):
                 rows.append((fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"],
                              f["phi"], f["theta"]))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in ARIMA_SCHEMA.split(", ")])
 
-    out = _by_item(panel).groupBy("item_id").applyInPandas(fit, ARIMA_SCHEMA)
+    out = _by_item(panel, n_folds, horizon, from_fold).groupBy("item_id").applyInPandas(fit, ARIMA_SCHEMA)
     return _clean(out, calendar)
 
 

@@ -68,11 +68,11 @@ def top_model_per_fold(board: DataFrame, group: tuple[str, ...] = ("train_run_id
 
 def model_report(ranked: DataFrame, threshold: float) -> DataFrame:
     """Per run and model, over its passing rows (``score_val`` a number strictly above the
-    threshold): folds passed, mean and population deviation of the passing scores, and the
+    threshold): distinct folds passed, mean and population deviation of the passing scores, and the
     first place it was met (lowest fold, then rank)."""
     passing = ranked.where(valid_score("score_val") & (F.col("score_val") > threshold))
     return passing.groupBy("train_run_id", "model").agg(
-        F.count(F.lit(1)).alias("folds_passed"),
+        F.countDistinct("fold").alias("folds_passed"),
         F.avg("score_val").alias("mean_score"),
         F.stddev_pop("score_val").alias("std_score"),
         F.min(F.struct("fold", "rank")).alias("first_met"),

@@ -42,8 +42,8 @@ def _item_window(order_col: str = "bar_date") -> Window:
     return Window.partitionBy("item_id").orderBy(order_col)
 
 
-def _ignore_nulls(fn: str, col: str, order_col: str = "bar_date") -> Column:
-    return F.expr(f"{fn}({col}) IGNORE NULLS OVER (PARTITION BY item_id ORDER BY {order_col})")
+def _ignore_nulls(fn: str, col: str, order_col: str = "bar_date", keys: str = "item_id") -> Column:
+    return F.expr(f"{fn}({col}) IGNORE NULLS OVER (PARTITION BY {keys} ORDER BY {order_col})")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -146,6 +146,7 @@ def business_grid(
     clip_negative: bool = True,
     fill_from: str | None = "close",
     keep_empty: bool = False,
+    parts: Column | None = None,
 ) -> DataFrame:
     """Monday-to-Friday grid per item from its first to its last bar date, filled.
 
@@ -158,10 +159,17 @@ def business_grid(
     kept value ``<c>_raw`` and the filled value ``<c>``. ``pos`` counts weekdays, so it is
     consecutive along the grid. With ``keep_empty``, a bar whose block has no weekday yields
     one row with NULL ``ds`` (for reports over items that only have weekend bars).
+
+    ``parts`` lists, per bar, the parts of the series that it belongs to. Each part then gets a
+    grid of its own from its own bars alone, and the output names it in the column ``part``.
     """
-    w = _item_window()
-    whole = Window.partitionBy("item_id")
-    b = by_item(bars).withColumn("_pos", business_day_index("bar_date")).withColumn(
+    keys = ["item_id"] if parts is None else ["item_id", "part"]
+    whole = Window.partitionBy(*keys)
+    w = whole.orderBy("bar_date")
+    b = by_item(bars)
+    if parts is not None:
+        b = b.select("*", F.explode(parts).alias("part"))
+    b = b.withColumn("_pos", business_day_index("bar_date")).withColumn(
         "_wd", is_weekday("bar_date")
     )
     for c in columns:
@@ -174,10 +182,10 @@ def business_grid(
         )
     neighbours = []
     for c in columns:
-        neighbours.append(F.coalesce(F.col(f"_obs_{c}"), _ignore_nulls("lag", f"_obs_{c}")).alias(f"_prev_{c}"))
-        neighbours.append(_ignore_nulls("lead", f"_obs_{c}").alias(f"_next_{c}"))
+        neighbours.append(F.coalesce(F.col(f"_obs_{c}"), _ignore_nulls("lag", f"_obs_{c}", keys=", ".join(keys))).alias(f"_prev_{c}"))
+        neighbours.append(_ignore_nulls("lead", f"_obs_{c}", keys=", ".join(keys)).alias(f"_next_{c}"))
     b = b.select(
-        "item_id",
+        *keys,
         "bar_date",
         *columns,
         F.lead("bar_date").over(w).alias("_next_date"),
@@ -197,7 +205,7 @@ def business_grid(
     i = business_day_index("ds")
     observed = F.col("ds") == F.col("bar_date")
     out = [
-        "item_id",
+        *keys,
         "ds",
         i.alias("pos"),
         F.coalesce(observed, F.lit(False)).alias("observed"),

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecastle.operators import candidates, clean, ensemble, evaluate, fits, folds, models, registry, searched
-from forecastle.operators import global_model, selection, series
+from forecastle.operators import global_model, selection, series, states
 from forecastle.operators.items import resolve_items
 from forecastle.operators.joins import bounded_broadcast
 from forecastle.plans.panels import CALENDAR_END, HORIZON, N_FOLDS, daily_panel_of
@@ -28,6 +29,8 @@ RELEASE_GROUP = "kpoc3-forecast"
 # A 30-day test window of the business calendar has at most 22 weekdays.
 BUSINESS_HORIZON = 22
 BUSINESS_SEASON = 5
+BUSINESS_PRESET = "medium_quality"
+FOLD_DAYS = 30
 
 
 def _persisted_panel(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -103,20 +106,30 @@ def leaderboard(val: DataFrame, test: DataFrame, val_actuals: DataFrame, actuals
 
 @dataclass
 class Backtest:
-    """A backtest's tables. ``forecasts`` and ``fits`` hold the candidates and their blend."""
+    """A backtest's tables. ``forecasts`` and ``fits`` hold the candidates and their blend,
+    ``newest_train`` the newest fold's training rows (``item_id, timestamp, target``)."""
 
     leaderboard: DataFrame
     forecasts: DataFrame
     fits: DataFrame
     actuals: DataFrame
+    newest_train: DataFrame
+    calendar: str
 
 
 def backtest(panel: DataFrame, names, out_dir: str) -> Backtest:
     """Forecast every fold with every candidate and the blend; write forecasts and the leaderboard."""
-    spark = panel.sparkSession
     fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
     val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON)
-    val_act, act = _val_actuals(fold_rows), _actuals(fold_rows)
+    newest_train = panel.where(F.col("position_from_end") > HORIZON).select("item_id", "timestamp", "target")
+    return _scored(val, test, _val_actuals(fold_rows), _actuals(fold_rows), names, out_dir, newest_train, "daily")
+
+
+def _scored(
+    val: DataFrame, test: DataFrame, val_act: DataFrame, act: DataFrame, names, out_dir: str, newest_train: DataFrame, calendar: str
+) -> Backtest:
+    """Blend the candidates, score all of them and write the leaderboard."""
+    spark = val.sparkSession
     weights = ensemble.greedy_weights(val, val_act, names, scratch=f"{out_dir}/validation_pairs")
     blend_val = ensemble.blend(val, weights).withColumn("model", F.lit(candidates.ENSEMBLE))
     blend_test = ensemble.blend(test, weights).withColumn("model", F.lit(candidates.ENSEMBLE))
@@ -130,6 +143,8 @@ def backtest(panel: DataFrame, names, out_dir: str) -> Backtest:
         forecasts,
         fitted.unionByName(fits.blended_fits(fitted, weights, candidates.ENSEMBLE)),
         act,
+        newest_train,
+        calendar,
     )
 
 
@@ -155,40 +170,70 @@ def champion_backtest(spark: SparkSession, root: str, request: str | None = None
     )
 
 
-def business_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """The top baseline's forecast of each calendar fold beside the actual closes of its test
-    window, on the business-day recipe's unscaled rows."""
-    out_dir = new_work_dir(spark, "business_backtest")
+def business_history(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The business-day recipe's unscaled grid before the last fold's end, written once.
+
+    ``close`` is the filled close. ``target`` is what models see: gaps that interpolation leaves
+    repeat the last known close, which looks back only. ``start`` is the first known position."""
     allowed = clean.allowed_symbols(tables.symbols(spark, root))
     bars = series.business_bars(tables.price_bars(spark, root), allowed, BUSINESS_START)
     grid = series.business_grid(bars, reach=20, clip_negative=True, fill_from="close")
-    # Models see the last known close in gaps that interpolation leaves; that looks back only.
     item = Window.partitionBy("item_id")
     known = F.last("close", ignorenulls=True).over(item.orderBy("pos"))
     first_known = F.min(F.when(F.col("close").isNotNull(), F.col("pos"))).over(item)
-    grid = grid.select("item_id", "ds", "pos", "first_pos", "last_pos", "close", known.alias("known"), first_known.alias("start"))
-    grid.write.parquet(f"{out_dir}/grid")
-    rows = folds.calendar_folds(spark.read.parquet(f"{out_dir}/grid"), CALENDAR_END, N_FOLDS)
-    rows = rows.withColumnRenamed("ds", "timestamp")
-    train = rows.where((F.col("role") == "train") & (F.col("pos") >= F.col("start"))).withColumns(
-        {"target": F.col("known"), "n_train": F.col("origin_pos") - F.col("start") + 1}
+    grid = grid.select("item_id", "ds", "pos", "first_pos", "last_pos", "close", known.alias("target"), first_known.alias("start"))
+    grid.where(F.col("ds") < F.lit(CALENDAR_END).cast("date")).write.parquet(f"{out_dir}/grid")
+    return spark.read.parquet(f"{out_dir}/grid")
+
+
+def business_run(grid: DataFrame, names, out_dir: str) -> Backtest:
+    """Train every candidate on every calendar fold of ``business_history`` and score them."""
+    known = grid.where(F.col("pos") >= F.col("start")).withColumn("first_pos", F.col("start"))
+    val, test = candidates.calendar_validation_and_test(
+        known.drop("close", "start"), names, f"{out_dir}/forecasts", CALENDAR_END, BUSINESS_HORIZON, N_FOLDS, FOLD_DAYS, BUSINESS_SEASON
+    )
+    train = folds.calendar_folds(known, CALENDAR_END, N_FOLDS, FOLD_DAYS).where(F.col("role") == "train")
+    _, held = folds.holdout_tail(train, BUSINESS_HORIZON)
+    tested = folds.calendar_folds(grid, CALENDAR_END, N_FOLDS, FOLD_DAYS).where(F.col("role") == "test")
+    held, actuals = (
+        rows.select("fold", "item_id", F.col("ds").alias("timestamp"), F.col("close").alias("target")) for rows in (held, tested)
     )
-    fit, held = folds.holdout_tail(train, BUSINESS_HORIZON)
-
-    def forecast(df: DataFrame, split: str) -> DataFrame:
-        made = models.forecast_baselines(df, BUSINESS_HORIZON, season=BUSINESS_SEASON, calendar="business")
-        made.drop("params").write.parquet(f"{out_dir}/{split}")
-        return spark.read.parquet(f"{out_dir}/{split}")
-
-    validation, test = forecast(fit, "validation"), forecast(train, "test")
-    held = held.select("fold", "item_id", "timestamp", F.col("close").alias("target"))
-    actuals = rows.where(F.col("role") == "test").select("fold", "item_id", "timestamp", F.col("close").alias("target"))
-    leaderboard(validation, test, held, actuals).write.parquet(f"{out_dir}/leaderboard")
-    return beside_actuals(actuals, test, spark.read.parquet(f"{out_dir}/leaderboard")).select(
+    newest_train = train.where(F.col("fold") == 1).select("item_id", F.col("ds").alias("timestamp"), "target")
+    return _scored(val, test, held, actuals, names, out_dir, newest_train, "business")
+
+
+def business_backtest(spark: SparkSession, root: str, preset: str = BUSINESS_PRESET) -> DataFrame:
+    """The top candidate's forecast of each calendar fold beside the actual closes of its test
+    window, on the business-day recipe's unscaled rows."""
+    out_dir = new_work_dir(spark, "business_backtest")
+    run = business_run(business_history(spark, root, out_dir), candidates.PRESETS[preset], out_dir)
+    return beside_actuals(run.actuals, run.forecasts, run.leaderboard).select(
         "fold", "item_id", F.col("timestamp").alias("ds"), F.col("target").alias("y"), "model", "mean"
     )
 
 
+def business_release(spark: SparkSession, root: str, group: str = RELEASE_GROUP, preset: str = BUSINESS_PRESET) -> DataFrame:
+    """Release the business-day recipe: backtest all candidates, register and approve the
+    champion, and forecast every series from its stored state, with its own quantile bands.
+
+    The forecast reaches as many weekdays ahead as the newest test window has. No rows come
+    back if the champion is rejected; its registry entry is written all the same."""
+    out_dir = new_work_dir(spark, "business_release")
+    grid = business_history(spark, root, out_dir)
+    run = business_run(grid, candidates.PRESETS[preset], out_dir)
+    register_backtest(run, f"{out_dir}/grid", out_dir, f"{out_dir}/model_registry", group, 1)
+    end = np.datetime64(CALENDAR_END)
+    weekdays = int(np.busday_count(end - FOLD_DAYS, end))
+    columns = ["item_id", "step", "ds", "model", "mean", *models.NORMAL_QUANTILES]
+    if not registry.approve(spark, f"{out_dir}/model_registry", group, 1, APPROVED_AT):
+        kinds = {"item_id": "string", "step": "int", "ds": "date", "model": "string"}
+        return spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'double')}" for c in columns))
+    history = grid.select("item_id", F.col("ds").alias("timestamp"), "target")
+    forecast = registered_forecast(spark, f"{out_dir}/model_registry", group, weekdays, history, calendar="business")
+    forecast.withColumnRenamed("timestamp", "ds").select(*columns).write.parquet(f"{out_dir}/published")
+    return spark.read.parquet(f"{out_dir}/published")
+
+
 def candidate_leaderboard(spark: SparkSession, root: str, presets=tuple(candidates.PRESETS)) -> DataFrame:
     """Per preset and fold: validation and test score of each of the preset's candidates and
     of its blend, ranked best first, without choosing or registering anything. Every
@@ -230,7 +275,7 @@ def register_backtest(
     run: Backtest, panel_path: str, out_dir: str, registry_path: str, group: str, version: int,
     threshold: float = THRESHOLD, algorithm: str = "forecastle",
 ) -> DataFrame:
-    """Choose and gate the run's champion, store its fits and append one registry row.
+    """Choose and gate the run's champion, store all fits and its end state, and append one registry row.
 
     The fits are written where the row's ``model_uri`` points, and its ``train_data`` tag names
     the history. A rejected run gets a row too. Returns the ranked leaderboard."""
@@ -247,7 +292,12 @@ def register_backtest(
         spark.read.parquet(f"{out_dir}/decision"), RUN_AT, algorithm, out_dir,
         train_data=panel_path, test_data=f"{out_dir}/kept_backtest",
     )
-    run.fits.write.partitionBy("fold", "model").parquet(registry.artifact_uri(out_dir, group, version))
+    model_uri = registry.artifact_uri(out_dir, group, version)
+    run.fits.write.partitionBy("fold", "model").parquet(model_uri)
+    (decision,) = spark.read.parquet(f"{out_dir}/decision").collect()
+    champion = spark.read.parquet(model_uri).where((F.col("fold") == 1) & (F.col("model") == decision.champion))
+    ends = states.end_states(champion, run.newest_train, run.calendar)
+    ends.withColumn("model", F.lit(decision.champion)).write.parquet(registry.states_uri(model_uri))
     entries.write.mode("append").parquet(registry_path)
     return selection.rank_leaderboard(runs)
 
@@ -273,19 +323,66 @@ def backtest_and_select(
     return ranked.select("fold", "model", "score_val", "score_test", "rank")
 
 
-def forecast_from_registry(spark: SparkSession, registry_path: str, group: str, horizon: int = HORIZON) -> DataFrame:
-    """Forecast every series of the history that the group's latest approved entry names, with
-    the newest fold's stored fit. Nothing is fitted. Raises when nothing is approved."""
+def registered_forecast(
+    spark: SparkSession, registry_path: str, group: str, horizon: int = HORIZON, history: DataFrame | None = None,
+    items: DataFrame | None = None, calendar: str = "daily",
+) -> DataFrame:
+    """Forecast with the state stored by the group's latest approved entry. Nothing is fitted.
+
+    ``history`` (``item_id, timestamp, target``) may hold newer prices than the training did, and
+    of it only rows after the stored state are used; by default it is the history that the entry
+    names. ``items`` limits the forecast to its ``item_id``. Returns ``item_id, issued_on, step,
+    timestamp, mean``, bands, ``version`` and ``model``. Raises when nothing is approved."""
     approved = registry.approved_versions(spark.read.parquet(registry_path)).where(F.col("model_group") == group).first()
     if approved is None:
         raise ValueError(f"model group {group!r} has no approved version")
-    champion = approved.tags["champion_model"]
-    fitted = spark.read.parquet(approved.model_uri).where((F.col("fold") == 1) & (F.col("model") == champion))
-    history = spark.read.parquet(approved.tags["train_data"])
-    forecast = fits.forecast_from_fits(fitted.withColumnRenamed("model", "champion"), history, horizon)
-    return forecast.select(
-        "item_id", "step", "timestamp", F.lit(approved.version).cast("long").alias("version"),
-        F.lit(champion).alias("model"), "mean",
+    stored = spark.read.parquet(registry.states_uri(approved.model_uri))
+    history = spark.read.parquet(approved.tags["train_data"]) if history is None else history
+    if items is not None:
+        stored, history = (df.join(items, "item_id", "left_semi") for df in (stored, history))
+    forecast = states.forecast_from_states(stored, states.rows_since(history, stored), horizon, calendar)
+    return forecast.withColumns(
+        {"version": F.lit(approved.version).cast("long"), "model": F.lit(approved.tags["champion_model"])}
+    )
+
+
+def forecast_from_registry(
+    spark: SparkSession, registry_path: str, group: str, horizon: int = HORIZON, history: DataFrame | None = None,
+    items: DataFrame | None = None,
+) -> DataFrame:
+    """``registered_forecast`` on the daily grid, without bands."""
+    forecast = registered_forecast(spark, registry_path, group, horizon, history, items)
+    return forecast.select("item_id", "step", "timestamp", "version", "model", "mean")
+
+
+def reforecast_daily(spark: SparkSession, root: str, request: str | None = None, preset: str = BUSINESS_PRESET) -> DataFrame:
+    """Forecast every series again on each of its newest 30 days, as if the days came in one by
+    one after a release, and publish the newest forecast.
+
+    The champion's fit ends 30 rows before the newest one and is stored once. Each forecast goes
+    on from it with the prices up to its day. ``request`` names one item or a family to return."""
+    out_dir = new_work_dir(spark, "reforecast_daily")
+    panel = _persisted_panel(spark, root, out_dir)
+    register_backtest(
+        backtest(panel, candidates.PRESETS[preset], out_dir), f"{out_dir}/panel", out_dir, f"{out_dir}/model_registry", RELEASE_GROUP, 1
+    )
+    entry = spark.read.parquet(f"{out_dir}/model_registry").first()
+    stored = spark.read.parquet(registry.states_uri(entry.model_uri))
+    if request is not None:
+        items = requested_items(spark, root, request)
+        stored, panel = (df.join(items, "item_id", "left_semi") for df in (stored, panel))
+    days = panel.where(F.col("position_from_end") <= HORIZON)
+    states.forecast_from_states(stored, days, HORIZON, every_row=True).withColumn(
+        "model", F.lit(entry.tags["champion_model"])
+    ).write.parquet(f"{out_dir}/reforecasts")
+    forecasts = spark.read.parquet(f"{out_dir}/reforecasts")
+
+    newest = days.where(F.col("position_from_end") == 1).select("item_id", F.col("timestamp").alias("issued_on"))
+    published = forecasts.join(newest, ["item_id", "issued_on"], "left_semi").select("item_id", "step", "timestamp", "model", "mean")
+    published.write.options(**CSV_WRITE_OPTIONS).csv(f"{out_dir}/published")
+    publish_dataset(spark, f"{out_dir}/published", published.schema).write.parquet(f"{out_dir}/manifest")
+    return forecasts.join(panel.select("item_id", "timestamp", "target"), ["item_id", "timestamp"], "left").select(
+        "item_id", "issued_on", "step", "timestamp", "target", "model", "mean"
     )
 
 

@@ -232,3 +232,16 @@ def leak_free_daily_folds(spark: SparkSession, root: str) -> DataFrame:
         leak_free=True,
     )
     return out.folds
+
+
+def leak_free_business_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Business-day recipe whose fold parts are filled and scaled from each fold's own past, so no
+    test price reaches a training row; returns the written fold tables."""
+    from forecastle.plans.recipes import prepare_business
+    from forecastle.session import new_work_dir
+
+    out = prepare_business(
+        tables.price_bars(spark, root), tables.symbols(spark, root), new_work_dir(spark, "leak_free_business_folds"),
+        leak_free=True,
+    )
+    return out.folds

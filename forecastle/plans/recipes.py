@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecastle.functions import parse_bar_date
@@ -58,16 +58,33 @@ def prepare_business(
     days: int = 30,
     reach: int = 20,
     scale: bool = True,
+    leak_free: bool = False,
 ) -> PreparedFolds:
-    """The business-day recipe. Fold columns: ``fold, role, item_id, ds, open, high, low, y``."""
+    """The business-day recipe. Fold columns: ``fold, role, item_id, ds, open, high, low, y``.
+
+    By default gaps are filled and prices scaled over the whole series before folds are cut, as
+    the recipe always did, so test prices reach training rows. With ``leak_free`` each fold part
+    is filled from its own bars alone and scaled with the extremes of the fold's training rows;
+    the scaler table then has one row per fold, item and column.
+    """
     spark = raw.sparkSession
     allowed = clean.allowed_symbols(symbols)
     series.business_bars(raw, allowed, start, count_as="copies").write.mode("overwrite").parquet(
         f"{out_dir}/bars"
     )
     stage = spark.read.parquet(f"{out_dir}/bars")
-    grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close")
     cols = list(series.BUSINESS_COLUMNS)
+    names = {"open": "open", "high": "high", "low": "low", "close": "y"}
+    if leak_free:
+        _leak_free_grid(stage, end, n_folds, days, reach, scale).write.mode("overwrite").parquet(f"{out_dir}/grid")
+        grid = spark.read.parquet(f"{out_dir}/grid")
+        fold_rows = grid.select("fold", "role", "item_id", "ds", *[F.col(f"{c}_scaled").alias(n) for c, n in names.items()])
+        limits = [F.struct(F.lit(n).alias("column"), f"{c}_limits.data_min", f"{c}_limits.data_max") for c, n in names.items()]
+        per_fold = grid.where(F.col("role") == "train").groupBy("fold", "item_id")
+        scaler = per_fold.agg(F.first(F.array(*limits)).alias("limits")).select("fold", "item_id", F.inline("limits"))
+        return _written_business(stage, fold_rows, scaler, out_dir)
+
+    grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close")
     if scale:
         grid = series.minmax_scale(grid, cols, suffix="_scaled")
     else:
@@ -76,16 +93,49 @@ def prepare_business(
     grid.write.mode("overwrite").parquet(f"{out_dir}/grid")
     grid = spark.read.parquet(f"{out_dir}/grid")
 
-    names = {"open": "open", "high": "high", "low": "low", "close": "y"}
     fold_rows = folds.calendar_folds(grid, end, n_folds, days).select(
         "fold", "role", "item_id", "ds", *[F.col(f"{c}_scaled").alias(names[c]) for c in ("open", "high", "low", "close")]
     )
+    scaler = series.minmax_fit(grid.select("item_id", *[F.col(c).alias(names[c]) for c in cols]), list(names.values()))
+    return _written_business(stage, fold_rows, scaler, out_dir)
+
+
+def _leak_free_grid(stage: DataFrame, end: str, n_folds: int, days: int, reach: int, scale: bool) -> DataFrame:
+    """Every fold part's own grid: ``fold, role, item_id, ds`` and, per price column, its value
+    ``<c>_scaled`` and the extremes ``<c>_limits`` of the fold's training rows."""
+    date = F.col("bar_date")
+
+    def cut(k: int) -> Column:
+        return F.date_sub(F.lit(end).cast("date"), k * days)
+
+    def part(k: int, role: str, keep: Column) -> Column:
+        return F.when(keep, F.struct(F.lit(k).alias("fold"), F.lit(role).alias("role")))
+
+    parts = [
+        p
+        for k in range(1, n_folds + 1)
+        for p in (part(k, "train", date < cut(k)), part(k, "test", (date >= cut(k)) & (date < cut(k - 1))))
+    ]
+    grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close", parts=F.array_compact(F.array(*parts)))
+    grid = grid.select("item_id", "part.*", "ds", *series.BUSINESS_COLUMNS)
+    fold = Window.partitionBy("item_id", "fold")
+    for c in series.BUSINESS_COLUMNS:
+        trained = F.when(F.col("role") == "train", F.col(c))
+        low, high = F.min(trained).over(fold), F.max(trained).over(fold)
+        grid = grid.withColumn(f"{c}_limits", F.struct(low.alias("data_min"), high.alias("data_max")))
+    for c in series.BUSINESS_COLUMNS:
+        low, high = F.col(f"{c}_limits.data_min"), F.col(f"{c}_limits.data_max")
+        grid = grid.withColumn(f"{c}_scaled", (F.col(c) - low) / series.scale_range(low, high) if scale else F.col(c))
+    return grid
+
+
+def _written_business(stage: DataFrame, fold_rows: DataFrame, scaler: DataFrame, out_dir: str) -> PreparedFolds:
+    """Write the folds, the scaler and the row counts, and return them as read back."""
+    spark = stage.sparkSession
     write_folds(fold_rows, f"{out_dir}/folds")
     written = spark.read.parquet(f"{out_dir}/folds").select(
         F.col("fold").cast("int").alias("fold"), "role", "item_id", "ds", "open", "high", "low", "y"
     )
-
-    scaler = series.minmax_fit(grid.select("item_id", *[F.col(c).alias(names[c]) for c in cols]), list(names.values()))
     scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
     counts = _fold_counts(stage, written)
     counts.write.mode("overwrite").parquet(f"{out_dir}/row_counts")

@@ -501,7 +501,7 @@ FROM ranked WHERE fold = 1 AND rank = 1"""
 def _decisions(threshold: str, board: str = "lb") -> str:
     return f"""
 passing AS (SELECT * FROM ranked WHERE NOT (CAST(score_val AS VARCHAR) IN ('nan', '-nan')) AND score_val > {threshold}),
-report AS (SELECT train_run_id, model, count(*) AS folds_passed, avg(score_val) AS mean_score,
+report AS (SELECT train_run_id, model, count(DISTINCT fold) AS folds_passed, avg(score_val) AS mean_score,
                   stddev_pop(score_val) AS std_score, min(fold * 1000000 + rank) AS first_met
            FROM passing GROUP BY train_run_id, model),
 champ AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY train_run_id

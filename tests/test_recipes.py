@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
+import pytest
 from builders import bar, raw_bars, symbols
 from pyspark.sql import functions as F
 
+from forecastle.operators import series
 from forecastle.plans import recipes
 
 
@@ -89,3 +92,41 @@ def test_leak_free_folds_match_a_direct_recompute(spark):
             assert got[key] is None, key
         else:
             assert got[key] is not None and abs(got[key] - value) < 1e-9, key
+
+
+def test_leak_free_business_parts_are_filled_from_their_own_bars(spark):
+    """Each fold part equals the whole recipe's grid of a series that ends and starts with that part."""
+    end, start = dt.date(2024, 6, 1), dt.date(2024, 1, 1)
+    rng = random.Random(4)
+    rows = []
+    for item in ("A", "B"):
+        days = [i for i in range(150) if rng.random() < 0.5 and not 60 < i < 100]
+        rows += [
+            bar(item, (start + dt.timedelta(days=i)).isoformat(), rng.choice([None, -1.0, 5.0 + i]), rng.choice([None, 4.0 + i]), 9.0, 3.0)
+            for i in days
+        ]
+    rows.append(bar("new", "2024-05-20", 3.0))
+    syms = symbols(spark, [(i, None, True, False) for i in ("A", "B", "new")])
+    raw = raw_bars(spark, rows)
+    out = recipes.prepare_business(raw, syms, tempfile.mkdtemp(prefix="business-"), "2024-01-01", end.isoformat(), 3, leak_free=True)
+    got = {(r.fold, r.role, r.item_id, r.ds): (r.open, r.high, r.low, r.y) for r in out.folds.collect()}
+    limits = {(r.fold, r.item_id, r.column): (r.data_min, r.data_max) for r in out.scaler.collect()}
+
+    want = {}
+    bars = series.business_bars(raw, None, "2024-01-01")
+    for fold in (1, 2, 3):
+        cut, after = (end - dt.timedelta(days=30 * k) for k in (fold, fold - 1))
+        parts = {"train": bars.where(F.col("bar_date") < cut), "test": bars.where((F.col("bar_date") >= cut) & (F.col("bar_date") < after))}
+        for role, part in parts.items():
+            for r in series.business_grid(part).collect():
+                want[(fold, role, r.item_id, r.ds)] = (r.open, r.high, r.low, r.close)
+    assert got.keys() == want.keys()
+    for (fold, role, item, ds), values in want.items():
+        for i, column in enumerate(("open", "high", "low", "y")):
+            trained = [v[i] for k, v in want.items() if k[:3] == (fold, "train", item) and v[i] is not None]
+            scaled = None
+            if trained and values[i] is not None:
+                low, high = min(trained), max(trained)
+                assert limits[(fold, item, column)] == (low, high)
+                scaled = (values[i] - low) / ((high - low) or 1.0)
+            assert got[(fold, role, item, ds)][i] == (None if scaled is None else pytest.approx(scaled))

@@ -270,3 +270,15 @@ def test_one_pass_baselines_equal_single_models(spark):
     for name, df in single.items():
         for r in df.collect():
             assert math.isclose(together[(name, r.step)], r.mean, rel_tol=1e-12)
+
+
+def test_a_fold_with_two_rows_for_one_model_counts_once(spark):
+    """A model that passes every fold is released, also if one fold lists it twice."""
+    board = spark.createDataFrame(
+        [(1, "g", 1, "ETS", -0.1, None), (1, "g", 1, "ETS", -0.2, None), (1, "g", 2, "ETS", -0.1, None)],
+        "train_run_id long, model_group string, fold int, model string, score_val double, score_test double",
+    )
+    decisions, report = selection.validate_runs(board)
+    (row,) = decisions.collect()
+    assert (row.champion, row.folds_passed, row.n_folds, row.status) == ("ETS", 2, 2, "PendingManualApproval")
+    assert report.first().folds_passed == 2
