@@ -28,6 +28,7 @@ APPROVED_AT = "2026-12-31 01:00:00"
 RELEASE_GROUP = "kpoc3-forecast"
 # A 30-day test window of the business calendar has at most 22 weekdays.
 BUSINESS_HORIZON = 22
+SEASON = 7
 BUSINESS_SEASON = 5
 BUSINESS_PRESET = "medium_quality"
 FOLD_DAYS = 30
@@ -93,11 +94,13 @@ def fit_candidate_models(spark: SparkSession, root: str, preset: str = PRESET) -
     return spark.read.parquet(f"{out_dir}/fits").select("fold", "model", "item_id", "origin_date", "sigma", "params")
 
 
-def leaderboard(val: DataFrame, test: DataFrame, val_actuals: DataFrame, actuals: DataFrame) -> DataFrame:
+def leaderboard(
+    val: DataFrame, test: DataFrame, val_actuals: DataFrame, actuals: DataFrame, metric: str = "MAPE"
+) -> DataFrame:
     """Per fold and model: score_val on validation rows and score_test on the horizon."""
     def scores(fc: DataFrame, act: DataFrame, name: str) -> DataFrame:
-        pairs = act.join(fc.select("fold", "item_id", "timestamp", "model", "mean"), ["fold", "item_id", "timestamp"])
-        return evaluate.score_mape(pairs, by=("fold", "model")).select("fold", "model", F.col("score").alias(name))
+        pairs = act.join(fc.drop("step"), ["fold", "item_id", "timestamp"])
+        return evaluate.score(pairs, metric).withColumnRenamed("score", name)
 
     return scores(val, val_actuals, "score_val").join(
         scores(test, actuals, "score_test"), ["fold", "model"], "full_outer"
@@ -271,6 +274,63 @@ def candidate_leaderboard(spark: SparkSession, root: str, presets=tuple(candidat
     return ranked.select("preset", "fold", "model", "score_val", "score_test", "rank")
 
 
+def training_spreads(panel: DataFrame, n_folds: int) -> DataFrame:
+    """What each item's training rows say about the size of its changes, per step fold: ``scale``
+    (mean absolute change over a week), and the root mean square change over a week and a day."""
+    weekly = F.col("target") - F.lag("target", SEASON).over(Window.partitionBy("item_id").orderBy("pos"))
+    train = folds.step_folds(panel.withColumn("_weekly", weekly), n_folds, HORIZON).where(F.col("role") == "train")
+    return train.groupBy("fold", "item_id").agg(
+        F.avg(F.abs("_weekly")).alias("scale"),
+        F.sqrt(F.avg(F.col("_weekly") * F.col("_weekly"))).alias("_week"),
+        F.sqrt(F.avg(F.col("step_diff") * F.col("step_diff"))).alias("_day"),
+    )
+
+
+def with_spread(forecasts: DataFrame, spreads: DataFrame) -> DataFrame:
+    """``forecasts`` with the standard deviation of each step, ``spread``, and the item's ``scale``.
+
+    The seasonal naive model errs by changes over a week, and more with each further week. Models
+    without a residual spread of their own use the changes over a day."""
+    step = F.col("step").cast("double")
+    seasonal = F.when(F.col("model") == "SeasonalNaive", F.col("_week") * F.sqrt(F.floor((step - 1) / SEASON) + 1))
+    spread = F.coalesce(seasonal, F.coalesce("sigma", "_day") * F.sqrt(step))
+    return forecasts.join(spreads, ["fold", "item_id"], "left").select(
+        "fold", "item_id", "step", "timestamp", "model", "mean", spread.alias("spread"), "scale"
+    )
+
+
+def metric_leaderboard(spark: SparkSession, root: str, metrics=evaluate.METRICS, preset: str = BUSINESS_PRESET) -> DataFrame:
+    """Score and blend the candidates by each metric, and name the champion that each would release.
+
+    The candidates are forecast once for all metrics. Champions are written beside the leaderboard."""
+    out_dir = new_work_dir(spark, "metric_leaderboard")
+    panel, names = _persisted_panel(spark, root, out_dir), candidates.PRESETS[preset]
+    fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
+    val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON)
+    val_act, act = _val_actuals(fold_rows), _actuals(fold_rows)
+    # The rows that a fold's validation forecasts were fitted on are the next older fold's training rows.
+    training_spreads(panel, N_FOLDS + 1).write.parquet(f"{out_dir}/spreads")
+    spreads = spark.read.parquet(f"{out_dir}/spreads")
+    with_spread(test, spreads).write.parquet(f"{out_dir}/test")
+    with_spread(val, spreads.withColumn("fold", F.col("fold") - 1)).write.parquet(f"{out_dir}/validation")
+    val, test = (spark.read.parquet(f"{out_dir}/{split}") for split in ("validation", "test"))
+
+    boards = {}
+    for metric in metrics:
+        weights = ensemble.greedy_weights(val, val_act, names, scratch=f"{out_dir}/{metric}_pairs", metric=metric)
+        both = (
+            df.unionByName(ensemble.blend(df, weights).withColumn("model", F.lit(candidates.ENSEMBLE)).select(df.columns))
+            for df in (val, test)
+        )
+        leaderboard(*both, val_act, act, metric).write.parquet(f"{out_dir}/{metric}_scores")
+        boards[metric] = spark.read.parquet(f"{out_dir}/{metric}_scores")
+    board = union_tagged(boards, "metric").select("metric", F.col("fold").cast("int").alias("fold"), "model", "score_val", "score_test")
+    runs = board.withColumnsRenamed({"metric": "train_run_id"}).withColumn("model_group", F.lit(RELEASE_GROUP))
+    decisions, _ = selection.validate_runs(runs, THRESHOLD)
+    decisions.withColumnRenamed("train_run_id", "metric").write.parquet(f"{out_dir}/champions")
+    return board
+
+
 def register_backtest(
     run: Backtest, panel_path: str, out_dir: str, registry_path: str, group: str, version: int,
     threshold: float = THRESHOLD, algorithm: str = "forecastle",
