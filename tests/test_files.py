@@ -91,3 +91,26 @@ def test_publish_manifest_counts_rows_per_file(spark):
     assert len(manifest) == 1
     listed = json.loads(manifest.pop())["fileLocations"][0]["URIPrefixes"]
     assert listed == [f"{root}/"] and all(r.file_path.endswith(name) for name, r in rows.items())
+
+
+def test_damaged_csv_files_are_set_aside_whole(spark):
+    """Made-up damage: only sound files deliver rows, and each of them delivers all."""
+    root = tempfile.mkdtemp(prefix="damaged-")
+    contents = {
+        "sound": 'k,v\na,1\n"b ""x"" ,\nc",2\nd\n',
+        "trailing": "k,v\na,1,\n",
+        "quote": 'k,v\na,1\n"\n',
+        "extra": "k,v\na,1\nb,2,3\n",
+        "nokey": "v\n1\n",
+        "nothing": "\n",
+    }
+    for name, text in contents.items():
+        _write(f"{root}/{name}.csv", text)
+    with open(f"{root}/bytes.csv", "wb") as file:
+        file.write("k,v\né,1\n".encode() + b"\xff\n")
+    rows, report = files.scan_csv_files(spark, root, "k string, v int", required="k")
+    assert sorted((r.k, r.v) for r in rows.collect() if r.v) == [("a", 1), ("a", 1), ('b "x" ,\nc', 2)]
+    assert {os.path.basename(r.path)[:-4]: (r.rows, r.reason) for r in report.collect()} == {
+        "sound": (3, None), "trailing": (1, None), "quote": (0, "unclosed quote"), "extra": (0, "extra field"),
+        "bytes": (0, "bad encoding"), "nokey": (0, "no k column"), "nothing": (0, "empty"),
+    }
