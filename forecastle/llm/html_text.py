@@ -29,7 +29,7 @@ from forecastle.llm.common import per_text, text_rows
 
 # Elements that never hold a page's main text.
 SKIPPED_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer head iframe input label math menu nav noframes "
+    "annotation annotation-xml aside audio button canvas datalist dialog footer head iframe input label menu nav noframes "
     "noscript object option script select style svg template textarea title video".split()
 )
 # Elements without content or end tag.
@@ -37,7 +37,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 # Elements that do not start a new line of text.
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr math mfrac mi mn mo mrow mspace msqrt msub msubsup msup mtext semantics".split()
 )
 # Elements whose start closes an open <p>.
 CLOSES_P = frozenset(
@@ -46,12 +46,20 @@ CLOSES_P = frozenset(
 )
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 # Words of class and id names that mark text around the content.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
+NAME_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+SKIPPED_NAMES = re.compile(rf"(?:^|[\s_-]){NAME_WORDS}(?:$|[\s_-])", re.IGNORECASE)
+# Inside an article names can speak of its subject, like share-price or related-work. There the
+# other words of a name must be ones that only say what kind of box it is.
+BOX_WORDS = (
+    r"(?:area|articles?|bar|block|body|box|buttons?|card|container|content|entry|footer|form|group|icons?|inline|inner|"
+    r"items?|links?|list|media|outer|panel|posts?|section|signup|slot|stories|story|text|thread|title|top|bottom|left|"
+    r"right|unit|wrap|wrapper|[0-9]+)"
+)
+SKIPPED_IN_ARTICLE = re.compile(rf"(?:{BOX_WORDS}[_-]+)*{NAME_WORDS}(?:[_-]+(?:{BOX_WORDS}|{NAME_WORDS}))*", re.IGNORECASE)
 # Names of readers' comments, which can be longer than the article.
 COMMENT_NAMES = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 # Names of a page's header; an article's own header holds its heading.
@@ -68,7 +76,7 @@ WRAPPER_SHARE, SURE_WRAPPER_SHARE = 0.7, 0.95
 
 
 class LineReader(HTMLParser):
-    """Gathers the page's lines: text, number of tags, and the open elements around each.
+    """Gathers the page's lines of text, their numbers of tags, and which lines each element holds.
 
     ``wrappers`` are the names that do not mark text around the content on this page.
     """
@@ -76,12 +84,16 @@ class LineReader(HTMLParser):
     def __init__(self, wrappers: frozenset[str] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.wrappers = wrappers
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int]] = []
         self.open: list[tuple[str, int]] = []  # tag and number of each open element
+        self.open_tags: Counter[str] = Counter()
         self.skipping = 0  # depth in ``open`` from which text is skipped, plus one
-        self.elements = 0
+        self.unread = self.unread_before = 0  # open links and skipped elements, now and when skipping began
+        self.parents = [0]  # number of the element around each
+        self.spans = [[0, None]]  # first line of each element, and the first after it
         self.containers: dict[int, bool] = {}  # number: whether it is an article
-        self.headings: dict[int, str] = {}  # number: tag
+        self.open_headings: list[str] = []
+        self.headings: dict[int, str] = {}  # position of a line inside a heading: tag
         self.links: set[int] = set()  # positions of lines that consist of links
         self.only_links = True
         self.reason: str | None = None  # the name for which text is being skipped
@@ -95,11 +107,21 @@ class LineReader(HTMLParser):
         if text:
             if self.only_links:
                 self.links.add(len(self.lines))
-            self.lines.append((text, self.tags, tuple(number for _, number in self.open)))
+            if self.open_headings:
+                self.headings[len(self.lines)] = self.open_headings[-1]
+            self.lines.append((text, self.tags))
             self.tags = 0
         self.texts.clear()
         self.only_links = True
 
+    def push(self, tag: str, number: int) -> None:
+        self.open.append((tag, number))
+        self.open_tags[tag] += 1
+        self.unread += tag == "a" or tag in SKIPPED_TAGS
+
+    def in_article(self) -> bool:
+        return any(self.open_tags[t] for t in ARTICLE_TAGS)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
             if tag == "br":
@@ -107,34 +129,36 @@ class LineReader(HTMLParser):
             elif tag == "hr":
                 self.end_line()
             return
-        if tag in CLOSES_P and any(t == "p" for t, _ in self.open):
+        if tag in CLOSES_P and self.open_tags["p"]:
             self.close_element("p")
         elif tag in ("li", "tr", "td", "th", "dt", "dd", "option") and self.open and self.open[-1][0] == tag:
             self.close_element(tag)
         if tag == "h1" or tag in ARTICLE_TAGS:
             self.tops.add((self.reason if self.skipping else None, tag))
         if self.skipping:
-            self.open.append((tag, 0))
+            self.push(tag, 0)
             return
         self.tags += 1
         if tag not in INLINE_TAGS:
             self.end_line()
-        self.elements += 1
-        self.open.append((tag, self.elements))
+        self.reason = None if tag in SKIPPED_TAGS else next(self.marks(tag, attrs), None)
+        unread, number = self.unread, len(self.spans)
+        self.parents.append(self.open[-1][1] if self.open else 0)
+        self.spans.append([len(self.lines), None])
+        self.push(tag, number)
         if tag in CONTAINER_TAGS:
-            self.containers[self.elements] = tag in ARTICLE_TAGS
+            self.containers[number] = tag in ARTICLE_TAGS
         elif tag in HEADINGS:
-            self.headings[self.elements] = tag
-        self.reason = None if tag in SKIPPED_TAGS else next(self.marks(tag, attrs), None)
+            self.open_headings.append(tag)
         if tag in SKIPPED_TAGS or self.reason:
             self.end_line()
-            self.skipping = len(self.open)
+            self.skipping, self.unread_before = len(self.open), unread
 
     def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> Iterator[str]:
         """The names by which an element stands around the content, but for those of wrappers."""
         if tag in ("html", "body", "main", "article"):
             return
-        in_article = any(t in ARTICLE_TAGS for t, _ in self.open[:-1])
+        in_article = self.in_article()
         found = []
         if tag == "form" or tag == "header" and not in_article:
             found.append(f"<{tag}>")
@@ -143,9 +167,13 @@ class LineReader(HTMLParser):
                 found.append("hidden")
             elif name == "role" and (value or "").lower() in SKIPPED_ROLES:
                 found.append(f"role {value}")
+            elif in_article and name in ("class", "id") and value:
+                # Headings are often given ids made from their words.
+                if tag not in HEADINGS:
+                    found += (w for w in value.split() if SKIPPED_IN_ARTICLE.fullmatch(w))
             elif name in ("class", "id") and value:
-                if SKIPPED_NAMES.search(value) or not in_article and HEADER_NAMES.search(value):
-                    found += (w for w in value.split() if SKIPPED_NAMES.search(w) or not in_article and HEADER_NAMES.search(w))
+                if SKIPPED_NAMES.search(value) or HEADER_NAMES.search(value):
+                    found += (w for w in value.split() if SKIPPED_NAMES.search(w) or HEADER_NAMES.search(w))
         yield from (name for name in found if name not in self.wrappers)
 
     def wrapper(self) -> str | None:
@@ -153,14 +181,14 @@ class LineReader(HTMLParser):
         if not self.left_out:
             return None
         name, size = self.left_out.most_common(1)[0]
-        share = size / (size + sum(len(text) for text, _, _ in self.lines))
+        share = size / (size + sum(len(text) for text, _ in self.lines))
         if share > 0.5 and not self.tops.isdisjoint(((name, "h1"), (name, "main"))):
             return name
         others = any(reason is None for reason, _ in self.tops) or COMMENT_NAMES.search(name)
         return name if share >= (SURE_WRAPPER_SHARE if others else WRAPPER_SHARE) else None
 
     def handle_endtag(self, tag: str) -> None:
-        if any(t == tag for t, _ in self.open):
+        if self.open_tags[tag]:
             self.close_element(tag)
 
     def close_element(self, tag: str) -> None:
@@ -168,7 +196,13 @@ class LineReader(HTMLParser):
         if tag not in INLINE_TAGS and not self.skipping:
             self.end_line()
         while self.open:
-            closed, _ = self.open.pop()
+            closed, number = self.open.pop()
+            self.open_tags[closed] -= 1
+            self.unread -= closed == "a" or closed in SKIPPED_TAGS
+            if number:
+                self.spans[number][1] = len(self.lines)
+                if closed in HEADINGS:
+                    self.open_headings.pop()
             if len(self.open) < self.skipping:
                 self.skipping = 0
             if closed == tag:
@@ -178,11 +212,16 @@ class LineReader(HTMLParser):
         if not self.skipping:
             self.texts.append(data)
             if self.only_links and data.strip():
-                self.only_links = any(t == "a" for t, _ in self.open)
-        elif self.reason and not any(t == "a" or t in SKIPPED_TAGS for t, _ in self.open[self.skipping - 1 :]):
+                self.only_links = self.open_tags["a"] > 0
+        elif self.reason and self.unread == self.unread_before:
             if text := data.strip():
                 self.left_out[self.reason] += len(text)
 
+    def held(self, element: int) -> range:
+        """Positions of the lines inside an element."""
+        start, end = self.spans[element]
+        return range(start, len(self.lines) if end is None else end)
+
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """``values`` under a Gaussian of the given width, with the ends held level."""
@@ -211,21 +250,16 @@ def widened(region: int, reader: LineReader, strong: np.ndarray) -> int:
     ``strong`` says which lines have a high score of their own. A container that adds lines but
     none of the article ends the search; one that adds no lines at all is passed over.
     """
-    lines = reader.lines
-    inside = [i for i, (_, _, path) in enumerate(lines) if region in path]
-    path = lines[inside[0]][2]
-    for depth in reversed(range(path.index(region))):
-        outer = path[depth]
-        if outer not in reader.containers:
-            continue
-        held = [i for i, (_, _, other) in enumerate(lines) if other[depth : depth + 1] == (outer,)]
-        if len(held) == len(inside):
-            continue
-        added = set(held) - set(inside) - reader.links
-        heads = {i: reader.headings[e] for i in added for e in lines[i][2] if e in reader.headings}
-        if not (any(strong[i] for i in added) or "h1" in heads.values() or inside[0] - 1 in heads):
-            break
-        region, inside = outer, held
+    inside, outer = reader.held(region), reader.parents[region]
+    while outer:
+        held = reader.held(outer)
+        if outer in reader.containers and len(held) > len(inside):
+            added = [i for i in (*range(held.start, inside.start), *range(inside.stop, held.stop)) if i not in reader.links]
+            heads = {i: reader.headings[i] for i in added if i in reader.headings}
+            if not (any(strong[i] for i in added) or "h1" in heads.values() or inside.start - 1 in heads):
+                break
+            region, inside = outer, held
+        outer = reader.parents[outer]
     return region
 
 
@@ -235,22 +269,19 @@ def main_text(html: str, separator: str = "\n\n") -> str:
     lines = reader.lines
     if not lines:
         return ""
-    size = np.array([len(text) for text, _, _ in lines], float)
-    ratio = size / np.array([max(tags, 1) for _, tags, _ in lines])
+    size = np.array([len(text) for text, _ in lines], float)
+    ratio = size / np.array([max(tags, 1) for _, tags in lines])
     score = smooth(ratio, SMOOTHING)
     least = min(score.mean(), score.std())
-    in_cluster = score >= least
-    weight = np.where(in_cluster, size, 0.0)
-    inside: dict[int, float] = {}
-    for (_, _, path), w in zip(lines, weight, strict=True):
-        for element in path:
-            inside[element] = inside.get(element, 0.0) + w
-    enough = [e for e in reader.containers if inside.get(e, 0.0) >= REGION_SHARE * weight.sum()]
+    before = np.concatenate([[0.0], np.cumsum(np.where(score >= least, size, 0.0))])
+    spans = {e: reader.held(e) for e in reader.containers}
+    enough = [e for e, held in spans.items() if before[held.stop] - before[held.start] >= REGION_SHARE * before[-1]]
     # Elements are numbered as they open: the outermost article, or else the innermost container.
     region = min((e for e in enough if reader.containers[e]), default=None)
     if region is None and enough:
         region = widened(max(enough), reader, ratio >= least)
-    return separator.join(text for text, _, path in lines if region is None or region in path)
+    held = range(len(lines)) if region is None else reader.held(region)
+    return separator.join(lines[i][0] for i in held)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

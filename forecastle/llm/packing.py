@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,12 +39,29 @@ ELITES = 2
 Solution = list[int]  # the sequence of each piece
 
 
+LONG_BLANK_CHARS = 100_000
+LONG_BLANK = regex.compile(rf"\s{{{LONG_BLANK_CHARS},}}")
+
+
 @functools.lru_cache(maxsize=2)
 def _tokenizer(rank_file: bytes) -> tiktoken.Encoding:
     ranks = {b64decode(a): int(b) for a, b in (line.split() for line in rank_file.splitlines() if line)}
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``. Very long blanks overflow the tokenizer's splitting, so they are encoded apart.
+
+    The last character of a blank belongs to the word after it."""
+    ids, start = [], 0
+    for blank in LONG_BLANK.finditer(text) if len(text) >= LONG_BLANK_CHARS else ():
+        end = blank.end() - (blank.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[start : blank.start()])
+        ids += tokenizer._encode_single_piece(text[blank.start() : end])
+        start = end
+    return ids + tokenizer.encode_ordinary(text[start:])
+
+
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: all full but for the first, if it must be shorter."""
     first = n % capacity or min(n, capacity)
@@ -63,11 +81,11 @@ def tokenised_pieces(
     rows = text_rows(docs, id_col, text_col)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(rank_file).encode_ordinary
+        tokenizer = _tokenizer(rank_file)
         for batch in batches:
             rows, columns = [], ([], [], [], [])
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encode(text), end_id], "<u4")
+                ids = np.array([*encode(tokenizer, text), end_id], "<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append(row)
                     for column, value in zip(columns, (piece, start, length, zlib.crc32(ids[start : start + length]))):
@@ -166,19 +184,20 @@ def crossover(lengths: np.ndarray, a: Solution, b: Solution, capacity: int, rng:
 def evolve(lengths: list[int], solutions: list[Solution], capacity: int, seed: int) -> list[Solution]:
     """The best solutions after some generations, starting from the given ones and fresh ones.
 
-    Ends early when a solution needs no more sequences than the total length asks for.
+    Ends after the first generation in which a solution needs no more sequences than the total
+    length asks for.
     """
     rng, sizes = random.Random(seed), np.array(lengths)
     least = -(-int(sizes.sum()) // capacity)
     population = list(solutions)
-    while len(population) < POPULATION and not any(max(s) < least for s in population):
+    while len(population) < 2 or len(population) < POPULATION and not any(max(s) < least for s in population):
         # Longest first, more loosely so with every further solution.
         blur = len(population) * 0.1
         order = sorted(range(len(lengths)), key=lambda i: -lengths[i] * (1 + blur * rng.random()))
         population.append(best_fit(lengths, order, capacity))
     population.sort(key=lambda s: fitness(sizes, s, capacity), reverse=True)
-    for _ in range(GENERATIONS):
-        if max(population[0]) < least or len(population) < 2:
+    for generation in range(GENERATIONS):
+        if generation and max(population[0]) < least:
             break
         a, b = rng.sample(population, 2)
         population.append(crossover(sizes, a, b, capacity, rng))

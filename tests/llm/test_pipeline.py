@@ -65,3 +65,14 @@ def test_each_stage_takes_effect(spark, root):
     assert all("\n" not in text for i, text in cut_rows if i is None)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {i for i, _ in cut_rows}
+
+
+def test_stages_keep_columns_with_any_name_and_take_empty_tables(spark, root):
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    named = docs.selectExpr("*", "doc_id as row", "'k' as key", "source as doc", "1 as id").where("doc_id between 300 and 305")
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        found = stage(spark, named, root)
+        assert found.columns == named.columns, name
+        assert all(r.row == r.doc_id and (r.key, r.doc, r.id) == ("k", "s", 1) for r in found.collect()), name
+        assert found.count() >= 5, name
+        assert stage(spark, named.limit(0), root).count() == 0, name

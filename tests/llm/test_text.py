@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -95,6 +96,14 @@ def test_evolution_improves_on_best_fit():
     assert len(child) == len(lengths) and packing.fills(packing.np.array(lengths), child).max() <= 100
 
 
+def test_very_long_blanks_are_encoded_as_a_direct_merge_does():
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        tokenizer = packing._tokenizer(file.read())
+    for text in ("a" + " " * 300_000 + "b c", "\n" * 150_000, "x" + " \n" * 120_000 + "y" + "\t" * 100_000 + "\nz"):
+        assert packing.encode(tokenizer, text) == tokenizer.encode_ordinary(text)
+    assert len(packing.encode(tokenizer, "a" + " " * 5_000_000 + "b")) == 5_000_001
+
+
 def test_documents_are_cut_and_packed_whole(awkward, no_rows):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
@@ -184,6 +193,21 @@ def test_an_article_without_its_own_element_is_whole():
     assert text.split("\n\n") == ["Head", long, *items, "Last words."]
 
 
+def test_an_article_keeps_sections_named_for_their_subject():
+    inside = f"""<h1>T</h1><p>{LONG}</p><section id="related-work"><h2 id="social-impact">Impact</h2><p>{LONG}</p></section>
+        <h2 id="notice-period">Period</h2><div class="share-price">It cost <math><mi>x</mi><mo>+</mo><mn>5</mn></math>.</div>"""
+    around = "<div class='share-buttons'>Send</div><div id='related-posts'>More</div><ul class='comment-list'><li>First!</li></ul>"
+    text = html_text.main_text(page(f"<article>{inside}{around}</article>"))
+    assert text.split("\n\n") == ["T", LONG.strip(), "Impact", LONG.strip(), "Period", "It cost x+5."]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    started = time.monotonic()
+    for html in ("<div>x" * 100_000, "<div>" * 100_000 + "end", "<div class='sidebar'>" + "<b>x" * 100_000):
+        html_text.main_text(html)
+    assert time.monotonic() - started < 60
+
+
 def test_main_text_of_awkward_rows(awkward, no_rows):
     found = {r.id: r.n_chars for r in html_text.extract_main_text(awkward, "doc_id", "text").collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1, 5: 14, 6: 759_999, 7: 759_999, 8: 20_000}
