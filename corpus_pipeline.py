@@ -28,43 +28,46 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` as a stored table in which every row has a number of its own, ``row``.
+    """``docs`` as a stored table of ``doc``, the whole document, and ``row``, a number of its own.
 
     Ids can be null, repeat or stand for different texts, so they do not say which row to drop.
+    The documents' columns stay inside ``doc``, where no name can clash.
     """
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "pipeline/numbered")
+    return stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "pipeline/numbered")
 
 
 def by_id() -> Column:
     """The order in which equal documents are kept: smallest id first, rows without one last."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    return F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one row of each group with the same text."""
+    """Keep one row of each group with the same text. Null and empty texts are one group."""
     rows = numbered(docs)
-    found = exact_dedup.exact_duplicates(rows.withColumn("key", by_id()), id_col="key")
+    found = exact_dedup.exact_duplicates(rows.select(by_id().alias("key"), "doc.text"), id_col="key")
     dropped = found.where(~F.col("kept")).select("id.row")
-    return rows.join(dropped, "row", "left_anti").select(docs.columns)
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one row of each group of near copies."""
+    """Keep one row of each group of near copies. Texts without words are one group."""
     rows = numbered(docs)
-    found = simhash.near_duplicates(rows, id_col="row", words_per_shingle=3, max_bits=2).withColumnRenamed("id", "row")
-    kept = found.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(by_id()).alias("first"))
+    found = simhash.near_duplicates(rows.select("row", "doc.text"), id_col="row", words_per_shingle=3, max_bits=2)
+    found = found.withColumnRenamed("id", "row")
+    kept = found.join(rows.select("row", "doc"), "row").groupBy("component_id").agg(F.min(by_id()).alias("first"))
     dropped = rows.select("row").join(kept.select("first.row"), "row", "left_anti")
-    return rows.join(dropped, "row", "left_anti").select(docs.columns)
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut long lines and passages that an earlier document has already."""
-    others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
+    """Cut long lines and passages that an earlier document has already. A null text becomes empty."""
     # A document without an id gets a large one from its text. Equal ids do no harm here, since
     # different texts count as different documents.
     made_up = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
-    found = line_dedup.remove_repeated_units(docs.withColumn("key", F.coalesce("doc_id", made_up)), "key", carry=others)
-    return found.select("carried.*", "text", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
+    rows = docs.select(F.coalesce("doc_id", made_up).alias("key"), "text", F.struct(*docs.columns).dropFields("text", "n_chars").alias("doc"))
+    found = line_dedup.remove_repeated_units(rows, "key", carry=("doc",))
+    cut = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[cut[c].alias(c) if c in cut else F.col("carried.doc")[c].alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
