@@ -75,50 +75,143 @@ def _lstsq(x: np.ndarray, z: np.ndarray) -> np.ndarray | None:
     return coef if rank == x.shape[1] else None
 
 
-def arima_111(y: np.ndarray, horizon: int, long_ar: int = 10) -> dict:
-    """ARIMA(1,1,1) without constant, fitted by the two regressions of Hannan and Rissanen.
+def differences(y: np.ndarray, d: int) -> list[np.ndarray]:
+    """``y`` and its differences up to the ``d``-th."""
+    levels = [y]
+    for _ in range(d):
+        levels.append(np.diff(levels[-1]))
+    return levels
 
-    1. Difference; fit a long AR(``long_ar``) by least squares and keep its residuals.
-    2. Regress ``z[t]`` on ``z[t-1]`` and the residual ``e[t-1]``.
-    Forecasts recurse on the differences and are integrated from the last value. Falls back
+
+def arima_weights(params: dict[str, float]) -> tuple[list[float], list[float], int, float]:
+    """AR weights, MA weights, number of differences and constant of an ARIMA model's parameters.
+
+    The weights of lag 1 are called ``phi`` and ``theta``, later ones ``phi2``, ``theta2`` and so on.
+    """
+
+    def listed(name: str) -> list[float]:
+        names = [name, *(f"{name}{lag}" for lag in range(2, len(params) + 1))]
+        return [params[n] for n in names if n in params]
+
+    return listed("phi"), listed("theta"), int(params.get("d", 1)), params.get("const", 0.0)
+
+
+def _dies_out(weights: np.ndarray) -> bool:
+    """Whether ``x[t] = sum(weights[j] * x[t-1-j])`` tends to zero from any start."""
+    return bool((np.abs(np.roots([1.0, *-weights])) < 1).all())
+
+
+def arima(y: np.ndarray, horizon: int, order: tuple[int, int, int] = (1, 1, 1), long_ar: int = 10) -> dict:
+    """ARIMA(p, d, q), fitted by the two regressions of Hannan and Rissanen.
+
+    1. Difference ``d`` times; fit a long AR(``long_ar``) by least squares and keep its residuals.
+       Without an MA part (``q = 0``) this step is left out.
+    2. Regress ``z[t]`` on its own last ``p`` values and the last ``q`` residuals.
+    Only for ``d = 0`` do both have a constant.
+    Forecasts recurse on the differences and are integrated from the last values. Falls back
     to repeating the last value when a fit is singular or not stable and invertible.
     """
-    last = y[-1]
-    naive = dict(mean=[last] * horizon, phi=np.nan, theta=np.nan, sigma=np.nan, fallback=True)
-    if np.isnan(y).any() or len(y) < long_ar + 4:
+    p, d, q = order
+    naive = dict(mean=[y[-1]] * horizon, params={}, sigma=np.nan, fallback=True)
+    skip = long_ar if q else 0
+    if np.isnan(y).any() or len(y) < skip + d + max(p, q) + 2:
         return naive
-    z = np.diff(y)
+    z = differences(y, d)[-1]
     n = len(z)
-    lags = np.column_stack([z[long_ar - j - 1 : n - j - 1] for j in range(long_ar)])
-    ar = _lstsq(lags, z[long_ar:])
-    if ar is None:
-        return naive
-    resid = np.zeros(n)
-    resid[long_ar:] = z[long_ar:] - lags @ ar
-    x = np.column_stack([z[long_ar:-1], resid[long_ar:-1]])
-    coef = _lstsq(x, z[long_ar + 1 :])
-    if coef is None:
-        return naive
-    phi, theta = float(coef[0]), float(coef[1])
-    if abs(phi) >= 1 or abs(theta) >= 1:
-        return naive
-    mean, sigma = arima_path(y, phi, theta, horizon)
-    return dict(mean=mean.tolist(), phi=phi, theta=theta, sigma=sigma, fallback=False)
 
+    def lagged(values: np.ndarray, lags: int, start: int) -> list[np.ndarray]:
+        return [values[start - j : n - j] for j in range(1, lags + 1)]
 
-def arima_path(y: np.ndarray, phi: float, theta: float, horizon: int) -> tuple[np.ndarray, float]:
-    """ARIMA(1,1,1) forecast with given parameters, and its one-step residual spread."""
-    z = np.diff(y)
-    n = len(z)
-    e = np.zeros(n)
-    for t in range(1, n):
-        e[t] = z[t] - phi * z[t - 1] - theta * e[t - 1]
-    sigma = float(np.sqrt(np.mean(e[1:] ** 2))) if n > 1 else np.nan
-    zf = np.empty(horizon)
-    zf[0] = phi * z[-1] + theta * e[-1]
-    for h in range(1, horizon):
-        zf[h] = phi * zf[h - 1]
-    return y[-1] + np.cumsum(zf), sigma
+    def constant(start: int) -> list[np.ndarray]:
+        return [np.ones(n - start)] if d == 0 else []
+
+    resid = np.zeros(n)
+    if q:
+        lags = np.column_stack(lagged(z, long_ar, long_ar) + constant(long_ar))
+        ar = _lstsq(lags, z[long_ar:])
+        if ar is None:
+            return naive
+        resid[long_ar:] = z[long_ar:] - lags @ ar
+    start = skip + max(p, q)
+    columns = lagged(z, p, start) + lagged(resid, q, start) + constant(start)
+    coef = _lstsq(np.column_stack(columns), z[start:]) if columns else np.empty(0)
+    if coef is None or not _dies_out(coef[:p]) or not _dies_out(-coef[p : p + q]):
+        return naive
+    names = [f"{name}{lag if lag > 1 else ''}" for name, lags in (("phi", p), ("theta", q)) for lag in range(1, lags + 1)]
+    params = dict(zip([*names, "const"], coef.tolist())) | {"d": float(d)}
+    mean, sigma = arima_path(y, params, horizon)
+    return dict(mean=mean.tolist(), params=params, sigma=sigma, fallback=False)
+
+
+def arima_path(y: np.ndarray, params: dict[str, float], horizon: int) -> tuple[np.ndarray, float]:
+    """The forecast of an ARIMA model with given parameters, and its one-step residual spread."""
+    phi, theta, d, const = arima_weights(params)
+    levels = differences(y, d)
+    z = levels[-1]
+    # The first values have nothing to be compared with.
+    first = max(len(phi), 1 - d)
+    own = z[first:] - const
+    for lag, weight in enumerate(phi, 1):
+        own = own - weight * z[first - lag : len(z) - lag]
+    errors = [0.0] * (first + len(theta))
+    for value in own.tolist():
+        for lag, weight in enumerate(theta, 1):
+            value -= weight * errors[-lag]
+        errors.append(value)
+    counted = np.array(errors[first + len(theta) :])
+    sigma = float(np.sqrt(np.mean(counted**2))) if len(counted) else np.nan
+    ahead = arma_ahead(z[len(z) - len(phi) :].tolist(), errors[len(errors) - len(theta) :], phi, theta, const, horizon)
+    return integrate(ahead, [level[-1] for level in levels[:d]]), sigma
+
+
+def arma_next(values: list[float], errors: list[float], phi: list[float], theta: list[float], const: float) -> float:
+    """The value an ARMA process is expected to take after the given ones, the newest being last."""
+    for lag, weight in enumerate(phi, 1):
+        const += weight * values[-lag]
+    for lag, weight in enumerate(theta, 1):
+        const += weight * errors[-lag]
+    return const
+
+
+def arma_ahead(
+    values: list[float], errors: list[float], phi: list[float], theta: list[float], const: float, horizon: int
+) -> np.ndarray:
+    """The next ``horizon`` values of an ARMA process, each in place of the one not known yet."""
+    values, errors, made = list(values), list(errors), []
+    for _ in range(horizon):
+        made.append(arma_next(values, errors, phi, theta, const))
+        values.append(made[-1])
+        errors.append(0.0)
+    return np.array(made)
+
+
+def integrate(ahead: np.ndarray, last: list[float]) -> np.ndarray:
+    """Undo differencing: ``last`` has the newest value of the series and of each lower difference."""
+    for value in reversed(last):
+        ahead = value + np.cumsum(ahead)
+    return ahead
+
+
+# Orders that the search compares. All difference once, so that their errors are comparable.
+ARIMA_ORDERS = ((0, 1, 0), (1, 1, 0), (2, 1, 0), (0, 1, 1), (0, 1, 2), (1, 1, 1), (2, 1, 1), (1, 1, 2))
+
+
+def arima_search(y: np.ndarray, horizon: int, orders: tuple[tuple[int, int, int], ...] = ARIMA_ORDERS) -> dict:
+    """The ARIMA model among ``orders`` with the least Bayesian information criterion.
+
+    Orders that can't be fitted are left out. The result also has the ``order`` chosen, which is
+    None if none could be fitted.
+    """
+    best, least = arima(y, horizon, (0, 1, 0)) | dict(params={}, fallback=True, order=None), np.inf
+    for order in orders:
+        fit = arima(y, horizon, order)
+        if fit["fallback"] or np.isnan(fit["sigma"]):
+            continue
+        n = len(y) - order[1]
+        cost = n * np.log(max(fit["sigma"] ** 2, 1e-300)) + (order[0] + order[2] + (order[1] == 0)) * np.log(n)
+        if cost < least:
+            best, least = fit | dict(order=order), cost
+    return best
 
 
 def regressor_path(y: np.ndarray, weekdays: np.ndarray, coef: dict[str, float], origin: int) -> np.ndarray:

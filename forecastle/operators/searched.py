@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecastle.functions import nan_to_null
 from forecastle.operators import folds, kernels
-from forecastle.operators.kernels import arima_111, ets_search
+from forecastle.operators.kernels import arima, arima_search, ets_search
 from forecastle.operators.models import grid_date
 
 # The grouped functions and the kernels they call travel to the Python workers by value, so
@@ -30,7 +30,7 @@ SEARCH_SCHEMA = (
 )
 ARIMA_SCHEMA = (
     "fold int, item_id string, step int, origin_pos long, mean double, sigma double, "
-    "phi double, theta double"
+    "params map<string,double>"
 )
 
 
@@ -89,9 +89,15 @@ def forecast_arima(
     horizon: int = 30,
     calendar: str = "daily",
     from_fold: int = 1,
+    order: tuple[int, int, int] | None = (1, 1, 1),
 ) -> DataFrame:
-    """ARIMA(1,1,1) per fold and item by least squares, forecast ``horizon`` steps ahead. Origins
-    as for exponential smoothing."""
+    """ARIMA per fold and item by least squares, forecast ``horizon`` steps ahead. Origins as for
+    exponential smoothing.
+
+    ``order`` is (p, d, q): lags of the series, differences and lags of the errors. With None each
+    fold and item gets the order that suits it best. ``params`` holds the weights by name and ``d``;
+    it is empty where no model could be fitted and the newest value is repeated.
+    """
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos")
@@ -99,10 +105,9 @@ def forecast_arima(
         pos = pdf["pos"].to_numpy()
         rows = []
         for fold, o in _origins(pdf, from_fold).items():
-            f = arima_111(y[: o + 1], horizon)
+            f = arima(y[: o + 1], horizon, order) if order else arima_search(y[: o + 1], horizon)
             for step in range(1, horizon + 1):
-                rows.append((fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"],
-                             f["phi"], f["theta"]))
+                rows.append((fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"], f["params"]))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in ARIMA_SCHEMA.split(", ")])
 
     out = _by_item(panel, n_folds, horizon, from_fold).groupBy("item_id").applyInPandas(fit, ARIMA_SCHEMA)

@@ -75,7 +75,7 @@ class Candidate:
         return math.sqrt(self.squares / (self.seen - 1)) * np.sqrt(steps) if self.seen > 1 else np.zeros(len(steps))
 
     def state(self) -> dict[str, list[float]]:
-        kept = {k: v for k, v in vars(self).items() if k not in ("params", "season", "alpha", "keep")}
+        kept = {k: v for k, v in vars(self).items() if k not in ("params", "season", "alpha", "keep", "weights")}
         return {k: [float(x) for x in (v if isinstance(v, list) else [v])] for k, v in kept.items()}
 
     def restore(self, state: dict[str, Iterable[float]]) -> None:
@@ -157,24 +157,37 @@ class Smoothing(Level):
 
 
 class Arima(Candidate):
-    """ARIMA(1,1,1): the last change and the last error carry on."""
+    """ARIMA of any order: the newest differences and errors carry on.
+
+    ``levels`` holds the newest value and its differences up to the ``d``-th, whose newest ``p``
+    values are ``changes``.
+    """
 
     def __init__(self, *args):
         super().__init__(*args)
-        self.change, self.error = 0.0, 0.0
+        self.weights = kernels.arima_weights(self.params)
+        phi, theta, _, _ = self.weights
+        self.levels, self.changes, self.errors = [], [0.0] * len(phi), [0.0] * len(theta)
 
     def next(self) -> float:
-        return self.recent[-1] + self.params["phi"] * self.change + self.params["theta"] * self.error
+        phi, theta, d, const = self.weights
+        return sum(self.levels[:d]) + kernels.arma_next(self.changes, self.errors, phi, theta, const)
 
     def learn(self, value: float, error: float) -> None:
-        if self.seen:
-            # The first change has nothing to be compared with.
-            self.error = error if self.seen > 1 else 0.0
-            self.change = value - self.recent[-1]
+        phi, theta, d, _ = self.weights
+        levels = [value]
+        for before in self.levels[:d]:
+            levels.append(levels[-1] - before)
+        self.levels = levels
+        if phi and len(levels) > d:
+            self.changes = [*self.changes[1:], levels[d]]
+        if theta:
+            # The first values have nothing to be compared with.
+            self.errors = [*self.errors[1:], error if self.seen >= len(phi) + d else 0.0]
 
     def ahead(self, weekdays: np.ndarray, origin: int) -> np.ndarray:
-        first = self.params["phi"] * self.change + self.params["theta"] * self.error
-        return self.recent[-1] + np.cumsum(first * self.params["phi"] ** np.arange(len(weekdays)))
+        phi, theta, d, const = self.weights
+        return kernels.integrate(kernels.arma_ahead(self.changes, self.errors, phi, theta, const, len(weekdays)), self.levels[:d])
 
 
 class Regressor(Candidate):
@@ -198,7 +211,7 @@ CANDIDATES = {
 def candidate(name: str, params: dict | None, season: int = 7, alpha: float = 0.5) -> Candidate:
     """The named candidate with parameters from its fit; one that could not be fitted repeats the newest value."""
     own = {k: v for k, v in dict(params or {}).items() if v is not None and not math.isnan(v)}
-    needs = {"Theta": 1, "ETS": 3, "ARIMA": 2, "DirectTabular": 1}.get(name, 0)
+    needs = {"Theta": 1, "ETS": 3, "ARIMA": 1, "DirectTabular": 1}.get(name, 0)
     return (CANDIDATES[name] if len(own) >= needs else Candidate)(own, season, alpha)
 
 

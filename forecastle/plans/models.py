@@ -6,7 +6,7 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecastle.operators import candidates, clean, ensemble, evaluate, fits, folds, models, registry, searched
@@ -60,8 +60,25 @@ def forecast_ets_search(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_arima(spark: SparkSession, root: str) -> DataFrame:
     """Per fold, ARIMA(1,1,1) by least squares, 30 days ahead."""
+    weights = [F.col("params")[name].alias(name) for name in ("phi", "theta")]
     return searched.forecast_arima(daily_panel_of(spark, root), N_FOLDS, HORIZON).select(
-        "fold", "item_id", "step", "timestamp", "mean", "sigma", "phi", "theta"
+        "fold", "item_id", "step", "timestamp", "mean", "sigma", *weights
+    )
+
+
+def forecast_arima_search(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold and series, the ARIMA model of the order that suits it best, 30 days ahead.
+
+    ``p``, ``d`` and ``q`` are the order chosen, NULL where no model could be fitted.
+    """
+
+    def lags(name: str) -> Column:
+        return F.size(F.filter(F.map_keys("params"), lambda key: key.startswith(name)))
+
+    fitted = F.size("params") > 0
+    order = {"p": lags("phi"), "d": F.col("params")["d"].cast("int"), "q": lags("theta")}
+    return searched.forecast_arima(daily_panel_of(spark, root), N_FOLDS, HORIZON, order=None).select(
+        "fold", "item_id", "step", "timestamp", "mean", "sigma", *[F.when(fitted, c).alias(name) for name, c in order.items()]
     )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from builders import bar, raw_bars
 
-from forecastle.operators import candidates, evaluate, global_model, kernels, series
+from forecastle.operators import candidates, evaluate, global_model, kernels, series, states
 
 
 def _holt_winters(y, a, b, g, m):
@@ -45,12 +45,71 @@ def test_arima_recovers_an_ar_process_and_falls_back_when_short():
     for i in range(1, 3000):
         z[i] = 0.6 * z[i - 1] + rng.normal()
     y = 100 + np.cumsum(z)
-    fit = kernels.arima_111(y, horizon=5)
-    assert not fit["fallback"] and abs(fit["phi"] - 0.6) < 0.1 and abs(fit["theta"]) < 0.1
-    short = kernels.arima_111(np.array([1.0, 2.0, 3.0]), horizon=3)
+    fit = kernels.arima(y, horizon=5)
+    assert not fit["fallback"] and abs(fit["params"]["phi"] - 0.6) < 0.1 and abs(fit["params"]["theta"]) < 0.1
+    short = kernels.arima(np.array([1.0, 2.0, 3.0]), horizon=3)
     assert short["fallback"] and short["mean"] == [3.0, 3.0, 3.0]
 
 
+def simulated(phi, theta, d, const=0.0, n=6000):
+    """A made-up series that follows the given ARIMA model."""
+    noise = np.random.default_rng(17).normal(0, 1, n)
+    z = np.zeros(n)
+    for t in range(3, n):
+        z[t] = const + noise[t] + sum(w * z[t - 1 - j] for j, w in enumerate(phi)) + sum(w * noise[t - 1 - j] for j, w in enumerate(theta))
+    for _ in range(d):
+        z = np.cumsum(z)
+    return z
+
+
+ARIMA_MODELS = [
+    ([0.5, 0.3], [], 1, 0.0),
+    ([], [0.6, 0.3], 1, 0.0),
+    ([0.6], [0.4], 1, 0.0),
+    ([0.5], [], 2, 0.0),
+    ([0.7], [0.3], 0, 6.0),
+]
+
+
+@pytest.mark.parametrize(("phi", "theta", "d", "const"), ARIMA_MODELS)
+def test_arima_recovers_simulated_orders_and_goes_on_from_its_state(phi, theta, d, const):
+    y = simulated(phi, theta, d, const)
+    fit = kernels.arima(y, 12, (len(phi), d, len(theta)))
+    found_phi, found_theta, found_d, found_const = kernels.arima_weights(fit["params"])
+    assert found_phi == pytest.approx(phi, abs=0.06) and found_theta == pytest.approx(theta, abs=0.06)
+    assert found_d == d and found_const == pytest.approx(const, rel=0.1) and fit["sigma"] == pytest.approx(1, abs=0.05)
+
+    # Forecast by the textbook recursion, with every value and error of the series.
+    z = np.diff(y, d).tolist()
+    errors = []
+    for t in range(len(z)):
+        known = t >= max(len(phi), 1 - d)
+        expected = found_const + sum(w * z[t - 1 - j] for j, w in enumerate(found_phi) if known)
+        expected += sum(w * errors[t - 1 - j] for j, w in enumerate(found_theta) if t > j)
+        errors.append(z[t] - expected if known else 0.0)
+    for _ in range(12):
+        z.append(found_const + sum(w * z[-1 - j] for j, w in enumerate(found_phi)) + sum(w * errors[-1 - j] for j, w in enumerate(found_theta)))
+        errors.append(0.0)
+    path = np.array(z[-12:])
+    for k in range(d, 0, -1):
+        path = np.diff(y, k - 1)[-1] + np.cumsum(path)
+    assert fit["mean"] == pytest.approx(path.tolist())
+
+    moving = states.candidate("ARIMA", fit["params"])
+    moving.add(y.tolist())
+    assert moving.ahead(np.ones(12), 1).tolist() == pytest.approx(fit["mean"])
+
+
+def test_arima_search_finds_the_order_and_rejects_unstable_fits():
+    assert kernels.arima_search(simulated([0.5, 0.3], [], 1), 5)["order"] == (2, 1, 0)
+    assert kernels.arima_search(simulated([], [0.6, 0.3], 1), 5)["order"] == (0, 1, 2)
+    assert kernels.arima_search(simulated([], [], 1), 5)["order"] == (0, 1, 0)
+    growing = 1.1 ** np.arange(60)
+    assert kernels.arima(growing, 3, (1, 1, 0))["fallback"]
+    assert kernels.arima_search(np.array([4.0]), 2)["mean"] == [4.0, 4.0]
+    assert kernels.arima_search(np.array([np.nan, 4.0]), 2)["order"] is None
+
+
 @pytest.mark.parametrize("horizon", [30, 60])
 def test_shared_regressor_equals_least_squares_on_explicit_examples(spark, horizon):
     rng = np.random.default_rng(11)

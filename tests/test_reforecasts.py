@@ -64,7 +64,7 @@ def test_calendar_folds_train_every_candidate_as_a_direct_fit_does(some_items):
         expected = {
             "Naive": np.full(22, y[-1]),
             "ETS": kernels.ets_search(y, [len(y) - 1], 22, 5)[0]["mean"],
-            "ARIMA": kernels.arima_111(y, 22)["mean"],
+            "ARIMA": kernels.arima(y, 22)["mean"],
         }
         dates = np.busday_offset(np.datetime64(own.ds.iloc[-1]), np.arange(1, 23)).astype(object)
         for model, mean in expected.items():
