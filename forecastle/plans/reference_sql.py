@@ -626,6 +626,9 @@ SELECT {_HISTORY_COLS} FROM weather_history
 UNION ALL
 SELECT {_HISTORY_COLS} FROM c WHERE rn = 1"""
 
+# Merging the logged days changes nothing in the table.
+COMPACT_WEATHER_HISTORY = INGEST_WEATHER_INCREMENTAL
+
 # ---- staging ---------------------------------------------------------------------------------
 
 STAGE_PRICE_EXTRACTS = """

@@ -113,6 +113,54 @@ def test_weather_stream_is_restartable_and_replay_safe(spark):
     assert weather_stream.history_table(spark, f"{work}/table").count() == 4
 
 
+def _flat(rows):
+    return sorted((r.place or "", r.obs_date, r.max_temp_c) for r in rows.collect())
+
+
+def test_compaction_changes_no_result_also_when_stopped_halfway(spark):
+    """Days fetched earlier but landed later win as before; repeated and placeless rows stay."""
+    work = tempfile.mkdtemp(prefix="compact-")
+    types = ["string", "date", "string"] + ["double"] * 8 + ["string"] * 4
+    old = ("p", dt.date(2024, 1, 1), "Somewhere", 1.5, 2.5, 1.0, 20.0, 25.0, 8.5, 0.1, 70.0, "맑음", "i", "a", "b")
+    history = spark.createDataFrame([old, old], ", ".join(f"{c} {t}" for c, t in zip(weather.HISTORY_COLUMNS, types, strict=True)))
+    tables = {"merged": f"{work}/merged", "plain": f"{work}/plain"}
+    for table in tables.values():
+        weather_stream.init_history_table(history, table)
+
+    def land(number, rows):
+        folder = f"{work}/landing/{number}"
+        _responses(spark, [(i, place, "", "", T0 + dt.timedelta(hours=hour), 200, _body([_day(f"2024-01-0{day}", max_t)]))
+                           for i, place, hour, day, max_t in rows]).coalesce(1).write.parquet(folder)
+        for name, table in tables.items():
+            weather_stream.ingest_weather(spark, f"{work}/landing", table, f"{work}/checkpoint-{name}")
+
+    def same():
+        merged, plain = (_flat(weather_stream.history_table(spark, t)) for t in tables.values())
+        assert merged == plain
+        return merged
+
+    land(1, [(1, "p", 5, 1, "30"), (2, "p", 5, 2, "31"), (3, None, 5, 2, "32")])
+    land(2, [(4, "p", 6, 3, "33"), (5, "p", 6, 2, "34")])
+    before = same()
+    assert [row[2] for row in before] == [32.0, 1.0, 1.0, 31.0, 33.0]
+
+    # A compaction that stopped before its switch leaves a table that no version names.
+    version = weather_stream._current(spark, tables["merged"])
+    weather_stream._stored(spark, tables["merged"], version).write.parquet(f"{tables['merged']}/stored/unfinished")
+    assert same() == before
+
+    weather_stream.compact_history(spark, tables["merged"])
+    version = weather_stream._current(spark, tables["merged"])
+    assert version.number == 1 and list(version.merged.values()) == [0] and same() == before
+    # Day 2 was fetched earlier by a response that lands only now, and so was the placeless day.
+    land(3, [(6, "p", 1, 2, "35"), (7, None, 1, 2, "36"), (8, "p", 9, 3, "37"), (9, "q", 9, 4, "38")])
+    assert [row[2] for row in same()] == [36.0, 1.0, 1.0, 35.0, 33.0, 38.0]
+    weather_stream.compact_history(spark, tables["merged"], streams_ended=True)
+    version = weather_stream._current(spark, tables["merged"])
+    assert weather_stream._batches_since(spark, tables["merged"], version).count() == 0
+    assert [row[2] for row in same()] == [36.0, 1.0, 1.0, 35.0, 33.0, 38.0]
+
+
 def test_extract_stream_stops_and_restarts_without_loss_or_repeats(spark):
     work = tempfile.mkdtemp(prefix="stage-")
     landed = dt.datetime(2024, 6, 1)
