@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forecastle.llm import bpe, exact_dedup, html_text, importance_sampling, line_dedup, packing, quality, secret_scan
 from forecastle.llm import simhash, toxicity, url_filter, vector_search
+from forecastle.llm.common import stored
 from forecastle.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -67,10 +68,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     components = F.transform("embedding", lambda x: x.cast("double"))
     rows = read_table(spark, root, "embeddings").select("vec_id", components.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = rows.where(F.col("vector").isNotNull() & finite).select(
-        "vec_id", F.transform("vector", lambda x: F.floor(x * 256)).alias("vector")
-    )
-    found = vector_search.nearest_by_inner_product(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    scaled = F.transform("vector", lambda x: F.floor(x * 256)).alias("vector")
+    # Ids may repeat, so every row gets a number of its own.
+    vectors = rows.where(F.col("vector").isNotNull() & finite).select("vec_id", scaled, F.monotonically_increasing_id().alias("row"))
+    vectors = stored(vectors, "vector-search")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    found = vector_search.nearest_by_inner_product(vectors, queries, NEIGHBOURS, row_col="row")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 

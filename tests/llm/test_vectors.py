@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from forecastle.llm import vector_search
+from forecastle.llm import queries, vector_search
 
 SCHEMA = "vec_id long, vector array<long>, id string, dims string"
 
@@ -46,6 +46,27 @@ def test_repeated_vectors_spread_over_the_blocks(spark):
     assert n_blocks == len(sizes) == 8 and max(sizes) < 750
 
 
+def test_repeated_and_unusable_embeddings_equal_a_full_comparison(spark, tmp_path):
+    """Rows that repeat an id or a whole row are each searched for and find each other."""
+    rng = random.Random(4)
+    rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(95, 160)]
+    rows += [rows[5], rows[5], (100, [0.5] * 6), (150, [float("nan")] * 6), (50, [float("inf")] + [0.0] * 5)]
+    rows += [(100, None), (None, [0.1] * 6), (100, [0.1] * 5 + [None])]
+    schema = "vec_id long, embedding array<float>, row string"
+    spark.createDataFrame([(*r, "x") for r in rows], schema).write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    usable = [(i, [int(np.floor(256 * float(np.float32(x)))) for x in v])
+              for i, v in rows if i is not None and v is not None and None not in v and np.isfinite(v).all()]
+    scores = []
+    for at, (query, q) in enumerate(usable):
+        if query % 50 == 0:
+            others = [(-sum(a * b for a, b in zip(q, v, strict=True)), i) for j, (i, v) in enumerate(usable) if j != at]
+            scores += [(query, rank, i, -s) for rank, (s, i) in enumerate(sorted(others)[:5], 1)]
+    found = queries.nearest_vectors(spark, str(tmp_path)).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == sorted(scores)
+    assert len(found) == 25
+
+
 def test_search_without_rows(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest_by_inner_product(nothing, nothing, 5).count() == 0
