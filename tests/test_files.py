@@ -114,3 +114,13 @@ def test_damaged_csv_files_are_set_aside_whole(spark):
         "sound": (3, None), "trailing": (1, None), "quote": (0, "unclosed quote"), "extra": (0, "extra field"),
         "bytes": (0, "bad encoding"), "nokey": (0, "no k column"), "nothing": (0, "empty"),
     }
+
+
+def test_fold_tables_have_few_files_whatever_the_number_of_tasks(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=16).selectExpr(
+        "CAST(id % 5 + 1 AS INT) AS fold", "IF(id % 3 = 0, 'test', 'train') AS role", "id"
+    )
+    files.write_folds(rows, f"{tmp_path}/folds")
+    assert len(list(tmp_path.glob("folds/fold=*/role=*/*.parquet"))) == 10
+    assert files.scan_folds(spark, f"{tmp_path}/folds").select("fold", "role", "id").exceptAll(rows).count() == 0
+    assert files.scan_folds(spark, f"{tmp_path}/folds").count() == 4000
