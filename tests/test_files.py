@@ -124,3 +124,12 @@ def test_fold_tables_have_few_files_whatever_the_number_of_tasks(spark, tmp_path
     assert len(list(tmp_path.glob("folds/fold=*/role=*/*.parquet"))) == 10
     assert files.scan_folds(spark, f"{tmp_path}/folds").select("fold", "role", "id").exceptAll(rows).count() == 0
     assert files.scan_folds(spark, f"{tmp_path}/folds").count() == 4000
+
+
+def test_csv_files_with_few_columns_are_read_with_few_spare_ones(spark, monkeypatch):
+    widths, align = [], files._align
+    monkeypatch.setattr(files, "_align", lambda names, required, width: widths.append(width) or align(names, required, width))
+    root = tempfile.mkdtemp(prefix="spare-")
+    _write(f"{root}/a.csv", "k,v\na,1\n")
+    rows, _ = files.scan_csv_tree(spark, root, "k string, v int")
+    assert [tuple(r) for r in rows.collect()] == [("a", 1)] and widths == [16]
