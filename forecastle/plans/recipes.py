@@ -184,7 +184,7 @@ def prepare_daily(
     panel = spark.read.parquet(f"{out_dir}/grid")
 
     if leak_free:
-        fold_rows, scaler = _leak_free_folds(panel.repartition("item_id"), n_folds, horizon, scale)
+        fold_rows, scaler = _leak_free_folds(panel, n_folds, horizon, scale)
         scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
     else:
         fold_rows = folds.step_folds(panel, n_folds, horizon).select(
@@ -224,28 +224,33 @@ def prepare_daily(
 
 
 def _leak_free_folds(panel: DataFrame, n_folds: int, horizon: int, scale: bool) -> tuple[DataFrame, DataFrame]:
-    """Fold rows filled and scaled from each fold's own rows (``panel`` partitioned by item).
+    """Fold rows filled and scaled from each fold's own rows.
 
     A fold part is a prefix of the series. Forward fill only looks back, so the whole-series
     fill is already right inside a prefix, except for leading rows filled backward from a
-    value beyond the prefix: those stay NULL. Extremes come from the fold's training rows.
+    value beyond the prefix: those stay NULL. Extremes come from the fold's training rows. They are
+    taken from the panel, which has each row once, so that the fold rows need no sort or shuffle.
     """
-    rows = folds.step_folds(panel, n_folds, horizon)
     cutoff = F.when(F.col("role") == "train", F.col("fold") * horizon).otherwise((F.col("fold") - 1) * horizon)
-    rows = rows.withColumn("target", F.when(F.col("first_value_from_end") > cutoff, F.col("target")))
+    target = F.when(F.col("first_value_from_end") > cutoff, F.col("target"))
+    columns = ["fold", "role", "item_id", "timestamp", "target", "is_horizon"]
     if not scale:
-        scaler = rows.limit(0).select("fold", "item_id", F.lit("target").alias("column"),
-                                      F.lit(None).cast("double").alias("data_min"), F.lit(None).cast("double").alias("data_max"))
-        return rows.select("fold", "role", "item_id", "timestamp", "target", "is_horizon"), scaler
-    part = Window.partitionBy("fold", "item_id")
-    train_value = F.when(F.col("role") == "train", F.col("target"))
-    rows = rows.withColumn("_lo", F.min(train_value).over(part)).withColumn("_hi", F.max(train_value).over(part))
-    scaled = rows.select(
-        "fold", "role", "item_id", "timestamp",
-        ((F.col("target") - F.col("_lo")) / series.scale_range(F.col("_lo"), F.col("_hi"))).alias("target"),
-        "is_horizon", "_lo", "_hi",
-    )
-    scaler = scaled.where(F.col("role") == "train").groupBy("fold", "item_id").agg(
-        F.lit("target").alias("column"), F.first("_lo").alias("data_min"), F.first("_hi").alias("data_max")
-    )
-    return scaled.drop("_lo", "_hi"), scaler
+        rows = folds.step_folds(panel, n_folds, horizon).withColumn("target", target).select(*columns)
+        return rows, rows.limit(0).select("fold", "item_id", F.lit("target").alias("column"),
+                                          F.lit(None).cast("double").alias("data_min"), F.lit(None).cast("double").alias("data_max"))
+
+    def limits(k: int) -> Column:
+        trained = F.col("position_from_end") > k * horizon
+        value = F.when(trained & (F.col("first_value_from_end") > k * horizon), F.col("target"))
+        return F.struct(
+            F.lit(k).alias("fold"), F.lit("target").alias("column"), F.min(value).alias("data_min"), F.max(value).alias("data_max"),
+            F.max(trained).alias("trained"),
+        )
+
+    per_item = panel.groupBy("item_id").agg(F.array(*[limits(k) for k in range(1, n_folds + 1)]).alias("_limits"))
+    rows = folds.step_folds(panel.join(per_item, "item_id"), n_folds, horizon).withColumn("target", target)
+    own = F.get("_limits", F.col("fold") - 1)
+    low, high = own["data_min"], own["data_max"]
+    scaled = rows.withColumn("target", (F.col("target") - low) / series.scale_range(low, high)).select(*columns)
+    scaler = per_item.select("item_id", F.inline("_limits")).where("trained").select("fold", "item_id", "column", "data_min", "data_max")
+    return scaled, scaler

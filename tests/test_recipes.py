@@ -130,3 +130,13 @@ def test_leak_free_business_parts_are_filled_from_their_own_bars(spark):
                 assert limits[(fold, item, column)] == (low, high)
                 scaled = (values[i] - low) / ((high - low) or 1.0)
             assert got[(fold, role, item, ds)][i] == (None if scaled is None else pytest.approx(scaled))
+
+
+def test_leak_free_scaling_does_not_sort_the_fold_rows(spark):
+    panel = spark.range(1, 101).selectExpr(
+        "'A' AS item_id", "DATE'2024-01-01' AS timestamp", "id AS pos", "101 - id AS position_from_end", "100L AS series_rows",
+        "100L AS first_value_from_end", "CAST(id AS DOUBLE) AS target",
+    )
+    rows, scaler = recipes._leak_free_folds(panel, 2, 30, True)
+    assert "Window" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in scaler.collect()) == [(1, "A", "target", 1.0, 70.0), (2, "A", "target", 1.0, 40.0)]
