@@ -1,9 +1,10 @@
-"""NumPy kernels run per series inside ``applyInPandas`` tasks.
+"""NumPy kernels run inside tasks, on a few series at a time.
 
-Each kernel gets one item's whole series (one row per grid date, bounded by the calendar
+Each kernel gets items' whole series (one row per grid date, bounded by the calendar
 span) and the list of fold origins (index of each fold's newest training row). Because every
 fold trains on a prefix of the same series, one pass over the series gives each fold's
-fitted state and in-sample error at its origin.
+fitted state and in-sample error at its origin. Kernels that go through a series row by row take
+many series in each step, since a NumPy call costs far more than the few numbers of one series.
 """
 
 from __future__ import annotations
@@ -26,7 +27,12 @@ def ets_grid() -> np.ndarray:
 
 
 def ets_search(y: np.ndarray, origins: list[int], horizon: int, season: int) -> list[dict]:
-    """Additive Holt-Winters in error-correction form, all grid points at once.
+    """``ets_search_all`` of one series."""
+    return ets_search_all([y], [origins], horizon, season)[0]
+
+
+def ets_search_all(series: list[np.ndarray], origins: list[list[int]], horizon: int, season: int) -> list[list[dict]]:
+    """Additive Holt-Winters in error-correction form, all series and grid points at once.
 
     ``yhat[t] = l + b + s[t-m]``, ``e = y[t] - yhat``, ``l <- l + b + a*e``,
     ``b <- b + a*beta*e``, ``s[t] <- s[t-m] + gamma*e``; start ``l = y[0]``, ``b = 0``,
@@ -35,37 +41,48 @@ def ets_search(y: np.ndarray, origins: list[int], horizon: int, season: int) ->
     """
     grid = ets_grid()
     alpha, beta, gamma = grid[:, 0], grid[:, 1], grid[:, 2]
-    n = len(y)
-    out = []
-    if n == 0 or np.isnan(y).all():
-        return [dict(origin=o, mean=[np.nan] * horizon, sigma=np.nan, alpha=np.nan, beta=np.nan, gamma=np.nan) for o in origins]
-    level = np.full(len(grid), y[0])
-    trend = np.zeros(len(grid))
-    seas = np.zeros((season, len(grid)))
-    sse = np.zeros(len(grid))
-    wanted = {o: i for i, o in enumerate(origins)}
-    states: dict[int, tuple] = {}
-    if 0 in wanted:
-        states[0] = (level.copy(), trend.copy(), seas.copy(), sse.copy(), 0)
-    for t in range(1, n):
-        k = t % season
-        err = y[t] - (level + trend + seas[k])
-        sse += err * err
-        level, trend = level + trend + alpha * err, trend + alpha * beta * err
-        seas[k] = seas[k] + gamma * err
-        if t in wanted:
-            states[t] = (level.copy(), trend.copy(), seas.copy(), sse.copy(), t)
+    # The longest series comes first, so that those still running at any time stand together.
+    known = [i for i, y in enumerate(series) if len(y) and not np.isnan(y).all()]
+    known.sort(key=lambda i: -len(series[i]))
+    lengths = np.array([len(series[i]) for i in known], dtype=int)
+    values = np.zeros((lengths.max(initial=1), len(known), 1))
+    for column, i in enumerate(known):
+        values[: len(series[i]), column, 0] = series[i]
+    wanted: dict[int, list[int]] = {}
+    for column, i in enumerate(known):
+        for origin in set(origins[i]):
+            wanted.setdefault(origin, []).append(column)
+
+    level = np.repeat(values[0], len(grid), axis=1)
+    trend, sse = np.zeros_like(level), np.zeros_like(level)
+    seas = np.zeros((season, *level.shape))
+    states: dict[tuple[int, int], tuple] = {}
+    for t in range(len(values)):
+        if t:
+            n = int(np.searchsorted(-lengths, -t))  # series with more than t values
+            now, slope, repeated = level[:n], trend[:n], seas[t % season, :n]
+            now += slope
+            err = values[t, :n] - (now + repeated)
+            sse[:n] += err * err
+            now += alpha * err
+            slope += alpha * beta * err
+            repeated += gamma * err
+        for c in wanted.get(t, ()):
+            states[known[c], t] = (level[c].copy(), trend[c].copy(), seas[:, c].copy(), sse[c].copy())
+
     steps = np.arange(1, horizon + 1)
-    for o in origins:
-        lv, tr, ss, err_sum, t = states[o]
+
+    def result(i: int, t: int) -> dict:
+        if i not in fitted:
+            return dict(origin=t, mean=[np.nan] * horizon, sigma=np.nan, alpha=np.nan, beta=np.nan, gamma=np.nan)
+        lv, tr, ss, err_sum = states[i, t]
         best = int(np.argmin(err_sum)) if t > 0 else 0
-        idx = (t + steps) % season
-        mean = lv[best] + steps * tr[best] + ss[idx, best]
+        mean = lv[best] + steps * tr[best] + ss[(t + steps) % season, best]
         sigma = float(np.sqrt(err_sum[best] / t)) if t > 0 else np.nan
-        out.append(
-            dict(origin=o, mean=mean.tolist(), sigma=sigma, alpha=alpha[best], beta=beta[best], gamma=gamma[best])
-        )
-    return out
+        return dict(origin=t, mean=mean.tolist(), sigma=sigma, alpha=alpha[best], beta=beta[best], gamma=gamma[best])
+
+    fitted = set(known)
+    return [[result(i, t) for t in own] for i, own in enumerate(origins)]
 
 
 def _lstsq(x: np.ndarray, z: np.ndarray) -> np.ndarray | None:
@@ -102,20 +119,35 @@ def _dies_out(weights: np.ndarray) -> bool:
 
 
 def arima(y: np.ndarray, horizon: int, order: tuple[int, int, int] = (1, 1, 1), long_ar: int = 10) -> dict:
-    """ARIMA(p, d, q), fitted by the two regressions of Hannan and Rissanen.
+    """``arima_all`` of one series."""
+    return arima_all([y], horizon, order, long_ar)[0]
+
+
+def arima_all(series: list[np.ndarray], horizon: int, order: tuple[int, int, int] = (1, 1, 1), long_ar: int = 10) -> list[dict]:
+    """An ARIMA model of the given order for each series, with its forecast.
+
+    Falls back to repeating the last value when a fit is singular or not stable and invertible."""
+    params = [arima_fit(y, order, long_ar) for y in series]
+    paths = iter(arima_paths([y for y, own in zip(series, params) if own], [own for own in params if own], horizon))
+    out = []
+    for y, own in zip(series, params):
+        mean, sigma = next(paths) if own else (np.full(horizon, y[-1]), np.nan)
+        out.append(dict(mean=mean.tolist(), params=own, sigma=sigma, fallback=not own))
+    return out
+
+
+def arima_fit(y: np.ndarray, order: tuple[int, int, int], long_ar: int = 10) -> dict[str, float]:
+    """Parameters of ARIMA(p, d, q), fitted by the two regressions of Hannan and Rissanen.
 
     1. Difference ``d`` times; fit a long AR(``long_ar``) by least squares and keep its residuals.
        Without an MA part (``q = 0``) this step is left out.
     2. Regress ``z[t]`` on its own last ``p`` values and the last ``q`` residuals.
-    Only for ``d = 0`` do both have a constant.
-    Forecasts recurse on the differences and are integrated from the last values. Falls back
-    to repeating the last value when a fit is singular or not stable and invertible.
+    Only for ``d = 0`` do both have a constant. Empty if a fit is singular or not stable and invertible.
     """
     p, d, q = order
-    naive = dict(mean=[y[-1]] * horizon, params={}, sigma=np.nan, fallback=True)
     skip = long_ar if q else 0
     if np.isnan(y).any() or len(y) < skip + d + max(p, q) + 2:
-        return naive
+        return {}
     z = differences(y, d)[-1]
     n = len(z)
 
@@ -130,38 +162,60 @@ def arima(y: np.ndarray, horizon: int, order: tuple[int, int, int] = (1, 1, 1),
         lags = np.column_stack(lagged(z, long_ar, long_ar) + constant(long_ar))
         ar = _lstsq(lags, z[long_ar:])
         if ar is None:
-            return naive
+            return {}
         resid[long_ar:] = z[long_ar:] - lags @ ar
     start = skip + max(p, q)
     columns = lagged(z, p, start) + lagged(resid, q, start) + constant(start)
     coef = _lstsq(np.column_stack(columns), z[start:]) if columns else np.empty(0)
     if coef is None or not _dies_out(coef[:p]) or not _dies_out(-coef[p : p + q]):
-        return naive
+        return {}
     names = [f"{name}{lag if lag > 1 else ''}" for name, lags in (("phi", p), ("theta", q)) for lag in range(1, lags + 1)]
-    params = dict(zip([*names, "const"], coef.tolist())) | {"d": float(d)}
-    mean, sigma = arima_path(y, params, horizon)
-    return dict(mean=mean.tolist(), params=params, sigma=sigma, fallback=False)
+    return dict(zip([*names, "const"], coef.tolist())) | {"d": float(d)}
 
 
 def arima_path(y: np.ndarray, params: dict[str, float], horizon: int) -> tuple[np.ndarray, float]:
-    """The forecast of an ARIMA model with given parameters, and its one-step residual spread."""
-    phi, theta, d, const = arima_weights(params)
-    levels = differences(y, d)
-    z = levels[-1]
-    # The first values have nothing to be compared with.
-    first = max(len(phi), 1 - d)
-    own = z[first:] - const
-    for lag, weight in enumerate(phi, 1):
-        own = own - weight * z[first - lag : len(z) - lag]
-    errors = [0.0] * (first + len(theta))
-    for value in own.tolist():
-        for lag, weight in enumerate(theta, 1):
-            value -= weight * errors[-lag]
-        errors.append(value)
-    counted = np.array(errors[first + len(theta) :])
-    sigma = float(np.sqrt(np.mean(counted**2))) if len(counted) else np.nan
-    ahead = arma_ahead(z[len(z) - len(phi) :].tolist(), errors[len(errors) - len(theta) :], phi, theta, const, horizon)
-    return integrate(ahead, [level[-1] for level in levels[:d]]), sigma
+    """``arima_paths`` of one series."""
+    return arima_paths([y], [params], horizon)[0]
+
+
+def arima_paths(series: list[np.ndarray], params: list[dict[str, float]], horizon: int) -> list[tuple[np.ndarray, float]]:
+    """For each series, the forecast of an ARIMA model with given parameters, which recurses on the
+    differences and is integrated from the last values, and the model's one-step residual spread."""
+    weights = [arima_weights(own) for own in params]
+    levels = [differences(y, d) for y, (_, _, d, _) in zip(series, weights)]
+    unexplained = []
+    for (phi, _, d, const), (*_, z) in zip(weights, levels):
+        # The first values have nothing to be compared with.
+        first = max(len(phi), 1 - d)
+        own = z[first:] - const
+        for lag, weight in enumerate(phi, 1):
+            own = own - weight * z[first - lag : len(z) - lag]
+        unexplained.append(own)
+    out = []
+    for (phi, theta, d, const), level, errors in zip(weights, levels, _errors(unexplained, [theta for _, theta, _, _ in weights])):
+        sigma = float(np.sqrt(np.mean(errors**2))) if len(errors) else np.nan
+        newest = [0.0] * len(theta) + errors.tolist()
+        ahead = arma_ahead(
+            level[-1][len(level[-1]) - len(phi) :].tolist(), newest[len(newest) - len(theta) :], phi, theta, const, horizon
+        )
+        out.append((integrate(ahead, [values[-1] for values in level[:d]]), sigma))
+    return out
+
+
+def _errors(unexplained: list[np.ndarray], thetas: list[list[float]]) -> list[np.ndarray]:
+    """What remains of each series once its own earlier errors, weighted by ``thetas``, are taken off."""
+    lags = max(map(len, thetas), default=0)
+    if not lags:
+        return unexplained
+    weights = np.zeros((lags, len(thetas)))
+    errors = np.zeros((lags + max(map(len, unexplained)), len(thetas)))
+    for i, (own, theta) in enumerate(zip(unexplained, thetas)):
+        weights[: len(theta), i] = theta
+        errors[lags : lags + len(own), i] = own
+    for t in range(lags, len(errors)):
+        for lag in range(1, lags + 1):
+            errors[t] -= weights[lag - 1] * errors[t - lag]
+    return [errors[lags : lags + len(own), i].copy() for i, own in enumerate(unexplained)]
 
 
 def arma_next(values: list[float], errors: list[float], phi: list[float], theta: list[float], const: float) -> float:
@@ -197,20 +251,28 @@ ARIMA_ORDERS = ((0, 1, 0), (1, 1, 0), (2, 1, 0), (0, 1, 1), (0, 1, 2), (1, 1, 1)
 
 
 def arima_search(y: np.ndarray, horizon: int, orders: tuple[tuple[int, int, int], ...] = ARIMA_ORDERS) -> dict:
-    """The ARIMA model among ``orders`` with the least Bayesian information criterion.
+    """``arima_search_all`` of one series."""
+    return arima_search_all([y], horizon, orders)[0]
+
+
+def arima_search_all(
+    series: list[np.ndarray], horizon: int, orders: tuple[tuple[int, int, int], ...] = ARIMA_ORDERS
+) -> list[dict]:
+    """For each series, the ARIMA model among ``orders`` with the least Bayesian information criterion.
 
     Orders that can't be fitted are left out. The result also has the ``order`` chosen, which is
     None if none could be fitted.
     """
-    best, least = arima(y, horizon, (0, 1, 0)) | dict(params={}, fallback=True, order=None), np.inf
+    best = [fit | dict(params={}, fallback=True, order=None) for fit in arima_all(series, horizon, (0, 1, 0))]
+    least = [np.inf] * len(series)
     for order in orders:
-        fit = arima(y, horizon, order)
-        if fit["fallback"] or np.isnan(fit["sigma"]):
-            continue
-        n = len(y) - order[1]
-        cost = n * np.log(max(fit["sigma"] ** 2, 1e-300)) + (order[0] + order[2] + (order[1] == 0)) * np.log(n)
-        if cost < least:
-            best, least = fit | dict(order=order), cost
+        for i, fit in enumerate(arima_all(series, horizon, order)):
+            if fit["fallback"] or np.isnan(fit["sigma"]):
+                continue
+            n = len(series[i]) - order[1]
+            cost = n * np.log(max(fit["sigma"] ** 2, 1e-300)) + (order[0] + order[2] + (order[1] == 0)) * np.log(n)
+            if cost < least[i]:
+                best[i], least[i] = fit | dict(order=order), cost
     return best
 
 

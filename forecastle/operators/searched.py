@@ -1,14 +1,17 @@
-"""Searched per-series models (exponential smoothing grid search, ARIMA) run as grouped
-pandas functions over the item-partitioned panel.
+"""Searched per-series models (exponential smoothing grid search, ARIMA) run inside
+tasks over the item-partitioned panel.
 
-The group is one item's series, whose size is bounded by the calendar span (one row per
-day), not by how much raw data was delivered. Output rows are one per fold, item and step.
+Each task takes in a few items' series at a time. Their size is bounded by the calendar span (one
+row per day), not by how much raw data was delivered. Output rows are one per fold, item and step.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
+from itertools import batched
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 
 from forecastle.functions import nan_to_null
 from forecastle.operators import folds, kernels
-from forecastle.operators.kernels import arima, arima_search, ets_search
+from forecastle.operators.kernels import arima_all, arima_search_all, ets_search_all
 from forecastle.operators.models import grid_date
+from forecastle.operators.series import by_item
 
 # The grouped functions and the kernels they call travel to the Python workers by value, so
 # executors need nothing installed beyond NumPy and pandas.
@@ -34,10 +38,56 @@ ARIMA_SCHEMA = (
 )
 
 
-def _origins(series: pd.DataFrame, from_fold: int) -> dict[int, int]:
-    """Fold -> index of its newest training row, for folds that have one."""
-    first = series["pos"].iat[0]
-    return {from_fold + i: int(o - first) for i, o in enumerate(series["origins"].iat[0]) if o >= first}
+# Series that a task fits together.
+SERIES_AT_ONCE = 64
+
+
+def _series(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each item's rows, from frames that are sorted by item."""
+    held = None
+    for frame in frames:
+        if held is not None:
+            frame = pd.concat([held, frame], ignore_index=True)
+        if frame.empty:
+            continue
+        items = frame["item_id"].to_numpy()
+        starts = [0, *(np.flatnonzero(items[1:] != items[:-1]) + 1).tolist()]
+        for start, end in zip(starts, starts[1:]):
+            yield frame.iloc[start:end]
+        held = frame.iloc[starts[-1] :]
+    if held is not None:
+        yield held
+
+
+def _fitted(
+    rows: DataFrame, fit: Callable[[list[np.ndarray], list[list[int]]], list[list[dict]]], estimates: list[str], from_fold: int,
+    horizon: int, schema: str,
+) -> DataFrame:
+    """Forecasts by ``fit``, which gets several series with the indexes of their folds' newest training
+    rows and returns a result for each of these."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in batched(_series(frames), SERIES_AT_ONCE):
+            keys, values, ends = [], [], []
+            for own in group:
+                first = own["pos"].iat[0]
+                # Only folds that have training rows.
+                found = {from_fold + i: int(o) for i, o in enumerate(own["origins"].iat[0]) if o >= first}
+                keys.append([(fold, own["item_id"].iat[0], o) for fold, o in found.items()])
+                values.append(own["target"].to_numpy(dtype=float))
+                ends.append([int(o - first) for o in found.values()])
+            results = [r for own in fit(values, ends) for r in own]
+            if not results:
+                continue
+            out = pd.DataFrame([k for own in keys for k in own], columns=["fold", "item_id", "origin_pos"])
+            for name in ("sigma", *estimates):
+                out[name] = [r[name] for r in results]
+            out = out.loc[out.index.repeat(horizon)]
+            out["step"] = np.tile(np.arange(1, horizon + 1), len(results))
+            out["mean"] = np.array([r["mean"] for r in results], dtype=float).ravel()
+            yield out[[c.split()[0] for c in schema.split(", ")]]
+
+    return by_item(rows).sortWithinPartitions("item_id", "pos").mapInPandas(run, schema)
 
 
 def _clean(out: DataFrame, calendar: str) -> DataFrame:
@@ -66,20 +116,11 @@ def forecast_ets_search(
     per fold on its training prefix and forecast ``horizon`` steps from the fold origin. A column
     ``origins`` of ``panel`` replaces the origins of step folds."""
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        y = pdf["target"].to_numpy(dtype=float)
-        pos = pdf["pos"].to_numpy()
-        origins = _origins(pdf, from_fold)
-        rows = []
-        fits = ets_search(y, list(origins.values()), horizon, season)
-        for (fold, o), f in zip(origins.items(), fits, strict=True):
-            for step in range(1, horizon + 1):
-                rows.append((fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"],
-                             f["alpha"], f["beta"], f["gamma"]))
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in SEARCH_SCHEMA.split(", ")])
-
-    out = _by_item(panel, n_folds, horizon, from_fold).groupBy("item_id").applyInPandas(fit, SEARCH_SCHEMA)
+    def fit(series: list[np.ndarray], origins: list[list[int]]) -> list[list[dict]]:
+        return ets_search_all(series, origins, horizon, season)
+
+    rows = _by_item(panel, n_folds, horizon, from_fold)
+    out = _fitted(rows, fit, ["alpha", "beta", "gamma"], from_fold, horizon, SEARCH_SCHEMA)
     return _clean(out, calendar)
 
 
@@ -99,18 +140,12 @@ def forecast_arima(
     it is empty where no model could be fitted and the newest value is repeated.
     """
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        y = pdf["target"].to_numpy(dtype=float)
-        pos = pdf["pos"].to_numpy()
-        rows = []
-        for fold, o in _origins(pdf, from_fold).items():
-            f = arima(y[: o + 1], horizon, order) if order else arima_search(y[: o + 1], horizon)
-            for step in range(1, horizon + 1):
-                rows.append((fold, pdf["item_id"].iat[0], step, int(pos[o]), f["mean"][step - 1], f["sigma"], f["params"]))
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in ARIMA_SCHEMA.split(", ")])
-
-    out = _by_item(panel, n_folds, horizon, from_fold).groupBy("item_id").applyInPandas(fit, ARIMA_SCHEMA)
+    def fit(series: list[np.ndarray], origins: list[list[int]]) -> list[list[dict]]:
+        known = [y[: o + 1] for y, own in zip(series, origins) for o in own]
+        fits = iter(arima_all(known, horizon, order) if order else arima_search_all(known, horizon))
+        return [[next(fits) for _ in own] for own in origins]
+
+    out = _fitted(_by_item(panel, n_folds, horizon, from_fold), fit, ["params"], from_fold, horizon, ARIMA_SCHEMA)
     return _clean(out, calendar)
 
 

@@ -233,3 +233,12 @@ def test_candidate_leaderboard_covers_each_preset_and_agrees_with_the_baselines(
     for key, row in base.iterrows():
         for col in ("score_val", "score_test"):
             assert naive.loc[key, col] == pytest.approx(row[col], rel=1e-9, abs=1e-12, nan_ok=True)
+
+
+def test_series_fitted_together_get_the_same_models_as_alone():
+    noise = np.random.default_rng(5)
+    series = [100 + np.cumsum(noise.normal(size=n)) for n in (1, 40, 200, 90)] + [np.full(30, np.nan), np.full(50, 3.0)]
+    origins = [[len(y) - 1, max(len(y) - 31, 0)] for y in series]
+    together = kernels.ets_search_all(series, origins, 10, 7)
+    np.testing.assert_equal(together, [kernels.ets_search(y, own, 10, 7) for y, own in zip(series, origins)])
+    np.testing.assert_equal(kernels.arima_all(series, 10), [kernels.arima(y, 10) for y in series])
