@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from forecastle.operators import kernels
 from forecastle.operators.models import NORMAL_QUANTILES
+from forecastle.operators.series import by_item
 
 # As for the searched models, the code travels to the Python workers by value.
 cloudpickle.register_pickle_by_value(kernels)
@@ -273,28 +274,30 @@ def forecast_from_states(
             parts.append(_issue(members, newest, horizon, calendar))
         if not parts:
             return pd.DataFrame(columns=[c.split()[0] for c in FORECAST_SCHEMA.split(", ")])
-        out = pd.concat(parts, ignore_index=True)
+        out = pd.DataFrame({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
         out.insert(0, "item_id", (own if len(own) else rows)["item_id"].iat[0])
         return out
 
+    # States and new rows are few bytes for many forecasts, so their tasks must not be merged by size.
     return (
-        states.groupBy("item_id")
-        .cogroup(since.select("item_id", "timestamp", "target").groupBy("item_id"))
+        by_item(states).groupBy("item_id")
+        .cogroup(by_item(since.select("item_id", "timestamp", "target")).groupBy("item_id"))
         .applyInPandas(run, FORECAST_SCHEMA)
     )
 
 
-def _issue(members: list[tuple[float, Candidate]], date: object, horizon: int, calendar: str) -> pd.DataFrame:
-    """One forecast of ``horizon`` steps after ``date``."""
+def _issue(members: list[tuple[float, Candidate]], date: object, horizon: int, calendar: str) -> dict[str, np.ndarray]:
+    """The columns of one forecast of ``horizon`` steps after ``date``."""
     steps = np.arange(1, horizon + 1)
     day = np.datetime64(date, "D")
     dates = day + steps if calendar == "daily" else np.busday_offset(day, steps, roll="backward")
     # 1970-01-01 was a Thursday; days count from 1 = Sunday.
     weekdays = (dates.astype(int) + 4) % 7 + 1
-    out = {"issued_on": date, "step": steps, "timestamp": dates.astype(object), "mean": None} | dict.fromkeys(NORMAL_QUANTILES)
-    if members:
-        paths = [(w, m.ahead(weekdays, int((day.astype(int) + 4) % 7 + 1)), m.spread(steps)) for w, m in members]
-        out["mean"] = sum(w * mean for w, mean, _ in paths)
-        for name, z in NORMAL_QUANTILES.items():
-            out[name] = sum(w * (mean + z * spread) for w, mean, spread in paths)
-    return pd.DataFrame(out)
+    issued = np.full(horizon, day.astype(object), dtype=object)
+    out = {"issued_on": issued, "step": steps, "timestamp": dates.astype(object)}
+    if not members:
+        return out | {name: np.full(horizon, None) for name in ("mean", *NORMAL_QUANTILES)}
+    paths = [(w, m.ahead(weekdays, int((day.astype(int) + 4) % 7 + 1)), m.spread(steps)) for w, m in members]
+    out["mean"] = sum(w * mean for w, mean, _ in paths)
+    z = np.array([*NORMAL_QUANTILES.values()])[:, None]
+    return out | dict(zip(NORMAL_QUANTILES, sum(w * (mean + z * spread) for w, mean, spread in paths)))

@@ -161,3 +161,10 @@ def test_a_release_goes_on_with_newer_prices_and_for_one_item(spark, sf0001):
         member.add(y)
         expected += fit.weight * member.ahead(WEEKDAYS, 7)
     assert [r.mean for r in found] == pytest.approx(expected.tolist())
+
+
+def test_forecasts_from_few_new_rows_are_spread_over_tasks(spark):
+    since = spark.range(64).selectExpr("CAST(id AS STRING) AS item_id", "DATE'2024-01-01' AS timestamp", "1.0D AS target")
+    out = states.forecast_from_states(spark.createDataFrame([], states.STATE_SCHEMA), since, 3, every_row=True)
+    found = out.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 64 * 3 and len({r.task for r in found}) > 1
