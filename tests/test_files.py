@@ -133,3 +133,17 @@ def test_csv_files_with_few_columns_are_read_with_few_spare_ones(spark, monkeypa
     _write(f"{root}/a.csv", "k,v\na,1\n")
     rows, _ = files.scan_csv_tree(spark, root, "k string, v int")
     assert [tuple(r) for r in rows.collect()] == [("a", 1)] and widths == [16]
+
+
+def test_small_csv_files_are_read_in_few_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.csv").write_text(f"ric,close_px\nA{i},{i}\nB{i},{i}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        found = files._scan(spark, str(tmp_path), StructType.fromDDL("ric string, close_px double"), "ric")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(found.inputFiles()) <= 8
+    rows = {(r.ric, r.close_px) for r in found.where("reason is null").collect()}
+    assert rows == {(f"{name}{i}", str(i)) for name in "AB" for i in range(40)}
