@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from forecastle.operators.models import grid_date
 from forecastle.operators.series import by_item
 
 # The grouped functions and the kernels they call travel to the Python workers by value, so
-# executors need nothing installed beyond NumPy and pandas.
+# executors need nothing installed beyond NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(kernels)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,22 +41,27 @@ ARIMA_SCHEMA = (
 # Series that a task fits together.
 SERIES_AT_ONCE = 64
 
+# Columns of the results that are not doubles.
+ARROW_TYPES = {
+    "fold": pa.int32(), "item_id": pa.string(), "origin_pos": pa.int64(), "params": pa.map_(pa.string(), pa.float64())
+}
 
-def _series(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each item's rows, from frames that are sorted by item."""
-    held = None
-    for frame in frames:
-        if held is not None:
-            frame = pd.concat([held, frame], ignore_index=True)
-        if frame.empty:
+
+def _series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each item's rows, from batches that are sorted by item."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        items = frame["item_id"].to_numpy()
-        starts = [0, *(np.flatnonzero(items[1:] != items[:-1]) + 1).tolist()]
-        for start, end in zip(starts, starts[1:]):
-            yield frame.iloc[start:end]
-        held = frame.iloc[starts[-1] :]
-    if held is not None:
-        yield held
+        items = batch.column("item_id")
+        codes = items.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        for start, end in pairwise([0, *(np.flatnonzero(codes[1:] != codes[:-1]) + 1).tolist(), len(codes)]):
+            if held and held[0].column("item_id")[0].as_py() != items[start].as_py():
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _fitted(
@@ -66,28 +71,30 @@ def _fitted(
     """Forecasts by ``fit``, which gets several series with the indexes of their folds' newest training
     rows and returns a result for each of these."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in batched(_series(frames), SERIES_AT_ONCE):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched(_series(batches), SERIES_AT_ONCE):
             keys, values, ends = [], [], []
             for own in group:
-                first = own["pos"].iat[0]
+                first = own["pos"][0].as_py()
                 # Only folds that have training rows.
-                found = {from_fold + i: int(o) for i, o in enumerate(own["origins"].iat[0]) if o >= first}
-                keys.append([(fold, own["item_id"].iat[0], o) for fold, o in found.items()])
-                values.append(own["target"].to_numpy(dtype=float))
-                ends.append([int(o - first) for o in found.values()])
+                origins = map(int, own["origins"][0].as_py().split())
+                found = {from_fold + i: o for i, o in enumerate(origins) if o >= first}
+                keys += [(fold, own["item_id"][0].as_py(), o) for fold, o in found.items()]
+                values.append(own["target"].to_numpy().astype(float))
+                ends.append([o - first for o in found.values()])
             results = [r for own in fit(values, ends) for r in own]
             if not results:
                 continue
-            out = pd.DataFrame([k for own in keys for k in own], columns=["fold", "item_id", "origin_pos"])
+            each = np.arange(len(results)).repeat(horizon)
+            made = {name: pa.array(column, ARROW_TYPES[name]).take(each) for name, column in zip(("fold", "item_id", "origin_pos"), zip(*keys))}
             for name in ("sigma", *estimates):
-                out[name] = [r[name] for r in results]
-            out = out.loc[out.index.repeat(horizon)]
-            out["step"] = np.tile(np.arange(1, horizon + 1), len(results))
-            out["mean"] = np.array([r["mean"] for r in results], dtype=float).ravel()
-            yield out[[c.split()[0] for c in schema.split(", ")]]
+                column = [list(r[name].items()) if name == "params" else r[name] for r in results]
+                made[name] = pa.array(column, ARROW_TYPES.get(name, pa.float64()), from_pandas=True).take(each)
+            made["step"] = pa.array(np.tile(np.arange(1, horizon + 1), len(results)), pa.int32())
+            made["mean"] = pa.array(np.array([r["mean"] for r in results], dtype=float).ravel())
+            yield pa.RecordBatch.from_pydict({name: made[name] for name in (c.split()[0] for c in schema.split(", "))})
 
-    return by_item(rows).sortWithinPartitions("item_id", "pos").mapInPandas(run, schema)
+    return by_item(rows).sortWithinPartitions("item_id", "pos").mapInArrow(run, schema)
 
 
 def _clean(out: DataFrame, calendar: str) -> DataFrame:
@@ -98,10 +105,11 @@ def _clean(out: DataFrame, calendar: str) -> DataFrame:
 
 
 def _by_item(panel: DataFrame, n_folds: int, horizon: int, from_fold: int) -> DataFrame:
-    """Series with the fold origins, by default those of step folds. Only first rows carry them."""
+    """Series with the fold origins, by default those of step folds. Only first rows carry them, as
+    text: Spark takes far longer to hand over a column of lists, even where it is NULL."""
     origins = F.col("origins") if "origins" in panel.columns else folds.step_origins(n_folds, horizon, from_fold)
     first = F.col("pos") == F.col("first_pos") if "first_pos" in panel.columns else F.col("position_from_end") == F.col("series_rows")
-    return panel.select("item_id", "pos", "target", F.when(first, origins).alias("origins"))
+    return panel.select("item_id", "pos", "target", F.when(first, F.array_join(origins.cast("array<string>"), " ")).alias("origins"))
 
 
 def forecast_ets_search(
