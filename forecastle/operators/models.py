@@ -67,6 +67,21 @@ def _origin(train: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
     )
 
 
+def _last_season(season: int) -> list[Column]:
+    """The newest ``season`` training values, each by the rows it lies back from the origin.
+
+    Plain maxima keep the aggregate's buffers small and of fixed size. With lists in them, Spark would
+    sort all training rows once a task has more than a few series."""
+    lag = F.col("origin_pos") - F.col("pos")
+    return [F.max(F.when(lag == back, F.col("target"))).alias(f"_back{back}") for back in range(season)]
+
+
+def _season_ago(step: Column, season: int) -> Column:
+    """The value that lies whole seasons before ``step``."""
+    back = season * (F.floor((step - 1) / season) + 1) - step  # rows back from the newest
+    return F.get(F.array(*[f"_back{i}" for i in range(season)]), back.cast("int"))
+
+
 def forecast_naive(
     train: DataFrame, horizon: int = 30, keys: Sequence[str] = KEYS, calendar: str = "daily"
 ) -> DataFrame:
@@ -92,22 +107,10 @@ def forecast_seasonal_naive(
 ) -> DataFrame:
     """Repeat the last season: step ``s`` takes ``y[T + s - m(k+1)]`` with
     ``k = floor((s-1)/m)``; with fewer than ``m`` rows, the newest value."""
-    lag = F.col("origin_pos") - F.col("pos")
-    summary = _origin(
-        train,
-        keys,
-        F.max_by("target", "pos").alias("_last"),
-        F.sort_array(
-            F.collect_list(F.when(lag < season, F.struct(F.col("pos").alias("p"), F.col("target").alias("v"))))
-        ).alias("_season"),
-    )
+    summary = _origin(train, keys, F.max_by("target", "pos").alias("_last"), *_last_season(season))
 
     def mean(step: Column) -> Column:
-        back = season * (F.floor((step - 1) / season) + 1) - step  # rows back from the newest
-        idx = (F.lit(season) - back).cast("int")
-        return F.when(F.col("_T") < season, F.col("_last")).otherwise(
-            F.get(F.col("_season"), idx - 1)["v"]
-        )
+        return F.when(F.col("_T") < season, F.col("_last")).otherwise(_season_ago(step, season))
 
     return _expand(summary, keys, horizon, calendar, mean)
 
@@ -195,7 +198,6 @@ def forecast_baselines(
     mean, sigma, params`` (``sigma`` is the naive one-step spread, given for the naive model
     only; ``params`` holds what a model estimated, on its first step).
     """
-    lag = F.col("origin_pos") - F.col("pos")
     aggs = [F.max_by("target", "pos").alias("_last")]
     if "Naive" in names:
         sigma = (
@@ -205,11 +207,7 @@ def forecast_baselines(
         )
         aggs.append(sigma.alias("_sigma"))
     if "SeasonalNaive" in names:
-        aggs.append(
-            F.sort_array(
-                F.collect_list(F.when(lag < season, F.struct(F.col("pos").alias("p"), F.col("target").alias("v"))))
-            ).alias("_season")
-        )
+        aggs += _last_season(season)
     if "SES" in names or "Theta" in names:
         aggs.append(_ses_level(alpha).alias("_level"))
     if "Theta" in names:
@@ -222,12 +220,7 @@ def forecast_baselines(
         "SES": (F.col("_level") if "SES" in names else None, no_sigma),
     }
     if "SeasonalNaive" in names:
-        back = season * (F.floor((step - 1) / season) + 1) - step
-        idx = (F.lit(season) - back).cast("int")
-        means["SeasonalNaive"] = (
-            F.when(F.col("_T") < season, F.col("_last")).otherwise(F.get(F.col("_season"), idx - 1)["v"]),
-            no_sigma,
-        )
+        means["SeasonalNaive"] = (F.when(F.col("_T") < season, F.col("_last")).otherwise(_season_ago(step, season)), no_sigma)
     if "Theta" in names:
         drift = (step - 1) + (1 - F.pow(F.lit(1.0 - alpha), F.col("_T").cast("double"))) / alpha
         means["Theta"] = (F.col("_level") + F.col("_slope") / 2 * drift, no_sigma)

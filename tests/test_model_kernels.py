@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from builders import bar, raw_bars
 
-from forecastle.operators import candidates, evaluate, global_model, kernels, series, states
+from forecastle.operators import candidates, evaluate, global_model, kernels, models, searched, series, states
 
 
 def _holt_winters(y, a, b, g, m):
@@ -242,3 +243,21 @@ def test_series_fitted_together_get_the_same_models_as_alone():
     together = kernels.ets_search_all(series, origins, 10, 7)
     np.testing.assert_equal(together, [kernels.ets_search(y, own, 10, 7) for y, own in zip(series, origins)])
     np.testing.assert_equal(kernels.arima_all(series, 10), [kernels.arima(y, 10) for y in series])
+
+
+def test_baselines_are_aggregated_without_sorting_the_training_rows(spark, capsys):
+    rows = [(1, "A", t, float(t % 7), 20, 21) for t in range(21)] + [(1, "B", t, 5.0 + t, 2, 3) for t in range(3)]
+    train = spark.createDataFrame(rows, "fold int, item_id string, pos long, target double, origin_pos long, n_train long")
+    made = models.forecast_baselines(train, 9)
+    made.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    seasonal = made.where("model = 'SeasonalNaive'").orderBy("item_id", "step").select("mean").collect()
+    assert [r["mean"] for r in seasonal] == [float(s % 7) for s in range(9)] + [7.0] * 9
+
+
+def test_series_are_handed_over_without_lists_and_joined_across_batches(spark):
+    panel = spark.createDataFrame([("A", 1, 2.0, 1, 1)], "item_id string, pos long, target double, position_from_end long, series_rows long")
+    assert not [name for name, kind in searched._by_item(panel, 2, 30, 1).dtypes if kind.startswith("array")]
+    batches = [pa.RecordBatch.from_pydict({"item_id": items}) for items in (["A", "A"], ["A", "B"], [], ["B"], ["C"])]
+    assert [own["item_id"].to_pylist() for own in searched._series(iter([b for b in batches if b.num_rows]))] == [["A"] * 3, ["B"] * 2, ["C"]]
