@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecastle.functions import business_day_index
 from forecastle.operators import candidates, clean, ensemble, evaluate, fits, folds, models, registry, searched
 from forecastle.operators import global_model, selection, series, states
 from forecastle.operators.items import resolve_items
@@ -40,6 +41,11 @@ def _persisted_panel(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/panel")
 
 
+def _scored_rows(panel: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """The rows of the panel that test or validate one of the step folds: the newest of each item."""
+    return panel.where(F.col("position_from_end") <= (n_folds + 1) * HORIZON)
+
+
 def _actuals(fold_rows: DataFrame) -> DataFrame:
     return fold_rows.where((F.col("role") == "test") & F.col("is_horizon")).select(
         "fold", "item_id", "timestamp", "target"
@@ -88,7 +94,8 @@ def forecast_global_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ensemble(panel: DataFrame, names, out_dir: str, from_fold: int = 1, n_folds: int = N_FOLDS) -> DataFrame:
-    fold_rows = candidates.history_rows(panel) if from_fold == 0 else folds.step_folds(panel, n_folds, HORIZON)
+    scored = _scored_rows(panel, n_folds)
+    fold_rows = candidates.history_rows(scored) if from_fold == 0 else folds.step_folds(scored, n_folds, HORIZON)
     val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON, n_folds, from_fold)
     weights = ensemble.greedy_weights(val, _val_actuals(fold_rows), names, scratch=f"{out_dir}/validation_pairs")
     return ensemble.blend(test, weights)
@@ -139,7 +146,7 @@ class Backtest:
 
 def backtest(panel: DataFrame, names, out_dir: str) -> Backtest:
     """Forecast every fold with every candidate and the blend; write forecasts and the leaderboard."""
-    fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
+    fold_rows = folds.step_folds(_scored_rows(panel), N_FOLDS, HORIZON)
     val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON)
     newest_train = panel.where(F.col("position_from_end") > HORIZON).select("item_id", "timestamp", "target")
     return _scored(val, test, _val_actuals(fold_rows), _actuals(fold_rows), names, out_dir, newest_train, "daily")
@@ -212,13 +219,17 @@ def business_run(grid: DataFrame, names, out_dir: str) -> Backtest:
     val, test = candidates.calendar_validation_and_test(
         known.drop("close", "start"), names, f"{out_dir}/forecasts", CALENDAR_END, BUSINESS_HORIZON, N_FOLDS, FOLD_DAYS, BUSINESS_SEASON
     )
-    train = folds.calendar_folds(known, CALENDAR_END, N_FOLDS, FOLD_DAYS).where(F.col("role") == "train")
+    # No fold validates or tests on older rows than the oldest one does.
+    oldest = F.date_sub(F.lit(CALENDAR_END).cast("date"), N_FOLDS * FOLD_DAYS)
+    validating = known.where(F.col("pos") >= F.least(F.col("last_pos") + 1, business_day_index(oldest)) - BUSINESS_HORIZON)
+    train = folds.calendar_folds(validating, CALENDAR_END, N_FOLDS, FOLD_DAYS).where(F.col("role") == "train")
     _, held = folds.holdout_tail(train, BUSINESS_HORIZON)
-    tested = folds.calendar_folds(grid, CALENDAR_END, N_FOLDS, FOLD_DAYS).where(F.col("role") == "test")
+    tested = folds.calendar_folds(grid.where(F.col("ds") >= oldest), CALENDAR_END, N_FOLDS, FOLD_DAYS).where(F.col("role") == "test")
     held, actuals = (
         rows.select("fold", "item_id", F.col("ds").alias("timestamp"), F.col("close").alias("target")) for rows in (held, tested)
     )
-    newest_train = train.where(F.col("fold") == 1).select("item_id", F.col("ds").alias("timestamp"), "target")
+    newest = folds.calendar_folds(known, CALENDAR_END, 1, FOLD_DAYS).where(F.col("role") == "train")
+    newest_train = newest.select("item_id", F.col("ds").alias("timestamp"), "target")
     return _scored(val, test, held, actuals, names, out_dir, newest_train, "business")
 
 
@@ -261,7 +272,7 @@ def candidate_leaderboard(spark: SparkSession, root: str, presets=tuple(candidat
     out_dir = new_work_dir(spark, "candidate_leaderboard")
     panel = _persisted_panel(spark, root, out_dir)
     names = list(dict.fromkeys(n for p in presets for n in candidates.PRESETS[p]))
-    fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
+    fold_rows = folds.step_folds(_scored_rows(panel), N_FOLDS, HORIZON)
     val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON)
     val_act, act = _val_actuals(fold_rows), _actuals(fold_rows)
     cols = ["fold", "item_id", "step", "timestamp", "model", "mean"]
@@ -322,7 +333,7 @@ def metric_leaderboard(spark: SparkSession, root: str, metrics=evaluate.METRICS,
     The candidates are forecast once for all metrics. Champions are written beside the leaderboard."""
     out_dir = new_work_dir(spark, "metric_leaderboard")
     panel, names = _persisted_panel(spark, root, out_dir), candidates.PRESETS[preset]
-    fold_rows = folds.step_folds(panel, N_FOLDS, HORIZON)
+    fold_rows = folds.step_folds(_scored_rows(panel), N_FOLDS, HORIZON)
     val, test = candidates.validation_and_test(panel, names, f"{out_dir}/forecasts", HORIZON)
     val_act, act = _val_actuals(fold_rows), _actuals(fold_rows)
     # The rows that a fold's validation forecasts were fitted on are the next older fold's training rows.
