@@ -139,6 +139,24 @@ def _interpolated(i: Column, raw: Column, prev: Column, nxt: Column, reach: int
     )
 
 
+def _within_parts(bars: DataFrame, columns: Sequence[str], parts: Sequence[tuple[Column, Column | None, Column]]) -> DataFrame:
+    """Each bar once for every part it lies in, without neighbours beyond the part's ends."""
+    date = F.col("bar_date")
+    spans = []
+    for name, first, after in parts:
+        inside = (date < after) if first is None else (date >= first) & (date < after)
+        low = F.lit(None).cast("long") if first is None else business_day_index(first)
+        span = F.struct(name.alias("part"), low.alias("_low"), business_day_index(after).alias("_high"), after.alias("_after"))
+        spans.append(F.when(inside, span))
+    b = bars.select("*", F.explode(F.array(*spans)).alias("_span")).where(F.col("_span").isNotNull()).select("*", "_span.*")
+    kept = {"_next_date": F.when(F.col("_next_date") < F.col("_after"), F.col("_next_date"))}
+    for c in columns:
+        earlier, later = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
+        kept[f"_prev_{c}"] = F.when(F.col("_low").isNull() | (earlier["p"] >= F.col("_low")), earlier)
+        kept[f"_next_{c}"] = F.when(later["p"] < F.col("_high"), later)
+    return b.withColumns(kept).drop("_span", "_low", "_high", "_after")
+
+
 def business_grid(
     bars: DataFrame,
     columns: Sequence[str] = BUSINESS_COLUMNS,
@@ -146,7 +164,7 @@ def business_grid(
     clip_negative: bool = True,
     fill_from: str | None = "close",
     keep_empty: bool = False,
-    parts: Column | None = None,
+    parts: Sequence[tuple[Column, Column | None, Column]] = (),
 ) -> DataFrame:
     """Monday-to-Friday grid per item from its first to its last bar date, filled.
 
@@ -160,16 +178,13 @@ def business_grid(
     consecutive along the grid. With ``keep_empty``, a bar whose block has no weekday yields
     one row with NULL ``ds`` (for reports over items that only have weekend bars).
 
-    ``parts`` lists, per bar, the parts of the series that it belongs to. Each part then gets a
-    grid of its own from its own bars alone, and the output names it in the column ``part``.
+    ``parts`` are spans of dates, each with its name, its first date (None: open) and the date
+    after its last. Each part then gets a grid of its own from its own bars alone, and the output
+    names it in the column ``part``.
     """
-    keys = ["item_id"] if parts is None else ["item_id", "part"]
+    keys = ["item_id", "part"] if parts else ["item_id"]
     whole = Window.partitionBy(*keys)
-    w = whole.orderBy("bar_date")
-    b = by_item(bars)
-    if parts is not None:
-        b = b.select("*", F.explode(parts).alias("part"))
-    b = b.withColumn("_pos", business_day_index("bar_date")).withColumn(
+    b = by_item(bars).withColumn("_pos", business_day_index("bar_date")).withColumn(
         "_wd", is_weekday("bar_date")
     )
     for c in columns:
@@ -182,32 +197,28 @@ def business_grid(
         )
     neighbours = []
     for c in columns:
-        neighbours.append(F.coalesce(F.col(f"_obs_{c}"), _ignore_nulls("lag", f"_obs_{c}", keys=", ".join(keys))).alias(f"_prev_{c}"))
-        neighbours.append(_ignore_nulls("lead", f"_obs_{c}", keys=", ".join(keys)).alias(f"_next_{c}"))
+        neighbours.append(F.coalesce(F.col(f"_obs_{c}"), _ignore_nulls("lag", f"_obs_{c}")).alias(f"_prev_{c}"))
+        neighbours.append(_ignore_nulls("lead", f"_obs_{c}").alias(f"_next_{c}"))
+    b = b.select("item_id", "bar_date", *columns, F.lead("bar_date").over(_item_window()).alias("_next_date"), *neighbours)
+    if parts:
+        b = _within_parts(b, columns, parts)
     b = b.select(
-        *keys,
-        "bar_date",
-        *columns,
-        F.lead("bar_date").over(w).alias("_next_date"),
+        "*",
         F.count(F.lit(1)).over(whole).alias("bars"),
         F.min("bar_date").over(whole).alias("_first_date"),
         F.max("bar_date").over(whole).alias("_last_date"),
-        *neighbours,
-    )
-    block = F.filter(
-        F.sequence(
-            F.col("bar_date"), F.coalesce(F.date_sub("_next_date", 1), F.col("bar_date"))
-        ),
-        lambda d: is_weekday(d),
     )
+    # Weekdays from the bar up to the next one, by position.
+    start, end = business_day_index("bar_date"), business_day_index(F.coalesce("_next_date", F.date_add("bar_date", 1)))
     explode = F.explode_outer if keep_empty else F.explode
-    g = b.select("*", explode(block).alias("ds"))
-    i = business_day_index("ds")
+    g = b.select("*", explode(F.when(end > start, F.sequence(start, end - 1))).alias("pos"))
+    i = F.col("pos")
+    g = g.withColumn("ds", weekday_from_index(i))
     observed = F.col("ds") == F.col("bar_date")
     out = [
         *keys,
         "ds",
-        i.alias("pos"),
+        "pos",
         F.coalesce(observed, F.lit(False)).alias("observed"),
         business_day_index(
             F.date_add("_first_date", 0)

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastle.functions import parse_bar_date
 from forecastle.operators import clean, folds, quality, series
+from forecastle.operators.joins import bounded_broadcast
 from forecastle.sources.files import write_folds
 
 BUSINESS_START = "2014-07-02"
@@ -76,13 +77,19 @@ def prepare_business(
     cols = list(series.BUSINESS_COLUMNS)
     names = {"open": "open", "high": "high", "low": "low", "close": "y"}
     if leak_free:
-        _leak_free_grid(stage, end, n_folds, days, reach, scale).write.mode("overwrite").parquet(f"{out_dir}/grid")
+        _leak_free_grid(stage, end, n_folds, days, reach).write.mode("overwrite").parquet(f"{out_dir}/grid")
         grid = spark.read.parquet(f"{out_dir}/grid")
-        fold_rows = grid.select("fold", "role", "item_id", "ds", *[F.col(f"{c}_scaled").alias(n) for c, n in names.items()])
+        limits = [F.struct(F.min(c).alias("data_min"), F.max(c).alias("data_max")).alias(f"{c}_limits") for c in cols]
+        grid.where(F.col("role") == "train").groupBy("fold", "item_id").agg(*limits).write.mode("overwrite").parquet(f"{out_dir}/limits")
+        per_fold = spark.read.parquet(f"{out_dir}/limits")
+        if scale:
+            grid = grid.join(bounded_broadcast(per_fold), ["fold", "item_id"], "left")
+            for c in cols:
+                low, high = F.col(f"{c}_limits.data_min"), F.col(f"{c}_limits.data_max")
+                grid = grid.withColumn(c, (F.col(c) - low) / series.scale_range(low, high))
+        fold_rows = grid.select("fold", "role", "item_id", "ds", *[F.col(c).alias(n) for c, n in names.items()])
         limits = [F.struct(F.lit(n).alias("column"), f"{c}_limits.data_min", f"{c}_limits.data_max") for c, n in names.items()]
-        per_fold = grid.where(F.col("role") == "train").groupBy("fold", "item_id")
-        scaler = per_fold.agg(F.first(F.array(*limits)).alias("limits")).select("fold", "item_id", F.inline("limits"))
-        return _written_business(stage, fold_rows, scaler, out_dir)
+        return _written_business(stage, fold_rows, per_fold.select("fold", "item_id", F.inline(F.array(*limits))), out_dir)
 
     grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close")
     if scale:
@@ -100,33 +107,20 @@ def prepare_business(
     return _written_business(stage, fold_rows, scaler, out_dir)
 
 
-def _leak_free_grid(stage: DataFrame, end: str, n_folds: int, days: int, reach: int, scale: bool) -> DataFrame:
-    """Every fold part's own grid: ``fold, role, item_id, ds`` and, per price column, its value
-    ``<c>_scaled`` and the extremes ``<c>_limits`` of the fold's training rows."""
-    date = F.col("bar_date")
+def _leak_free_grid(stage: DataFrame, end: str, n_folds: int, days: int, reach: int) -> DataFrame:
+    """Every fold part's own grid: ``fold, role, item_id, ds`` and the filled price columns."""
 
     def cut(k: int) -> Column:
         return F.date_sub(F.lit(end).cast("date"), k * days)
 
-    def part(k: int, role: str, keep: Column) -> Column:
-        return F.when(keep, F.struct(F.lit(k).alias("fold"), F.lit(role).alias("role")))
+    def name(k: int, role: str) -> Column:
+        return F.struct(F.lit(k).alias("fold"), F.lit(role).alias("role"))
 
     parts = [
-        p
-        for k in range(1, n_folds + 1)
-        for p in (part(k, "train", date < cut(k)), part(k, "test", (date >= cut(k)) & (date < cut(k - 1))))
+        p for k in range(1, n_folds + 1) for p in ((name(k, "train"), None, cut(k)), (name(k, "test"), cut(k), cut(k - 1)))
     ]
-    grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close", parts=F.array_compact(F.array(*parts)))
-    grid = grid.select("item_id", "part.*", "ds", *series.BUSINESS_COLUMNS)
-    fold = Window.partitionBy("item_id", "fold")
-    for c in series.BUSINESS_COLUMNS:
-        trained = F.when(F.col("role") == "train", F.col(c))
-        low, high = F.min(trained).over(fold), F.max(trained).over(fold)
-        grid = grid.withColumn(f"{c}_limits", F.struct(low.alias("data_min"), high.alias("data_max")))
-    for c in series.BUSINESS_COLUMNS:
-        low, high = F.col(f"{c}_limits.data_min"), F.col(f"{c}_limits.data_max")
-        grid = grid.withColumn(f"{c}_scaled", (F.col(c) - low) / series.scale_range(low, high) if scale else F.col(c))
-    return grid
+    grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close", parts=parts)
+    return grid.select("item_id", "part.*", "ds", *series.BUSINESS_COLUMNS)
 
 
 def _written_business(stage: DataFrame, fold_rows: DataFrame, scaler: DataFrame, out_dir: str) -> PreparedFolds:

@@ -140,3 +140,16 @@ def test_leak_free_scaling_does_not_sort_the_fold_rows(spark):
     rows, scaler = recipes._leak_free_folds(panel, 2, 30, True)
     assert "Window" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(tuple(r) for r in scaler.collect()) == [(1, "A", "target", 1.0, 70.0), (2, "A", "target", 1.0, 40.0)]
+
+
+def test_parts_of_a_series_share_one_search_for_neighbours(spark):
+    rows = [bar("A", f"2024-03-{day:02d}", float(day)) for day in (1, 4, 8, 12, 20)]
+    cut, end = (F.lit(day).cast("date") for day in ("2024-03-11", "2024-03-30"))
+    parts = [(F.lit("before"), None, cut), (F.lit("after"), cut, end)]
+    grid = series.business_grid(series.business_bars(raw_bars(spark, rows)), ["close"], parts=parts)
+    plan = grid.select("part", "ds", "close")._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+    assert plan.rindex("Generate") < plan.index("Window")
+    found = {(r.part, r.ds.day): r.close for r in grid.collect()}
+    assert found["before", 8] == 8.0 and found["after", 13] == pytest.approx(12 + 8 / 6)
+    assert sorted(found) == [("after", d) for d in (12, 13, 14, 15, 18, 19, 20)] + [("before", d) for d in (1, 4, 5, 6, 7, 8)]
