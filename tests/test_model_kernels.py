@@ -261,3 +261,13 @@ def test_series_are_handed_over_without_lists_and_joined_across_batches(spark):
     assert not [name for name, kind in searched._by_item(panel, 2, 30, 1).dtypes if kind.startswith("array")]
     batches = [pa.RecordBatch.from_pydict({"item_id": items}) for items in (["A", "A"], ["A", "B"], [], ["B"], ["C"])]
     assert [own["item_id"].to_pylist() for own in searched._series(iter([b for b in batches if b.num_rows]))] == [["A"] * 3, ["B"] * 2, ["C"]]
+
+
+def test_the_shared_regressor_sums_examples_without_a_row_for_each(spark):
+    rows = [bar("A", (dt.date(2024, 1, 1) + dt.timedelta(days=i)).isoformat(), 50.0 + i % 9) for i in range(120)]
+    panel = series.daily_panel(series.daily_bars(raw_bars(spark, rows))).localCheckpoint()
+    sums = global_model._example_sums(panel, 2, 30, "daily", 1)
+    assert "Generate" not in sums._jdf.queryExecution().optimizedPlan().toString()
+    # Fold 1 trains on 90 rows, of which 59 have a return over 30 rows and a next row.
+    first = sums.where("h = 1 AND k % 2 = 1").agg({"zz_0_0": "sum"}).first()[0]
+    assert first == 59
