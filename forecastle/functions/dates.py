@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted bar date layouts: ISO date, optionally with a midnight time, or eight digits. The
-# patterns end at the end of the text; '$' would also allow a line break there.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
+# patterns end at the end of the text; '$' would also allow a line break there. There is no year 0.
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
+COMPACT_DATE_PATTERN = r"^(?!0000)[0-9]{8}\z"
 
 # A Monday, used as day zero of the business-day count.
 _MONDAY_EPOCH = "1970-01-05"
@@ -25,10 +25,10 @@ def parse_bar_date(c: str | Column) -> Column:
     ``2024-02-30``, gives NULL.
     """
     c = _col(c)
-    return (
-        F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
-        .when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
-        .cast("date")
+    # A cast reads dates many times faster than a format does.
+    dashed = F.concat(F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"), F.substring(c, 7, 2))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.substring(c, 1, 10).try_cast("date")).when(
+        c.rlike(COMPACT_DATE_PATTERN), dashed.try_cast("date")
     )
 
 

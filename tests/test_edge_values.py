@@ -67,3 +67,10 @@ def test_streams_read_tables_of_one_or_many_files(spark, sf0001, many_files, que
     one, many = query(spark, sf0001), query(spark, many_files)
     assert one.count() == many.count() > 0
     assert one.exceptAll(many).isEmpty()
+
+
+def test_bar_dates_are_read_without_a_date_format(spark):
+    texts = ["00000101", "0000-01-01", "00010101", "0001-01-01", "2023-02-29", "20240229", "99991231"]
+    dates = spark.createDataFrame([(t,) for t in texts], "z string").select(parse_bar_date("z").cast("string").alias("d"))
+    assert [r.d for r in dates.collect()] == [None, None, "0001-01-01", "0001-01-01", None, "2024-02-29", "9999-12-31"]
+    assert "yyyy" not in dates._jdf.queryExecution().optimizedPlan().toString()
