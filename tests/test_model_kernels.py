@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from builders import bar, raw_bars
+from pyspark.sql import functions as F
 
 from forecastle.operators import candidates, evaluate, global_model, kernels, models, searched, series, states
 
@@ -271,3 +272,32 @@ def test_the_shared_regressor_sums_examples_without_a_row_for_each(spark):
     # Fold 1 trains on 90 rows, of which 59 have a return over 30 rows and a next row.
     first = sums.where("h = 1 AND k % 2 = 1").agg({"zz_0_0": "sum"}).first()[0]
     assert first == 59
+
+
+def test_baselines_of_all_folds_read_each_row_once(spark):
+    rows = [("A", t, 50.0 + t % 9, 0, 99, 0.5 * (t % 3)) for t in range(100)]
+    rows += [("B", t, 5.0, 90, 99, 0.0) for t in range(90, 100)] + [("C", t, None, 60, 99, None) for t in range(60, 100)]
+    panel = spark.createDataFrame(rows, "item_id string, pos long, target double, first_pos long, last_pos long, step_diff double")
+    # Origins are close to each other, out of order, and partly older than a series.
+    ends = [95, 73, 72, 93, 70, 99]
+    origins = F.array(*[F.lit(o).cast("long") for o in ends])
+    made = models.forecast_baselines(panel, 9, origins=origins)
+    assert "UNION" not in (plan := made._jdf.queryExecution().optimizedPlan().toString().upper())
+    # Only stretches and steps multiply rows; both come after the first aggregate.
+    assert "GENERATE" not in plan[plan.rindex("AGGREGATE"):]
+
+    copies = panel.select("*", F.posexplode(origins).alias("i", "origin_pos")).where("pos <= origin_pos")
+    copies = copies.withColumn("fold", F.col("i") + 1).withColumn("n_train", F.greatest(F.col("origin_pos") - F.col("first_pos") + 1, F.lit(0)))
+    keys = ["fold", "item_id", "model", "step", "timestamp"]
+    got, want = (df.toPandas().set_index(keys).sort_index() for df in (made, models.forecast_baselines(copies, 9)))
+    assert got.index.equals(want.index) and len(got) == (6 + 3 + 6) * 4 * 9
+    np.testing.assert_allclose(got[["mean", "sigma"]].astype(float), want[["mean", "sigma"]].astype(float), rtol=1e-12)
+
+
+def test_the_shared_regressor_sorts_only_rows_that_forecasts_look_back_to(spark):
+    rows = [("A", t, 50.0 + t % 9, 400 - t, 400) for t in range(400)]
+    panel = spark.createDataFrame(rows, "item_id string, pos long, target double, position_from_end long, series_rows long")
+    kept = global_model._with_returns(panel, 2, 30, 1).orderBy("pos").collect()
+    assert (kept[0]["pos"], len(kept)) == (399 - 60 - 30, 91)
+    at_origin = {r["pos"]: r for r in kept}[339]
+    assert at_origin["r30"] == pytest.approx((50.0 + 339 % 9) / (50.0 + 309 % 9) - 1)
