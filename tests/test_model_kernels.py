@@ -10,7 +10,7 @@ import pytest
 from builders import bar, raw_bars
 from pyspark.sql import functions as F
 
-from forecastle.operators import candidates, evaluate, global_model, kernels, models, searched, series, states
+from forecastle.operators import candidates, ensemble, evaluate, global_model, kernels, models, searched, series, states
 
 
 def _holt_winters(y, a, b, g, m):
@@ -294,6 +294,19 @@ def test_baselines_of_all_folds_read_each_row_once(spark):
     np.testing.assert_allclose(got[["mean", "sigma"]].astype(float), want[["mean", "sigma"]].astype(float), rtol=1e-12)
 
 
+def test_forecasts_are_paired_with_actuals_once_for_the_weights(spark, monkeypatch, tmp_path):
+    val = spark.createDataFrame(
+        [(1, i, dt.date(2024, 1, 1 + t), m, v) for i in "AB" for t in range(3) for m, v in (("M1", 9.0), ("M2", 10.0))],
+        "fold int, item_id string, timestamp date, model string, mean double",
+    )
+    actuals = val.where("model = 'M1'").select("fold", "item_id", "timestamp", F.lit(10.0).alias("target"))
+    joins, join = [], type(val).join
+    monkeypatch.setattr(type(val), "join", lambda self, *args, **kwargs: joins.append(self) or join(self, *args, **kwargs))
+    assert ensemble.greedy_weights(val, actuals, ["M1", "M2"], rounds=2, scratch=str(tmp_path / "pairs")) == {1: {"M2": 1.0}}
+    # One for the pairs, and one with the small table of counts in each round.
+    assert len(joins) == 1 + 2
+
+
 def test_the_shared_regressor_sorts_only_rows_that_forecasts_look_back_to(spark):
     rows = [("A", t, 50.0 + t % 9, 400 - t, 400) for t in range(400)]
     panel = spark.createDataFrame(rows, "item_id string, pos long, target double, position_from_end long, series_rows long")
