@@ -224,16 +224,18 @@ def end_states(fits: DataFrame, history: DataFrame, calendar: str = "daily") ->
     """
 
     def run(own: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.dropna(subset="target").sort_values("timestamp")
+        rows = rows.dropna(subset="target").sort_values("day")
         made = []
         for fit in own.itertuples() if len(rows) else ():
             moving = candidate(fit.member, fit.params, SEASONS[calendar])
             moving.add(rows["target"].tolist())
-            made.append((fit.item_id, fit.member, fit.weight, rows["timestamp"].iat[-1], moving.params, moving.state()))
+            until = np.datetime64(int(rows["day"].iat[-1]), "D").astype(object)
+            made.append((fit.item_id, fit.member, fit.weight, until, moving.params, moving.state()))
         return pd.DataFrame(made, columns=["item_id", "member", "weight", "until", "params", "state"])
 
     own = fits.select("item_id", "member", "weight", "params").groupBy("item_id")
-    rows = history.select("item_id", "timestamp", "target").groupBy("item_id")
+    # Day numbers, because pandas makes an object of every date.
+    rows = history.select("item_id", F.unix_date("timestamp").alias("day"), "target").groupBy("item_id")
     return own.cogroup(rows).applyInPandas(run, STATE_SCHEMA)
 
 

@@ -168,3 +168,13 @@ def test_forecasts_from_few_new_rows_are_spread_over_tasks(spark):
     out = states.forecast_from_states(spark.createDataFrame([], states.STATE_SCHEMA), since, 3, every_row=True)
     found = out.withColumn("task", F.spark_partition_id()).collect()
     assert len(found) == 64 * 3 and len({r.task for r in found}) > 1
+
+
+def test_states_are_made_without_a_date_object_for_each_row(spark):
+    fits = spark.createDataFrame([("A", "Naive", 1.0, None)], "item_id string, member string, weight double, params map<string,double>")
+    days = [dt.date(2024, 2, 28) + dt.timedelta(days=i) for i in (2, 0, 1)]
+    history = spark.createDataFrame([("A", day, float(day.day)) for day in days], "item_id string, timestamp date, target double")
+    ends = states.end_states(fits, history)
+    assert "unix_date" in ends._jdf.queryExecution().optimizedPlan().toString()
+    (row,) = ends.collect()
+    assert (row["until"], row["state"]["recent"]) == (dt.date(2024, 3, 1), [1.0])
