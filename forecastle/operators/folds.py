@@ -22,16 +22,20 @@ def holdout_split(grid: DataFrame, split: str, time_col: str = "ds") -> DataFram
     )
 
 
-def _explode_roles(df: DataFrame, n_folds: int, train: callable, test: callable, horizon: callable) -> DataFrame:
+def _explode_roles(df: DataFrame, parts: list[tuple[int, str, Column]], horizon: callable) -> DataFrame:
     # The number of folds is known here, so Spark compiles the whole array.
     entries = []
-    for fold in range(1, n_folds + 1):
-        k = F.lit(fold)
-        for role, keep, ahead in (("train", train(k), F.lit(False)), ("test", test(k), horizon(k))):
-            entries.append(F.struct(k.alias("fold"), F.lit(role).alias("role"), ahead.alias("is_horizon"), keep.alias("keep")))
+    for fold, role, keep in parts:
+        ahead = horizon(F.lit(fold)) if role == "test" else F.lit(False)
+        entries.append(F.struct(F.lit(fold).alias("fold"), F.lit(role).alias("role"), ahead.alias("is_horizon"), keep.alias("keep")))
     return df.select("*", F.inline(F.array(*entries))).where("keep").drop("keep")
 
 
+def _parts(n_folds: int, train: callable, test: callable) -> list[tuple[int, str, Column]]:
+    """Fold, role and the condition of the rows of every fold part."""
+    return [(k, role, rows(F.lit(k))) for k in range(1, n_folds + 1) for role, rows in (("train", train), ("test", test))]
+
+
 def calendar_folds(
     grid: DataFrame, end: str, n_folds: int = 5, days: int = 30, time_col: str = "ds"
 ) -> DataFrame:
@@ -47,19 +51,20 @@ def calendar_folds(
     def cut(k: Column) -> Column:
         return F.date_sub(end_d, k * days)
 
-    out = _explode_roles(
-        grid,
-        n_folds,
-        train=lambda k: ds < cut(k),
-        test=lambda k: (ds >= cut(k)) & (ds < cut(k - 1)),
-        horizon=lambda k: F.lit(True),
-    )
+    parts = _parts(n_folds, train=lambda k: ds < cut(k), test=lambda k: (ds >= cut(k)) & (ds < cut(k - 1)))
+    out = _explode_roles(grid, parts, horizon=lambda k: F.lit(True))
     origin = F.least(F.col("last_pos"), business_day_index(cut(F.col("fold"))) - 1)
     return out.withColumn("origin_pos", origin).withColumn(
         "n_train", F.greatest(F.col("origin_pos") - F.col("first_pos") + 1, F.lit(0))
     )
 
 
+def step_parts(n_folds: int = 5, horizon: int = 30) -> list[tuple[int, str, Column]]:
+    """Fold, role and the condition of the panel rows of every part that ``step_folds`` cuts."""
+    r = F.col("position_from_end")
+    return _parts(n_folds, train=lambda k: r > k * horizon, test=lambda k: r > (k - 1) * horizon)
+
+
 def step_folds(panel: DataFrame, n_folds: int = 5, horizon: int = 30) -> DataFrame:
     """Step folds: with ``r = 1`` on an item's newest row, fold ``k`` trains on ``r > k*h`` and
     tests on ``r > (k-1)*h`` (history plus horizon); ``is_horizon`` marks ``r <= k*h``.
@@ -67,13 +72,7 @@ def step_folds(panel: DataFrame, n_folds: int = 5, horizon: int = 30) -> DataFra
     Expects the daily panel's ``pos``, ``position_from_end`` and ``series_rows`` columns.
     """
     r = F.col("position_from_end")
-    out = _explode_roles(
-        panel,
-        n_folds,
-        train=lambda k: r > k * horizon,
-        test=lambda k: r > (k - 1) * horizon,
-        horizon=lambda k: r <= k * horizon,
-    )
+    out = _explode_roles(panel, step_parts(n_folds, horizon), horizon=lambda k: r <= k * horizon)
     shift = F.col("fold") * horizon
     return out.withColumn("origin_pos", F.col("pos") + r - 1 - shift).withColumn(
         "n_train", F.greatest(F.col("series_rows") - shift, F.lit(0))

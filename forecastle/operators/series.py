@@ -92,13 +92,26 @@ def daily_bars(
     start: str | None = None,
     end: str | None = None,
     count_as: str | None = None,
+    keep_unkeyed: bool = False,
 ) -> DataFrame:
     """Bars of the daily recipe: ``item_id, bar_date, target``.
 
     Symbols as delivered (non-NULL, not denied), parsed dates within ``[start, end]``, close as
     target with NaN as NULL, first delivery per (item_id, bar_date).
+
+    With ``keep_unkeyed``, all raw rows without a symbol or a readable date, those of denied symbols
+    too, come as one more row with NULL keys, so that ``count_as`` counts them in the same scan.
     """
-    df = raw.where(F.col("ric").isNotNull())
+
+    def kept(dated: Column) -> Column:
+        return dated | F.col("item_id").isNull() if keep_unkeyed else dated
+
+    if keep_unkeyed:
+        # Where one key is missing the other is emptied too, which makes these rows a single group.
+        ric = F.when(parse_bar_date("zdate").isNotNull(), F.col("ric"))
+        df = raw.withColumns({"ric": ric, "zdate": F.when(F.col("ric").isNotNull(), F.col("zdate"))})
+    else:
+        df = raw.where(F.col("ric").isNotNull())
     if denied is not None:
         df = drop_symbols(df, denied, col="ric")
     df = df.select(
@@ -107,11 +120,11 @@ def daily_bars(
         nan_to_null("close_px").alias("target"),
         "extract_id",
         "landed_at",
-    ).where(F.col("bar_date").isNotNull())
+    ).where(kept(F.col("bar_date").isNotNull()))
     if start is not None:
-        df = df.where(F.col("bar_date") >= F.lit(start).cast("date"))
+        df = df.where(kept(F.col("bar_date") >= F.lit(start).cast("date")))
     if end is not None:
-        df = df.where(F.col("bar_date") <= F.lit(end).cast("date"))
+        df = df.where(kept(F.col("bar_date") <= F.lit(end).cast("date")))
     return first_delivered(
         df, ["item_id", "bar_date"], ["target"], close_col="target", count_as=count_as
     )

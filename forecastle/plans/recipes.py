@@ -6,9 +6,9 @@ clipping, per-item min-max scaling and rolling 30-day calendar folds.
 step folds.
 
 Each recipe writes three tables under its output folder, each read back before the next
-step: the deduplicated ``bars`` (which also count the copies each kept bar replaced), the
-scaled ``grid``, and the ``folds`` partitioned by fold and role, plus a ``scaler`` table and
-row-count reports. Reading written tables back bounds the lineage, so a lost executor only
+step: the deduplicated ``bars`` (which also count the copies each kept bar replaced; in the daily
+recipe one row with NULL keys counts the raw rows without a symbol or date), the scaled ``grid``,
+and the ``folds`` partitioned by fold and role, plus a ``scaler`` table and row-count reports. Reading written tables back bounds the lineage, so a lost executor only
 recomputes the current step.
 """
 
@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecastle.functions import parse_bar_date
 from forecastle.operators import clean, folds, quality, series
 from forecastle.operators.joins import bounded_broadcast
 from forecastle.sources.files import write_folds
@@ -39,14 +38,12 @@ class PreparedFolds:
     out_dir: str
 
 
-def _fold_counts(stage: DataFrame, fold_rows: DataFrame) -> DataFrame:
+def _fold_counts(stage: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows per item in the staged bars (``copies`` summed up) and in every fold part."""
     stage_counts = stage.groupBy("item_id").agg(F.sum("copies").alias("rows")).select(
         F.lit("stage").alias("dataset"), F.lit(None).cast("int").alias("fold"), "item_id", "rows"
     )
-    parts = quality.row_counts(fold_rows, ["role", "fold", "item_id"]).select(
-        F.col("role").alias("dataset"), "fold", "item_id", "rows"
-    )
-    return stage_counts.unionByName(parts)
+    return stage_counts.unionByName(parts.select(F.col("role").alias("dataset"), "fold", "item_id", "rows"))
 
 
 def prepare_business(
@@ -131,7 +128,7 @@ def _written_business(stage: DataFrame, fold_rows: DataFrame, scaler: DataFrame,
         F.col("fold").cast("int").alias("fold"), "role", "item_id", "ds", "open", "high", "low", "y"
     )
     scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
-    counts = _fold_counts(stage, written)
+    counts = _fold_counts(stage, quality.row_counts(written, ["role", "fold", "item_id"]))
     counts.write.mode("overwrite").parquet(f"{out_dir}/row_counts")
     removed = stage.agg(F.sum(F.col("copies") - 1).alias("repeated_keys_removed"))
     removed.write.mode("overwrite").parquet(f"{out_dir}/keys_removed")
@@ -165,11 +162,12 @@ def prepare_daily(
     """
     spark = raw.sparkSession
     denied = clean.denied_symbols(symbols)
-    series.daily_bars(raw, denied, start, end, count_as="copies").write.mode("overwrite").parquet(
+    series.daily_bars(raw, denied, start, end, count_as="copies", keep_unkeyed=True).write.mode("overwrite").parquet(
         f"{out_dir}/bars"
     )
     stage = spark.read.parquet(f"{out_dir}/bars")
-    panel = series.daily_panel(stage)
+    keyed = F.col("item_id").isNotNull()
+    panel = series.daily_panel(stage.where(keyed))
     if scale:
         panel = series.minmax_scale(panel, ["target"], suffix="_scaled", use_series_extremes=True)
     else:
@@ -189,24 +187,23 @@ def prepare_daily(
         F.col("fold").cast("int").alias("fold"), "role", "item_id", "timestamp", "target", "is_horizon"
     )
 
+    # The scaler and both reports come from one small table with a row per item. Filling adds no new
+    # extremes, so those of the bars scale the panel.
+    stage.groupBy("item_id").agg(
+        F.sum("copies").alias("copies"),
+        F.count(F.lit(1)).alias("bars"),
+        F.min("target").cast("double").alias("data_min"),
+        F.max("target").cast("double").alias("data_max"),
+    ).write.mode("overwrite").parquet(f"{out_dir}/items")
+    items = spark.read.parquet(f"{out_dir}/items")
     if not leak_free:
-        scaler = panel.groupBy("item_id").agg(
-            F.lit("target").alias("column"),
-            F.first("series_min").alias("data_min"),
-            F.first("series_max").alias("data_max"),
-        )
+        scaler = items.where(keyed).select("item_id", F.lit("target").alias("column"), "data_min", "data_max")
         scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
-    counts = _fold_counts(stage, written)
+    counts = _fold_counts(items.where(keyed), quality.row_counts(panel, ["item_id"], folds.step_parts(n_folds, horizon)))
     counts.write.mode("overwrite").parquet(f"{out_dir}/row_counts")
-    # One aggregate over both inputs: raw rows carry their NULL-key flag, stage rows their
-    # extra copies.
-    null_key = F.col("ric").isNull() | parse_bar_date("zdate").isNull()
-    tagged = raw.select(null_key.alias("_null_key"), F.lit(None).cast("long").alias("_extra")).unionByName(
-        stage.select(F.lit(None).cast("boolean").alias("_null_key"), (F.col("copies") - 1).cast("long").alias("_extra"))
-    )
-    tagged.agg(
-        F.count(F.when(F.col("_null_key"), F.lit(1))).alias("null_keys_removed"),
-        F.sum("_extra").alias("repeated_keys_removed"),
+    items.agg(
+        F.coalesce(F.sum(F.when(~keyed, F.col("copies"))), F.lit(0)).alias("null_keys_removed"),
+        F.sum(F.when(keyed, F.col("copies") - F.col("bars"))).alias("repeated_keys_removed"),
     ).write.mode("overwrite").parquet(f"{out_dir}/keys_removed")
     return PreparedFolds(
         written,

@@ -7,7 +7,7 @@ import random
 import tempfile
 
 import pytest
-from builders import bar, raw_bars, symbols
+from builders import RAW_SCHEMA, bar, raw_bars, symbols
 from pyspark.sql import functions as F
 
 from forecastle.operators import series
@@ -153,3 +153,28 @@ def test_parts_of_a_series_share_one_search_for_neighbours(spark):
     found = {(r.part, r.ds.day): r.close for r in grid.collect()}
     assert found["before", 8] == 8.0 and found["after", 13] == pytest.approx(12 + 8 / 6)
     assert sorted(found) == [("after", d) for d in (12, 13, 14, 15, 18, 19, 20)] + [("before", d) for d in (1, 4, 5, 6, 7, 8)]
+
+
+def test_daily_recipe_counts_removed_keys_and_fold_rows_from_one_read_of_the_raw_rows(spark):
+    start = dt.date(2024, 1, 1)
+    rows = [bar("A", (start + dt.timedelta(days=i)).isoformat(), 5.0 + i) for i in range(0, 71, 2)]
+    rows += [bar("A", "20240103", 99.0, extract_id=2), bar("A", "2024-01-03 00:00:00", 99.0, extract_id=3)]
+    rows += [bar("B", "2024-02-01", None), bar("A", "1999-01-01", 1.0), bar("denied", "2024-01-01", 1.0)]
+    rows += [bar(None, "2024-01-01", 1.0), bar(None, None, 3.0), bar("A", "no date", 4.0), bar("denied", None, 5.0)]
+    syms = symbols(spark, [("A", None, True, False), ("denied", None, False, True)])
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(read), RAW_SCHEMA)
+    out = recipes.prepare_daily(raw, syms, tempfile.mkdtemp(prefix="daily-"), n_folds=3, horizon=30)
+    assert reads.value == len(rows)
+    assert [r.asDict() for r in out.keys_removed.collect()] == [{"null_keys_removed": 4, "repeated_keys_removed": 2}]
+    assert sorted(tuple(r) for r in out.scaler.collect()) == [("A", "target", 5.0, 75.0), ("B", "target", None, None)]
+    counts = {(r.dataset, r.fold, r.item_id): r.rows for r in out.row_counts.collect()}
+    staged = {("stage", None, "A"): 38, ("stage", None, "B"): 1}
+    written = out.folds.groupBy("role", "fold", "item_id").count().collect()
+    assert counts == staged | {(r.role, r.fold, r.item_id): r["count"] for r in written}
+    assert counts["train", 2, "A"] == 11 and ("train", 3, "A") not in counts
