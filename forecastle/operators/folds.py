leak_free_business_folds: fill rows that folds share once

Symptom: Every fold filled, stored and read back its whole training history, and the written folds were read again to count them.
Evidence: At 10 times sf0.1 the stored grid had 8.1 million rows for 1.6 million different ones, and 40.2 million rows were read in all.
Fix: A row that is the same in several fold parts is filled and stored once with a list of those parts. Limits and row counts come from one pass over the grid, and what decides a bar's parts is worked out once per bar.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1652 -> 1279 s, shuffle 4.39 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.13 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 8864 -> 5061 s, shuffle 26.48 -> 26.48 GB, spill 0.00 -> 0.00 GB, read 29.17 -> 24.75 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 336 -> 638 MB; with hot keys, at 1 GB of input CPU 1931 -> 1103 s, shuffle 4.16 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.15 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -36,6 +36,16 @@ def _parts(n_folds: int, train: callable, test: callable) -> list[tuple[int, str
     return [(k, role, rows(F.lit(k))) for k in range(1, n_folds + 1) for role, rows in (("train", train), ("test", test))]
 
 
+def calendar_parts(end: str, n_folds: int = 5, days: int = 30, time_col: str = "ds") -> list[tuple[int, str, Column]]:
+    """Fold, role and the condition of the grid rows of every part that ``calendar_folds`` cuts."""
+    ds = F.col(time_col)
+
+    def cut(k: Column) -> Column:
+        return F.date_sub(F.lit(end).cast("date"), k * days)
+
+    return _parts(n_folds, train=lambda k: ds < cut(k), test=lambda k: (ds >= cut(k)) & (ds < cut(k - 1)))
+
+
 def calendar_folds(
     grid: DataFrame, end: str, n_folds: int = 5, days: int = 30, time_col: str = "ds"
 ) -> DataFrame:
@@ -45,15 +55,9 @@ def calendar_folds(
     on ``ds < c_k`` and tests on ``c_k <= ds < c_(k-1)``. Rows at or after ``end`` are in no
     fold. Expects the grid's ``pos``, ``first_pos`` and ``last_pos`` columns.
     """
-    end_d = F.lit(end).cast("date")
-    ds = F.col(time_col)
-
-    def cut(k: Column) -> Column:
-        return F.date_sub(end_d, k * days)
-
-    parts = _parts(n_folds, train=lambda k: ds < cut(k), test=lambda k: (ds >= cut(k)) & (ds < cut(k - 1)))
-    out = _explode_roles(grid, parts, horizon=lambda k: F.lit(True))
-    origin = F.least(F.col("last_pos"), business_day_index(cut(F.col("fold"))) - 1)
+    out = _explode_roles(grid, calendar_parts(end, n_folds, days, time_col), horizon=lambda k: F.lit(True))
+    cut = F.date_sub(F.lit(end).cast("date"), F.col("fold") * days)
+    origin = F.least(F.col("last_pos"), business_day_index(cut) - 1)
     return out.withColumn("origin_pos", origin).withColumn(
         "n_train", F.greatest(F.col("origin_pos") - F.col("first_pos") + 1, F.lit(0))
     )

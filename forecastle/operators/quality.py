@@ -16,16 +16,19 @@ from forecastle.functions import canonical_symbol, parse_bar_date
 from forecastle.operators.clean import PRICE_COLUMNS, missing_close
 
 
-def row_counts(df: DataFrame, keys: Sequence[str], parts: Sequence[tuple[int, str, Column]] = ()) -> DataFrame:
-    """Rows per key (NULL keys form their own group).
+def row_counts(
+    df: DataFrame, keys: Sequence[str], parts: Sequence[tuple[int, str, Column]] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Rows per key (NULL keys form their own group), with the aggregates ``also`` of the same rows.
 
     ``parts`` are fold parts, each with its fold, its role and the condition of its rows. Their rows are
     then counted per ``fold``, ``role`` and key without a copy of the rows for each part; parts without
     rows are left out."""
     if not parts:
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *also)
     counts = [F.struct(F.lit(k).alias("fold"), F.lit(role).alias("role"), F.count_if(inside).alias("rows")) for k, role, inside in parts]
-    return df.groupBy(*keys).agg(F.array(*counts).alias("_parts")).select(*keys, F.inline("_parts")).where("rows > 0")
+    per_key = df.groupBy(*keys).agg(F.array(*counts).alias("_parts"), *also)
+    return per_key.select("*", F.inline("_parts")).drop("_parts").where("rows > 0")
 
 
 def find_duplicates(

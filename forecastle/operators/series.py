@@ -152,21 +152,38 @@ def _interpolated(i: Column, raw: Column, prev: Column, nxt: Column, reach: int
 
 
 def _within_parts(bars: DataFrame, columns: Sequence[str], parts: Sequence[tuple[Column, Column | None, Column]]) -> DataFrame:
-    """Each bar once for every part it lies in, without neighbours beyond the part's ends."""
-    date = F.col("bar_date")
-    spans = []
+    """Each bar with the ``parts`` it lies in, without neighbours beyond a part's ends.
+
+    Where all neighbours lie in a part too, the bar is filled there as in the whole series. It comes
+    once for all such parts, and once more for each part that cuts off some of its neighbours."""
+    date, next_date = F.col("bar_date"), F.col("_next_date")
+    # As columns of their own these are worked out once for each bar, not once for each part.
+    earliest, latest = F.col("_earliest"), F.col("_latest")
+    bars = bars.withColumns({
+        "_earliest": F.array_min(F.array(*[F.col(f"_prev_{c}")["p"] for c in columns])),
+        "_latest": F.array_max(F.array(*[F.col(f"_next_{c}")["p"] for c in columns])),
+    })
+    shared, cut = [], []
     for name, first, after in parts:
         inside = (date < after) if first is None else (date >= first) & (date < after)
         low = F.lit(None).cast("long") if first is None else business_day_index(first)
-        span = F.struct(name.alias("part"), low.alias("_low"), business_day_index(after).alias("_high"), after.alias("_after"))
-        spans.append(F.when(inside, span))
-    b = bars.select("*", F.explode(F.array(*spans)).alias("_span")).where(F.col("_span").isNotNull()).select("*", "_span.*")
-    kept = {"_next_date": F.when(F.col("_next_date") < F.col("_after"), F.col("_next_date"))}
+        high = business_day_index(after)
+        beyond = F.coalesce((next_date >= after) | (latest >= high) | (earliest < low), F.lit(False))
+        shared.append(F.when(inside & ~beyond, name))
+        span = F.struct(F.array(name).alias("parts"), low.alias("_low"), high.alias("_high"), after.alias("_after"))
+        cut.append(F.when(inside & beyond, span))
+    bars = bars.withColumn("_shared", F.array_except(F.array(*shared), F.array(F.lit(None))))
+    shared = F.col("_shared")
+    no_end = F.lit(None).cast("long")
+    whole = F.struct(shared.alias("parts"), no_end.alias("_low"), no_end.alias("_high"), F.lit(None).cast("date").alias("_after"))
+    b = bars.select("*", F.explode(F.array(F.when(F.size(shared) > 0, whole), *cut)).alias("_span"))
+    b = b.where(F.col("_span").isNotNull()).select("*", "_span.*")
+    kept = {"_next_date": F.when(F.col("_after").isNull() | (next_date < F.col("_after")), next_date)}
     for c in columns:
         earlier, later = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
         kept[f"_prev_{c}"] = F.when(F.col("_low").isNull() | (earlier["p"] >= F.col("_low")), earlier)
-        kept[f"_next_{c}"] = F.when(later["p"] < F.col("_high"), later)
-    return b.withColumns(kept).drop("_span", "_low", "_high", "_after")
+        kept[f"_next_{c}"] = F.when(F.col("_high").isNull() | (later["p"] < F.col("_high")), later)
+    return b.withColumns(kept).drop("_span", "_shared", "_earliest", "_latest", "_low", "_high", "_after")
 
 
 def business_grid(
@@ -177,6 +194,7 @@ def business_grid(
     fill_from: str | None = "close",
     keep_empty: bool = False,
     parts: Sequence[tuple[Column, Column | None, Column]] = (),
+    share_rows: bool = False,
 ) -> DataFrame:
     """Monday-to-Friday grid per item from its first to its last bar date, filled.
 
@@ -192,10 +210,10 @@ def business_grid(
 
     ``parts`` are spans of dates, each with its name, its first date (None: open) and the date
     after its last. Each part then gets a grid of its own from its own bars alone, and the output
-    names it in the column ``part``.
+    names it in the column ``part``, without ``first_pos``, ``last_pos`` and ``bars``. With
+    ``share_rows``, a row that is the same in several parts comes once, and ``parts`` lists them.
     """
-    keys = ["item_id", "part"] if parts else ["item_id"]
-    whole = Window.partitionBy(*keys)
+    whole = Window.partitionBy("item_id")
     b = by_item(bars).withColumn("_pos", business_day_index("bar_date")).withColumn(
         "_wd", is_weekday("bar_date")
     )
@@ -214,12 +232,13 @@ def business_grid(
     b = b.select("item_id", "bar_date", *columns, F.lead("bar_date").over(_item_window()).alias("_next_date"), *neighbours)
     if parts:
         b = _within_parts(b, columns, parts)
-    b = b.select(
-        "*",
-        F.count(F.lit(1)).over(whole).alias("bars"),
-        F.min("bar_date").over(whole).alias("_first_date"),
-        F.max("bar_date").over(whole).alias("_last_date"),
-    )
+    else:
+        b = b.select(
+            "*",
+            F.count(F.lit(1)).over(whole).alias("bars"),
+            F.min("bar_date").over(whole).alias("_first_date"),
+            F.max("bar_date").over(whole).alias("_last_date"),
+        )
     # Weekdays from the bar up to the next one, by position.
     start, end = business_day_index("bar_date"), business_day_index(F.coalesce("_next_date", F.date_add("bar_date", 1)))
     explode = F.explode_outer if keep_empty else F.explode
@@ -227,17 +246,15 @@ def business_grid(
     i = F.col("pos")
     g = g.withColumn("ds", weekday_from_index(i))
     observed = F.col("ds") == F.col("bar_date")
-    out = [
-        *keys,
-        "ds",
-        "pos",
-        F.coalesce(observed, F.lit(False)).alias("observed"),
-        business_day_index(
-            F.date_add("_first_date", 0)
-        ).alias("first_pos"),
-        (business_day_index(F.date_add("_last_date", 1)) - 1).alias("last_pos"),
-        "bars",
-    ]
+    out = ["item_id", "ds", "pos", F.coalesce(observed, F.lit(False)).alias("observed")]
+    if parts:
+        out.append("parts")
+    else:
+        out += [
+            business_day_index(F.date_add("_first_date", 0)).alias("first_pos"),
+            (business_day_index(F.date_add("_last_date", 1)) - 1).alias("last_pos"),
+            "bars",
+        ]
     filled = {}
     for c in columns:
         raw = F.when(observed, F.col(c).cast("double"))
@@ -256,7 +273,7 @@ def business_grid(
                 for c in g.columns
             ]
         )
-    return g
+    return g.select("*", F.explode("parts").alias("part")).drop("parts") if parts and not share_rows else g
 
 
 # ---------------------------------------------------------------------------------------------

@@ -38,10 +38,10 @@ class PreparedFolds:
     out_dir: str
 
 
-def _fold_counts(stage: DataFrame, parts: DataFrame) -> DataFrame:
-    """Rows per item in the staged bars (``copies`` summed up) and in every fold part."""
-    stage_counts = stage.groupBy("item_id").agg(F.sum("copies").alias("rows")).select(
-        F.lit("stage").alias("dataset"), F.lit(None).cast("int").alias("fold"), "item_id", "rows"
+def _fold_counts(items: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows per item in the staged bars and in every fold part."""
+    stage_counts = items.select(
+        F.lit("stage").alias("dataset"), F.lit(None).cast("int").alias("fold"), "item_id", F.col("copies").alias("rows")
     )
     return stage_counts.unionByName(parts.select(F.col("role").alias("dataset"), "fold", "item_id", "rows"))
 
@@ -75,10 +75,12 @@ def prepare_business(
     names = {"open": "open", "high": "high", "low": "low", "close": "y"}
     if leak_free:
         _leak_free_grid(stage, end, n_folds, days, reach).write.mode("overwrite").parquet(f"{out_dir}/grid")
-        grid = spark.read.parquet(f"{out_dir}/grid")
+        grid = spark.read.parquet(f"{out_dir}/grid").select("item_id", F.inline("parts"), "ds", *cols)
         limits = [F.struct(F.min(c).alias("data_min"), F.max(c).alias("data_max")).alias(f"{c}_limits") for c in cols]
-        grid.where(F.col("role") == "train").groupBy("fold", "item_id").agg(*limits).write.mode("overwrite").parquet(f"{out_dir}/limits")
-        per_fold = spark.read.parquet(f"{out_dir}/limits")
+        per_part = quality.row_counts(grid, ["fold", "role", "item_id"], also=limits)
+        per_part.write.mode("overwrite").parquet(f"{out_dir}/limits")
+        per_part = spark.read.parquet(f"{out_dir}/limits")
+        per_fold = per_part.where(F.col("role") == "train").drop("role", "rows")
         if scale:
             grid = grid.join(bounded_broadcast(per_fold), ["fold", "item_id"], "left")
             for c in cols:
@@ -86,7 +88,8 @@ def prepare_business(
                 grid = grid.withColumn(c, (F.col(c) - low) / series.scale_range(low, high))
         fold_rows = grid.select("fold", "role", "item_id", "ds", *[F.col(c).alias(n) for c, n in names.items()])
         limits = [F.struct(F.lit(n).alias("column"), f"{c}_limits.data_min", f"{c}_limits.data_max") for c, n in names.items()]
-        return _written_business(stage, fold_rows, per_fold.select("fold", "item_id", F.inline(F.array(*limits))), out_dir)
+        scaler = per_fold.select("fold", "item_id", F.inline(F.array(*limits)))
+        return _written_business(stage, fold_rows, per_part, scaler, out_dir)
 
     grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close")
     if scale:
@@ -101,11 +104,13 @@ def prepare_business(
         "fold", "role", "item_id", "ds", *[F.col(f"{c}_scaled").alias(names[c]) for c in ("open", "high", "low", "close")]
     )
     scaler = series.minmax_fit(grid.select("item_id", *[F.col(c).alias(names[c]) for c in cols]), list(names.values()))
-    return _written_business(stage, fold_rows, scaler, out_dir)
+    part_rows = quality.row_counts(grid, ["item_id"], folds.calendar_parts(end, n_folds, days))
+    return _written_business(stage, fold_rows, part_rows, scaler, out_dir)
 
 
 def _leak_free_grid(stage: DataFrame, end: str, n_folds: int, days: int, reach: int) -> DataFrame:
-    """Every fold part's own grid: ``fold, role, item_id, ds`` and the filled price columns."""
+    """Every fold part's own grid: ``item_id, ds``, the filled price columns and ``parts``, the folds and
+    roles that share the row. Most training rows are the same in all later folds."""
 
     def cut(k: int) -> Column:
         return F.date_sub(F.lit(end).cast("date"), k * days)
@@ -116,21 +121,31 @@ def _leak_free_grid(stage: DataFrame, end: str, n_folds: int, days: int, reach:
     parts = [
         p for k in range(1, n_folds + 1) for p in ((name(k, "train"), None, cut(k)), (name(k, "test"), cut(k), cut(k - 1)))
     ]
-    grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close", parts=parts)
-    return grid.select("item_id", "part.*", "ds", *series.BUSINESS_COLUMNS)
+    grid = series.business_grid(stage, reach=reach, clip_negative=True, fill_from="close", parts=parts, share_rows=True)
+    return grid.select("item_id", "parts", "ds", *series.BUSINESS_COLUMNS)
 
 
-def _written_business(stage: DataFrame, fold_rows: DataFrame, scaler: DataFrame, out_dir: str) -> PreparedFolds:
-    """Write the folds, the scaler and the row counts, and return them as read back."""
+def _written_items(stage: DataFrame, out_dir: str, *also: Column) -> DataFrame:
+    """One row per item of the staged bars, written for the reports: raw rows (``copies``) and ``bars`` kept."""
+    per_item = stage.groupBy("item_id").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("bars"), *also)
+    per_item.write.mode("overwrite").parquet(f"{out_dir}/items")
+    return stage.sparkSession.read.parquet(f"{out_dir}/items")
+
+
+def _written_business(
+    stage: DataFrame, fold_rows: DataFrame, part_rows: DataFrame, scaler: DataFrame, out_dir: str
+) -> PreparedFolds:
+    """Write the folds, the scaler and the row counts (``part_rows`` has those of the fold parts), and
+    return them as read back."""
     spark = stage.sparkSession
     write_folds(fold_rows, f"{out_dir}/folds")
     written = spark.read.parquet(f"{out_dir}/folds").select(
         F.col("fold").cast("int").alias("fold"), "role", "item_id", "ds", "open", "high", "low", "y"
     )
     scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")
-    counts = _fold_counts(stage, quality.row_counts(written, ["role", "fold", "item_id"]))
-    counts.write.mode("overwrite").parquet(f"{out_dir}/row_counts")
-    removed = stage.agg(F.sum(F.col("copies") - 1).alias("repeated_keys_removed"))
+    items = _written_items(stage, out_dir)
+    _fold_counts(items, part_rows).write.mode("overwrite").parquet(f"{out_dir}/row_counts")
+    removed = items.agg(F.sum(F.col("copies") - F.col("bars")).alias("repeated_keys_removed"))
     removed.write.mode("overwrite").parquet(f"{out_dir}/keys_removed")
     return PreparedFolds(
         written,
@@ -189,13 +204,8 @@ def prepare_daily(
 
     # The scaler and both reports come from one small table with a row per item. Filling adds no new
     # extremes, so those of the bars scale the panel.
-    stage.groupBy("item_id").agg(
-        F.sum("copies").alias("copies"),
-        F.count(F.lit(1)).alias("bars"),
-        F.min("target").cast("double").alias("data_min"),
-        F.max("target").cast("double").alias("data_max"),
-    ).write.mode("overwrite").parquet(f"{out_dir}/items")
-    items = spark.read.parquet(f"{out_dir}/items")
+    extremes = [F.min("target").cast("double").alias("data_min"), F.max("target").cast("double").alias("data_max")]
+    items = _written_items(stage, out_dir, *extremes)
     if not leak_free:
         scaler = items.where(keyed).select("item_id", F.lit("target").alias("column"), "data_min", "data_max")
         scaler.write.mode("overwrite").parquet(f"{out_dir}/scaler")

@@ -178,3 +178,18 @@ def test_daily_recipe_counts_removed_keys_and_fold_rows_from_one_read_of_the_raw
     written = out.folds.groupBy("role", "fold", "item_id").count().collect()
     assert counts == staged | {(r.role, r.fold, r.item_id): r["count"] for r in written}
     assert counts["train", 2, "A"] == 11 and ("train", 3, "A") not in counts
+
+
+def test_rows_that_fold_parts_share_are_filled_and_stored_once(spark):
+    days = [1, 4, 8, 12, 20, 28]
+    rows = [bar("A", f"2024-03-{day:02d}", float(day)) for day in days]
+    cuts = [F.lit(day).cast("date") for day in ("2024-03-29", "2024-03-18")]
+    parts = [(F.lit("late"), None, cuts[0]), (F.lit("early"), None, cuts[1])]
+    bars = series.business_bars(raw_bars(spark, rows))
+    grid = {(r.ds.day, tuple(r.parts)): r.close for r in series.business_grid(bars, ["close"], parts=parts, share_rows=True).collect()}
+    shared = {day for day, names in grid if names == ("late", "early")}
+    assert shared == {1, 4, 5, 6, 7, 8, 11}
+    # The early part ends with the bar of the 12th, so only the late part fills the gap behind it.
+    assert grid[12, ("early",)] == grid[12, ("late",)] == 12.0
+    assert {day for day, names in grid if names == ("late",)} == {12, 13, 14, 15, 18, 19, 20, 21, 22, 25, 26, 27, 28}
+    assert len(grid) == 7 + 1 + 13
