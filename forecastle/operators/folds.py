@@ -97,10 +97,28 @@ def calendar_origins(end: str, n_folds: int, days: int, held: int) -> Column:
     return F.array(*[F.when(o >= F.col("first_pos"), o).otherwise(-1) for o in (*newest, *[o - held for o in newest])])
 
 
-def holdout_tail(train: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
+def holdout_tail(train: DataFrame, horizon: int, split_as: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Validation split inside each fold's training rows: the last ``horizon`` rows per item
     become actuals, the rest the fitting rows. Items with at most ``horizon`` training rows
-    take no part. Returns ``(fit_rows, validation_actuals)``."""
+    take no part. Returns ``(fit_rows, validation_actuals)``.
+
+    With ``split_as``, ``train`` holds all fold rows, and both results hold this split ('val') beside the
+    fold's own ('test'), told apart by that column, so that one pass over the rows serves both. Training
+    rows to fit on keep the role 'train', and actuals are the horizon rows of the second result."""
+    if split_as is not None:
+        trains, inner = F.col("role") == "train", F.col("origin_pos") - horizon
+        held_out = trains & (F.col("n_train") > horizon)
+        whole = F.struct(F.lit("test").alias(split_as), "origin_pos", "n_train")
+        shorter = F.struct(F.lit("val").alias(split_as), inner.alias("origin_pos"), (F.col("n_train") - horizon).alias("n_train"))
+        splits = F.array(whole, F.when(held_out & (F.col("pos") <= inner), shorter))
+        rest = [c for c in train.columns if c not in ("origin_pos", "n_train")]
+        fit = train.select(*rest, F.inline(splits)).where(F.col(split_as).isNotNull())
+        actual = train.withColumns({
+            split_as: F.when(trains, F.lit("val")).otherwise(F.lit("test")),
+            "is_horizon": F.when(trains, held_out & (F.col("pos") > inner)).otherwise(F.col("is_horizon")),
+            "role": F.lit("test"),
+        })
+        return fit, actual
     eligible = train.where(F.col("n_train") > horizon)
     inner_origin = F.col("origin_pos") - horizon
     fit = eligible.where(F.col("pos") <= inner_origin).withColumn("origin_pos", inner_origin).withColumn(

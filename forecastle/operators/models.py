@@ -231,6 +231,7 @@ def forecast_baselines(
     calendar: str = "daily",
     origins: Column | None = None,
     from_fold: int = 1,
+    wide: bool = False,
 ) -> DataFrame:
     """Several baselines from one grouped aggregate over the training rows.
 
@@ -240,6 +241,9 @@ def forecast_baselines(
 
     With ``origins``, ``train`` holds each row of the series once, with ``first_pos``, instead of a copy
     for every fold: fold ``from_fold + i`` trains on the rows up to position ``origins[i]``.
+
+    With ``wide``, every step has a single row, ``*keys, step, timestamp, mean``, and ``mean`` is a struct
+    with one field for each model.
     """
     aggs = [F.max_by("target", "pos").alias("_last")]
     if "Naive" in names:
@@ -268,6 +272,9 @@ def forecast_baselines(
     if "Theta" in names:
         drift = (step - 1) + (1 - F.pow(F.lit(1.0 - alpha), F.col("_T").cast("double"))) / alpha
         means["Theta"] = (F.col("_level") + F.col("_slope") / 2 * drift, no_sigma)
+    dated = [*keys, step.cast("int").alias("step"), grid_date(F.col("_origin") + step, calendar).alias("timestamp")]
+    if wide:
+        return summary.select(*dated, F.struct(*[means[n][0].alias(n) for n in names]).alias("mean"))
     no_params = F.lit(None).cast("map<string,double>")
     params = {"Theta": F.when(step == 1, F.create_map(F.lit("slope"), F.col("_slope")))} if "Theta" in names else {}
     entries = F.array(
@@ -281,9 +288,4 @@ def forecast_baselines(
             for n in names
         ]
     )
-    return summary.select(
-        *keys,
-        step.cast("int").alias("step"),
-        grid_date(F.col("_origin") + step, calendar).alias("timestamp"),
-        F.inline(entries),
-    )
+    return summary.select(*dated, F.inline(entries))

@@ -98,20 +98,19 @@ BASELINES = ("Naive", "SeasonalNaive")
 def baseline_leaderboard(fold_rows: DataFrame, names=BASELINES) -> DataFrame:
     """Per fold and model: ``score_val`` (fitted without each item's last 30 training rows and
     scored on them; items with at most 30 training rows take no part) and ``score_test``
-    (fitted on the training rows and scored on the horizon). All models come from one
-    aggregate per split."""
-    train = training_rows(fold_rows)
-    actual = horizon_rows(fold_rows).select("fold", "item_id", "timestamp", "target")
-    fit, held = folds.holdout_tail(train, HORIZON)
-    held = held.select("fold", "item_id", "timestamp", "target")
-
-    def scores(act: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-        fc = models.forecast_baselines(rows, HORIZON, names, SEASON)
-        per_model = act.select("*", F.explode(F.array(*[F.lit(n) for n in names])).alias("model"))
-        joined = evaluate.join_actuals(per_model, fc, keys=("fold", "item_id", "model"))
-        return evaluate.score_mape(joined, by=("fold", "model")).select("fold", "model", F.col("score").alias(name))
-
-    return scores(held, fit, "score_val").join(scores(actual, train, "score_test"), ["fold", "model"], "full_outer")
+    (fitted on the training rows and scored on the horizon). All models and both
+    splits come from one aggregate."""
+    keys = ("split", "fold", "item_id")
+    fit, held = folds.holdout_tail(fold_rows, HORIZON, split_as="split")
+    # One row per date holds the forecasts of all models, so that the join moves each actual once.
+    fc = models.forecast_baselines(training_rows(fit), HORIZON, names, SEASON, keys=keys, wide=True)
+    joined = evaluate.join_actuals(horizon_rows(held).select(*keys, "timestamp", "target"), fc, keys=keys)
+    per_model = F.array(*[F.struct(F.lit(n).alias("model"), F.col("mean")[n].alias("mean")) for n in names])
+    pairs = joined.select(*keys, "target", F.inline(per_model))
+    scores = evaluate.score_mape(pairs, by=("split", "fold", "model"))
+    return scores.groupBy("fold", "model").agg(
+        *[F.max(F.when(F.col("split") == split, F.col("score"))).alias(f"score_{split}") for split in ("val", "test")]
+    )
 
 
 def naive_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
+from builders import bar, raw_bars
 
-from forecastle.operators import ensemble, evaluate
+from forecastle.operators import ensemble, evaluate, folds, series
+from forecastle.operators import models as baselines
 from forecastle.operators.models import NORMAL_QUANTILES
 from forecastle.plans import forecasts, models
 
@@ -52,3 +56,29 @@ def test_leaderboard_lists_every_metric(spark, sf0001):
     assert len(both) == len(naive)
     for column in ("score_val", "score_test"):
         assert both[column].to_numpy() == pytest.approx(both[f"{column}_found"].to_numpy(), nan_ok=True)
+
+
+def test_leaderboard_scores_both_splits_from_one_join(spark):
+    start = dt.date(2024, 1, 1)
+
+    def series_of(item, days, close):
+        return [bar(item, (start + dt.timedelta(days=i)).isoformat(), close(i)) for i in range(days)]
+
+    # Long, short, empty and zero series: some have no validation split and some no training rows at all.
+    rows = series_of("A", 200, lambda i: 10.0 + i % 9) + series_of("B", 55, lambda i: 5.0 + i % 4) + series_of("C", 20, lambda i: 3.0)
+    rows += series_of("D", 100, lambda i: None) + series_of("E", 100, lambda i: 0.0 if i % 3 else 2.0)
+    fold_rows = folds.step_folds(series.daily_panel(series.daily_bars(raw_bars(spark, rows))))
+    made = forecasts.baseline_leaderboard(fold_rows)
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+    train = forecasts.training_rows(fold_rows)
+    fit, held = folds.holdout_tail(train, 30)
+    want = {}
+    for split, rows_to_fit, actual in (("val", fit, held), ("test", train, forecasts.horizon_rows(fold_rows))):
+        for name, forecast in (("Naive", baselines.forecast_naive), ("SeasonalNaive", baselines.forecast_seasonal_naive)):
+            pairs = evaluate.join_actuals(actual.select("fold", "item_id", "timestamp", "target"), forecast(rows_to_fit, 30))
+            want |= {(r.fold, name, split): r.score for r in evaluate.score_mape(pairs).collect()}
+    got = {(r.fold, r.model, split): r[f"score_{split}"] for r in made.collect() for split in ("val", "test")}
+    assert {k[:2] for k in got} == {k[:2] for k in want}
+    for key, score in got.items():
+        assert score == (None if want.get(key) is None else pytest.approx(want[key])), key
